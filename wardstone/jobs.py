@@ -348,3 +348,94 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_latest_lake_records(spark: SparkSession, data_dir: str) -> DataFrame:
     from wardstone.plans.latest import latest_records
     return latest_records(build_for(spark, data_dir).lake)
+
+
+# ---- whole loads -------------------------------------------------------------------
+def full_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the whole load into a new warehouse folder; returns each table's row count."""
+    from wardstone.plans.warehouse import full_load
+    return full_load(spark, data_dir, scratch_dir(spark, "warehouse"))
+
+
+def warehouse_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads once, then reruns the load over its own output; returns the second run's counts."""
+    from wardstone.plans.warehouse import full_load
+    root = scratch_dir(spark, "warehouse")
+    full_load(spark, data_dir, root, run_key="first")
+    return full_load(spark, data_dir, root, run_key="second")
+
+
+def resume_interrupted_load(spark: SparkSession, data_dir: str, stop_after: int = 12) -> DataFrame:
+    """Stops a load after ``stop_after`` steps, restarts it, and returns the finished counts."""
+    from wardstone.plans.warehouse import LoadInterrupted, full_load
+    root = scratch_dir(spark, "warehouse")
+    try:
+        full_load(spark, data_dir, root, run_key="resumable", stop_after=stop_after)
+    except LoadInterrupted:
+        pass
+    return full_load(spark, data_dir, root, run_key="resumable")
+
+
+def yearly_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the 2023 batch, then the 2024 batch; row counts after each load."""
+    from wardstone.plans.warehouse import yearly_loads
+    return yearly_loads(spark, data_dir, scratch_dir(spark, "warehouse"))
+
+
+def export_staging_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Writes both staging sets as headed CSV hand-off files; returns the lake export read back."""
+    from wardstone.sources.csv_io import export_csv
+    from wardstone.sources.store import TableStore
+    b = build_for(spark, data_dir)
+    store = TableStore(spark, root or scratch_dir(spark, "exports"))
+    export_csv(store, "harbor_staging_csv", b.harbor.select(*HARBOR_STAGING_COLUMNS))
+    return export_csv(store, "lake_staging_csv", b.lake.select(*LAKE_STAGING_COLUMNS))
+
+
+# ---- estimates ---------------------------------------------------------------------
+def approx_distinct_locations_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstone.plans.approx import distinct_locations_per_type
+    b = build_for(spark, data_dir)
+    return distinct_locations_per_type(b.lake, b.harbor)
+
+
+def approx_daily_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstone.plans.approx import daily_count_quantiles
+    b = build_for(spark, data_dir)
+    return daily_count_quantiles(b.lake, b.harbor)
+
+
+# ---- streams -------------------------------------------------------------------------
+def _pattern(data_dir: str, table: str) -> str:
+    """Glob of the arriving extract files of ``table`` (``<table>*.parquet``)."""
+    return f"{data_dir.rstrip('/')}/{table}*.parquet"
+
+
+def stream_stage_lake_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stages lake extracts as they arrive; a rerun on the same root continues where it stopped."""
+    from wardstone.streaming.streams import stream_stage_lake
+    return stream_stage_lake(spark, _pattern(data_dir, "lake_reports"), root or scratch_dir(spark, "stream"))
+
+
+def stream_latest_lake_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    from wardstone.streaming.streams import stream_latest_lake
+    return stream_latest_lake(spark, _pattern(data_dir, "lake_reports"), root or scratch_dir(spark, "stream"))
+
+
+def stream_hourly_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    from wardstone.streaming import streams
+    return streams.stream_hourly_counts(spark, _pattern(data_dir, "harbor_reports"),
+                                        _pattern(data_dir, "lake_reports"), root or scratch_dir(spark, "stream"))
+
+
+def stream_daily_type_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    from wardstone.streaming import streams
+    return streams.stream_daily_type_counts(spark, _pattern(data_dir, "harbor_reports"),
+                                            _pattern(data_dir, "lake_reports"),
+                                            root or scratch_dir(spark, "stream"))
+
+
+def stream_quarantine_bad_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    from wardstone.streaming import streams
+    return streams.stream_quarantine(spark, _pattern(data_dir, "harbor_reports"),
+                                     _pattern(data_dir, "lake_reports"), root or scratch_dir(spark, "stream"))

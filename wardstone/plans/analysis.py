@@ -67,28 +67,36 @@ def staging_rule_violations(lake: DataFrame, harbor: DataFrame) -> DataFrame:
     return quality.rule_counts(lake, lake_rules).unionByName(quality.rule_counts(harbor, harbor_rules))
 
 
-def quarantine(lake: DataFrame, harbor: DataFrame, lake_position: str = "staging_id",
-               harbor_position: str = "staging_id") -> DataFrame:
-    """One row per (feed, source row, broken rule, column)."""
-    def broken(df: DataFrame, feed: str, row_id: str, position: str,
-               rules: list[tuple[str, str, object]]) -> DataFrame:
-        entries = F.array(*[
-            F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
-            for rule, col, cond in rules])
-        return (df.select(F.lit(feed).alias("feed"), F.col(row_id).cast("long").alias("row_id"),
-                          F.col(position).cast("long").alias("source_position"),
-                          F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_b"))
-                .select("feed", "row_id", "source_position", "_b.rule", "_b.column_name"))
-
-    lake_rules = [("bad_timestamp", "date", F.col("date").isNull()),
-                  ("bad_timestamp", "updated_on", F.col("updated_on").isNull())]
-    lake_rules += [("too_long", c, F.coalesce(quality.too_long(c, n), F.lit(False))) for c, n in LAKE_LENGTHS]
-    harbor_rules = [("bad_timestamp", "occurred_on_date", F.col("occurred_on_date").isNull())]
-    harbor_rules += [("too_long", c, F.coalesce(quality.too_long(c, n), F.lit(False)))
-                     for c, n in HARBOR_LENGTHS]
-    harbor_rules += [("missing_required", c, F.col(c).isNull()) for c in HARBOR_REQUIRED]
-    return (broken(lake, "lake", "id", lake_position, lake_rules)
-            .unionByName(broken(harbor, "harbor", "record_id", harbor_position, harbor_rules)))
+def _broken(df: DataFrame, feed: str, row_id: str, position: str,
+            rules: list[tuple[str, str, object]]) -> DataFrame:
+    entries = F.array(*[
+        F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
+        for rule, col, cond in rules])
+    return (df.select(F.lit(feed).alias("feed"), F.col(row_id).cast("long").alias("row_id"),
+                      F.col(position).cast("long").alias("source_position"),
+                      F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_b"))
+            .select("feed", "row_id", "source_position", "_b.rule", "_b.column_name"))
+
+
+def quarantine_lake(lake: DataFrame, position: str = "staging_id") -> DataFrame:
+    """Staged lake rows breaking a parse or length rule, one row per rule and column."""
+    rules = [("bad_timestamp", "date", F.col("date").isNull()),
+             ("bad_timestamp", "updated_on", F.col("updated_on").isNull())]
+    rules += [("too_long", c, F.coalesce(quality.too_long(c, n), F.lit(False))) for c, n in LAKE_LENGTHS]
+    return _broken(lake, "lake", "id", position, rules)
+
+
+def quarantine_harbor(harbor: DataFrame, position: str = "staging_id") -> DataFrame:
+    """Staged harbor rows breaking a parse, length or required-value rule."""
+    rules = [("bad_timestamp", "occurred_on_date", F.col("occurred_on_date").isNull())]
+    rules += [("too_long", c, F.coalesce(quality.too_long(c, n), F.lit(False))) for c, n in HARBOR_LENGTHS]
+    rules += [("missing_required", c, F.col(c).isNull()) for c in HARBOR_REQUIRED]
+    return _broken(harbor, "harbor", "record_id", position, rules)
+
+
+def quarantine(lake: DataFrame, harbor: DataFrame) -> DataFrame:
+    """One row per (feed, source row, broken rule, column) of both feeds."""
+    return quarantine_lake(lake).unionByName(quarantine_harbor(harbor))
 
 
 def foreign_key_audit(checks: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
