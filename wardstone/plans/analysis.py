@@ -269,3 +269,55 @@ def harbor_rollup(harbor: DataFrame) -> DataFrame:
                     F.col("distinct_offenses").cast("long"),
                     F.coalesce(F.col("repeated_rows"), F.lit(0)).cast("long").alias("repeated_rows"),
                     "first_occurred", F.col("any_shooting").cast("int")))
+
+
+# DuckDB statements over the raw tables that state the same results; the
+# tests compare each analysis with its statement.
+SHOOTING_BY_DISTRICT_SQL = """
+SELECT coalesce(district, '') AS district,
+       count(DISTINCT incident_number) AS incidents,
+       count(*) AS offense_rows,
+       count(DISTINCT CASE WHEN shooting = 1 THEN incident_number END) AS shooting_incidents
+FROM harbor_reports GROUP BY 1
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH s AS (
+  SELECT file_year, CAST(year(CASE WHEN regexp_full_match(date,
+           '\\d{2}/\\d{2}/\\d{4} \\d{2}:\\d{2}:\\d{2} (AM|PM)')
+         THEN try_strptime(date, '%m/%d/%Y %I:%M:%S %p') END) AS INT) AS occurrence_year
+  FROM lake_reports)
+SELECT 2 AS city_id, occurrence_year,
+       CASE WHEN occurrence_year IS NULL THEN 'unknown' WHEN file_year = occurrence_year THEN 'on_time'
+            WHEN file_year > occurrence_year THEN 'late' ELSE 'early' END AS arrival,
+       count(*) AS rows
+FROM s GROUP BY ALL
+"""
+
+LOCATION_CONFLICTS_SQL = """
+WITH m AS (
+  SELECT coalesce(district, '') AS district, coalesce(block, '') AS street,
+         coalesce(ward, 0) AS ward, coalesce(community_area, 0) AS community_area FROM lake_reports
+  UNION
+  SELECT coalesce(district, ''), coalesce(street, ''), 0, 0 FROM harbor_reports)
+SELECT district, street, count(*) AS variants,
+       arg_min(ward, (ward, community_area)) AS min_ward,
+       arg_min(community_area, (ward, community_area)) AS min_community_area
+FROM m GROUP BY district, street HAVING count(*) > 1
+"""
+
+DISTRICT_WEEKDAY_HOUR_SQL = """
+WITH h AS (
+  SELECT 1 AS city_id, coalesce(district, '') AS district,
+         regexp_replace(day_of_week, '^\\s+|\\s+$', '', 'g') AS day_of_week, hour FROM harbor_reports),
+l AS (
+  SELECT 2 AS city_id, coalesce(district, '') AS district, dayname(ts) AS day_of_week,
+         CAST(hour(ts) AS INT) AS hour
+  FROM (SELECT district, CASE WHEN regexp_full_match(date,
+          '\\d{2}/\\d{2}/\\d{4} \\d{2}:\\d{2}:\\d{2} (AM|PM)')
+        THEN try_strptime(date, '%m/%d/%Y %I:%M:%S %p') END AS ts FROM lake_reports))
+SELECT city_id, district, day_of_week, hour, count(*) AS incidents
+FROM (SELECT * FROM h UNION ALL SELECT * FROM l)
+WHERE day_of_week IS NOT NULL AND hour IS NOT NULL
+GROUP BY ALL
+"""

@@ -83,3 +83,43 @@ def extract_calendar_days(lake: DataFrame, harbor: DataFrame) -> DataFrame:
     harbor_days = (harbor.where(F.col("occurred_on_date").isNotNull())
                    .select("year", "month", "day", "day_of_week"))
     return lake_days.unionByName(harbor_days).distinct()
+
+
+# DuckDB statements over the raw tables that state the same members; the
+# tests compare each extraction with its statement.
+LAKE_OCCURRED_SQL = (r"CASE WHEN regexp_full_match(date, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)') "
+                     r"THEN try_strptime(date, '%m/%d/%Y %I:%M:%S %p') END")
+LAKE_UPDATED_SQL = LAKE_OCCURRED_SQL.replace("date", "updated_on")
+HARBOR_OCCURRED_SQL = (r"CASE WHEN regexp_full_match(occurred_on_date, "
+                       r"'\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}([+-]\d{2}(:?\d{2})?)?') "
+                       r"THEN try_strptime(substr(occurred_on_date, 1, 19), '%Y-%m-%d %H:%M:%S') END")
+
+REPORTING_AREA_MEMBERS_SQL = "SELECT DISTINCT coalesce(reporting_area, '') AS code FROM harbor_reports"
+
+LOCATION_MEMBERS_SQL = """
+SELECT coalesce(district, '') AS district, coalesce(block, '') AS street,
+       coalesce(ward, 0) AS ward, coalesce(community_area, 0) AS community_area
+FROM lake_reports
+UNION
+SELECT coalesce(district, ''), coalesce(street, ''), 0, 0 FROM harbor_reports
+"""
+
+OBSERVED_DATES_SQL = f"""
+WITH t AS (
+  SELECT {LAKE_OCCURRED_SQL} AS ts FROM lake_reports
+  UNION ALL SELECT {LAKE_UPDATED_SQL} FROM lake_reports
+  UNION ALL SELECT {HARBOR_OCCURRED_SQL} FROM harbor_reports)
+SELECT DISTINCT CAST(year(ts) AS INT) AS year, CAST(month(ts) AS INT) AS month, CAST(day(ts) AS INT) AS day
+FROM t WHERE ts IS NOT NULL
+"""
+
+CALENDAR_DAYS_SQL = f"""
+WITH l AS (SELECT {LAKE_OCCURRED_SQL} AS ts FROM lake_reports),
+     h AS (SELECT year, month, day_of_week, {HARBOR_OCCURRED_SQL} AS ts FROM harbor_reports)
+SELECT CAST(year(ts) AS INT) AS year, CAST(month(ts) AS INT) AS month, CAST(day(ts) AS INT) AS day,
+       dayname(ts) AS day_of_week
+FROM l WHERE ts IS NOT NULL
+UNION
+SELECT year, month, CAST(day(ts) AS INT), regexp_replace(day_of_week, '^\\s+|\\s+$', '', 'g')
+FROM h WHERE ts IS NOT NULL
+"""
