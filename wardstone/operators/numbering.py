@@ -1,7 +1,8 @@
-"""Dense, repeatable row numbers computed in parallel.
+"""Dense, repeatable row numbers.
 
-A global ``row_number()`` without a partition moves every row into one task.
-Here rows are range-partitioned on the ordering key, numbered inside each
+A global ``row_number()`` without a partition moves every row into one task,
+so it is used only behind a size check (at most :data:`SINGLE_TASK_LIMIT`
+rows, e.g. the new members of a dimension).  Larger inputs are range-partitioned on the ordering key, numbered inside each
 partition, materialised with a reliable checkpoint, and then shifted by the
 row counts of all earlier partitions.  Only one small table of per-partition
 counts (at most one row per shuffle partition) is broadcast.
@@ -14,10 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstone.session import write_and_read
+
 _POS = "__pos"
 _PART = "__part"
 _OFFSET = "__offset"
 _LOW_BITS = (1 << 33) - 1
+# Largest input numbered by one sorted task instead of the partitioned path.
+SINGLE_TASK_LIMIT = 1_000_000
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -28,25 +33,33 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def number_rows(df: DataFrame, order: Sequence[str | Column], id_col: str,
-                start: int | Column = 0, partitions: int | None = None) -> DataFrame:
+                start: int | Column = 0, partitions: int | None = None,
+                single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
     """Adds ``id_col`` = start + 1, start + 2, ... following ``order``.
 
     ``order`` must be a total order (unique over the rows) for the numbers to
-    be repeatable.  ``start`` may be a literal or a one-row aggregate column
-    such as the largest id already in use.
+    be repeatable.  ``start`` may be a literal or a column expression such as
+    a multiple of a micro-batch id.
     """
+    base = start if isinstance(start, Column) else F.lit(start)
+    if df.count() <= single_task_limit:
+        return df.withColumn(id_col, (base + F.row_number().over(Window.orderBy(*order))).cast("long"))
+    return _number_partitioned(df, order, id_col, base, partitions)
+
+
+def _number_partitioned(df: DataFrame, order: Sequence[str | Column], id_col: str, base: Column,
+                        partitions: int | None) -> DataFrame:
     n = _partitions(df, partitions)
     ordered = (df.repartitionByRange(n, *order)
                  .sortWithinPartitions(*order)
                  .withColumn(_POS, F.monotonically_increasing_id()))
     # Fix partition boundaries and in-partition positions once, so the counts
     # below and the numbers agree even if a task is retried.
-    ordered = ordered.checkpoint(eager=True)
+    ordered = write_and_read(ordered, "numbered")
     part = F.shiftright(F.col(_POS), 33)
     counts = ordered.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))
-    base = start if isinstance(start, Column) else F.lit(start)
     return (ordered.join(F.broadcast(offsets), part == F.col(_PART))
             .withColumn(id_col, (base + F.col(_OFFSET) + F.col(_POS).bitwiseAND(F.lit(_LOW_BITS)) + 1)
                         .cast("long"))

@@ -3,8 +3,8 @@
 A :class:`Build` stages both feeds once, materialises them (the staging
 tables), merges every dimension from all rows as one batch, keys the
 incidents and exposes each fact and summary as a DataFrame.  Each expensive
-piece is computed on first use and cut from its lineage with a reliable
-checkpoint, so later jobs in the same session reuse it instead of re-reading
+piece is computed on first use and cut from its lineage by writing it to
+the shared folder, so later jobs in the same session reuse it instead of re-reading
 the raw feeds.
 """
 
@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from wardstone.operators.quality import LoadRefused
 from wardstone.plans import dimensions as dims
 from wardstone.plans import facts, members, staging, summaries
+from wardstone.session import write_and_read
 from wardstone.sources import feeds
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint in the shared checkpoint folder."""
-    return df.checkpoint(eager=True)
+    """Writes ``df`` once to the shared folder and continues from the written table."""
+    return write_and_read(df, "build")
 
 
 class Build:
@@ -165,32 +166,42 @@ class Build:
 
     # ---- yearly loads ----------------------------------------------------------
     def yearly_states(self, name: str) -> list[DataFrame]:
-        """Dimension ``name`` after each yearly batch, starting from empty."""
+        """Dimension ``name`` after each yearly batch, starting from empty (computed once)."""
+        if name not in self._yearly:
+            self._yearly[name] = self._replay_yearly(name)
         return self._yearly[name]
 
     @cached_property
     def _yearly(self) -> dict[str, list[DataFrame]]:
-        spark = self.spark
-        state = {n: dims.empty(spark, n) for n in
-                 ("crime_type", "crime_type_setwise", "location", "date", "month", "reporting_area",
-                  "calendar_day")
-                 if n in dims.SCHEMAS}
-        state["crime_type_setwise"] = dims.empty(spark, "crime_type")
-        out: dict[str, list[DataFrame]] = {n: [] for n in state}
+        return {}
+
+    def _replay_yearly(self, name: str) -> list[DataFrame]:
+        state = dims.empty(self.spark, "crime_type" if name == "crime_type_setwise" else name)
+        dates = dims.empty(self.spark, "date")
+        states = []
         for batch, as_of in dims.YEARLY_BATCHES:
             lake = members.lake_batch(self.lake, batch)
             harbor = members.harbor_batch(self.harbor, batch)
-            state["crime_type"] = materialize(dims.load_crime_types(state["crime_type"], lake, harbor, as_of))
-            state["crime_type_setwise"] = materialize(
-                dims.load_crime_types(state["crime_type_setwise"], lake, harbor, as_of, setwise=True))
-            state["location"] = materialize(dims.load_locations(state["location"], lake, harbor))
-            state["date"] = materialize(dims.load_dates(state["date"], lake, harbor))
-            state["month"] = materialize(dims.load_months(state["month"], state["date"]))
-            state["reporting_area"] = materialize(dims.load_reporting_areas(state["reporting_area"], harbor))
-            state["calendar_day"] = materialize(dims.load_calendar_days(state["calendar_day"], lake, harbor))
-            for n in state:
-                out[n].append(state[n])
-        return out
+            if name == "crime_type":
+                state = dims.load_crime_types(state, lake, harbor, as_of)
+            elif name == "crime_type_setwise":
+                state = dims.load_crime_types(state, lake, harbor, as_of, setwise=True)
+            elif name == "location":
+                state = dims.load_locations(state, lake, harbor)
+            elif name == "date":
+                state = dims.load_dates(state, lake, harbor)
+            elif name == "month":
+                dates = materialize(dims.load_dates(dates, lake, harbor))
+                state = dims.load_months(state, dates)
+            elif name == "reporting_area":
+                state = dims.load_reporting_areas(state, harbor)
+            elif name == "calendar_day":
+                state = dims.load_calendar_days(state, lake, harbor)
+            else:
+                raise ValueError(f"no yearly load for {name}")
+            state = materialize(state)
+            states.append(state)
+        return states
 
 
 _BUILDS: dict[tuple, Build] = {}

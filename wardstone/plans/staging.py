@@ -16,6 +16,7 @@ from wardstone.functions.expressions import (
     concat_label, parse_iso_clock, parse_us_clock, strip_whitespace, weekday_name, zero_if_null,
 )
 from wardstone.operators.numbering import number_rows
+from wardstone.session import write_and_read
 from wardstone.sources.feeds import SOURCE_FILE, SOURCE_ROW
 
 LAKE_STAGING_COLUMNS = [
@@ -110,10 +111,10 @@ def stage_lake(raw: DataFrame) -> DataFrame:
     Returns the staging columns followed by :data:`LAKE_EXTRA`.
     """
     staged = number_rows(lake_values(raw), LAKE_SOURCE_ORDER, "staging_id")
-    return staged.select(*LAKE_STAGING_COLUMNS, *LAKE_EXTRA)
+    return write_and_read(staged.select(*LAKE_STAGING_COLUMNS, *LAKE_EXTRA), "lake_staging")
 
 
 def stage_harbor(raw: DataFrame) -> DataFrame:
     """All harbor rows, staged and numbered 1..N in file order."""
     staged = number_rows(harbor_values(raw), HARBOR_SOURCE_ORDER, "staging_id")
-    return staged.select(*HARBOR_STAGING_COLUMNS, *HARBOR_EXTRA)
+    return write_and_read(staged.select(*HARBOR_STAGING_COLUMNS, *HARBOR_EXTRA), "harbor_staging")

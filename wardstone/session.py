@@ -29,3 +29,15 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A folder no earlier run has used, under the shared root."""
     return f"{shared_root(spark)}/wardstone-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_and_read(df, name: str = "cut"):
+    """Cuts lineage by writing ``df`` as Parquet under the shared root and reading it back.
+
+    Unlike an RDD checkpoint this computes the plan once, and the read-back
+    carries exact file sizes, which lets the planner broadcast small results.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
