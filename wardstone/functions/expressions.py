@@ -19,44 +19,31 @@ ISO_CLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})([+-]\d{2}
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
-def _part(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx).try_cast("int")
+def _digits(col: Column, pos: int, length: int) -> Column:
+    return F.substring(col, pos, length).try_cast("int")
 
 
 def parse_us_clock(col: Column) -> Column:
     """Wall-clock timestamp from 12-hour US text; NULL for any other text.
 
-    Impossible dates (February 30th), hours outside 01-12, blanks and other
-    layouts all give NULL.  The result is a ``timestamp_ntz``: no zone is
-    applied, so daylight-saving gaps never move the clock time.
+    The layout is checked once with a regular expression; the fixed-width
+    fields are then cut with ``substring``.  Impossible dates (February 30th),
+    hours outside 01-12, blanks and other layouts all give NULL.  The result
+    is a ``timestamp_ntz``: no zone is applied, so daylight-saving gaps never
+    move the clock time.
     """
-    matched = col.rlike(US_CLOCK_PATTERN)
-    hour12 = _part(col, US_CLOCK_PATTERN, 4)
-    pm = F.regexp_extract(col, US_CLOCK_PATTERN, 7) == F.lit("PM")
-    hour24 = (hour12 % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    ts = F.try_make_timestamp_ntz(
-        _part(col, US_CLOCK_PATTERN, 3),
-        _part(col, US_CLOCK_PATTERN, 1),
-        _part(col, US_CLOCK_PATTERN, 2),
-        hour24,
-        _part(col, US_CLOCK_PATTERN, 5),
-        _part(col, US_CLOCK_PATTERN, 6),
-    )
-    return F.when(matched & hour12.between(1, 12), ts)
+    hour12 = _digits(col, 12, 2)
+    hour24 = (hour12 % 12) + F.when(F.substring(col, 21, 2) == F.lit("PM"), F.lit(12)).otherwise(F.lit(0))
+    ts = F.try_make_timestamp_ntz(_digits(col, 7, 4), _digits(col, 1, 2), _digits(col, 4, 2),
+                                  hour24, _digits(col, 15, 2), _digits(col, 18, 2))
+    return F.when(col.rlike(US_CLOCK_PATTERN) & hour12.between(1, 12), ts)
 
 
 def parse_iso_clock(col: Column) -> Column:
     """Wall-clock timestamp from ``yyyy-MM-dd HH:mm:ss[+hh]`` text, else NULL."""
-    matched = col.rlike(ISO_CLOCK_PATTERN)
-    ts = F.try_make_timestamp_ntz(
-        _part(col, ISO_CLOCK_PATTERN, 1),
-        _part(col, ISO_CLOCK_PATTERN, 2),
-        _part(col, ISO_CLOCK_PATTERN, 3),
-        _part(col, ISO_CLOCK_PATTERN, 4),
-        _part(col, ISO_CLOCK_PATTERN, 5),
-        _part(col, ISO_CLOCK_PATTERN, 6),
-    )
-    return F.when(matched, ts)
+    ts = F.try_make_timestamp_ntz(_digits(col, 1, 4), _digits(col, 6, 2), _digits(col, 9, 2),
+                                  _digits(col, 12, 2), _digits(col, 15, 2), _digits(col, 18, 2))
+    return F.when(col.rlike(ISO_CLOCK_PATTERN), ts)
 
 
 def weekday_name(ts: Column) -> Column:

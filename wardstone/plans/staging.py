@@ -42,10 +42,18 @@ HARBOR_SOURCE_ORDER = [SOURCE_FILE, SOURCE_ROW]
 
 
 def lake_values(raw: DataFrame) -> DataFrame:
-    """Per-row staging of lake records, without the staging number."""
-    occurred = parse_us_clock(F.col("date"))
-    updated = parse_us_clock(F.col("updated_on"))
-    return raw.select(
+    """Per-row staging of lake records, without the staging number.
+
+    Timestamps are parsed in one projection and their parts derived in the
+    next, so each text is parsed once per row.
+    """
+    parsed = raw.select(
+        "*",
+        parse_us_clock(F.col("date")).alias("_occurred"),
+        parse_us_clock(F.col("updated_on")).alias("_updated"),
+    )
+    occurred, updated = F.col("_occurred"), F.col("_updated")
+    return parsed.select(
         F.col("id"),
         F.col("case_number"),
         occurred.alias("date"),
@@ -81,8 +89,9 @@ def lake_values(raw: DataFrame) -> DataFrame:
 
 def harbor_values(raw: DataFrame) -> DataFrame:
     """Per-row staging of harbor rows, without the staging number."""
-    occurred = parse_iso_clock(F.col("occurred_on_date"))
-    return raw.select(
+    parsed = raw.select("*", parse_iso_clock(F.col("occurred_on_date")).alias("_occurred"))
+    occurred = F.col("_occurred")
+    return parsed.select(
         F.col("_id").alias("record_id"),
         F.col("incident_number"),
         F.col("offense_code"),
