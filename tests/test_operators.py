@@ -29,6 +29,15 @@ def test_number_rows_is_dense_and_independent_of_partitioning(spark):
         assert sorted((r.k, r.n) for r in got) == [(k, k + 11) for k in range(5000)]
 
 
+def test_number_by_position_follows_groups_then_position(spark):
+    from wardstone.operators.numbering import number_by_position
+    rows = [(g, f, p) for g in (2024, 2023) for f in ("b", "a") for p in range(0, 700, 3)]
+    df = spark.createDataFrame(rows, "g int, f string, p long").repartition(5)
+    got = number_by_position(df, ["g", "f"], "p", "n", start=100, block=64).collect()
+    ordered = sorted(rows)
+    assert sorted((r.g, r.f, r.p, r.n) for r in got) == [(*k, 101 + i) for i, k in enumerate(ordered)]
+
+
 def test_scd2_replay_and_merge_follow_the_golden_case(spark):
     current = _types(spark, [(1, "10", "a", dt.date(2023, 1, 1), END, "Current"),
                              (2, "20", "b", dt.date(2023, 1, 1), END, "Current"),

@@ -72,3 +72,27 @@ def max_id(df: DataFrame | None, id_col: str) -> int:
         return 0
     row = df.agg(F.max(id_col)).first()
     return int(row[0]) if row and row[0] is not None else 0
+
+
+def number_by_position(df: DataFrame, groups: Sequence[str], position: str, id_col: str,
+                       start: int | Column = 0, block: int = 1 << 16) -> DataFrame:
+    """Dense ids in the order of ``groups`` then ``position``, without a global sort.
+
+    Rows are cut into blocks of at most ``block`` consecutive positions per
+    group.  A small table of per-block counts gives each block its offset; rows
+    are then numbered inside their block by a window partitioned by
+    (groups, block), so no task ever holds more than ``block`` rows and the
+    result keeps the cluster's parallelism.  ``(groups, position)`` must be
+    unique, as a file and a row index within it are.
+    """
+    base = start if isinstance(start, Column) else F.lit(start)
+    blk = F.floor(F.col(position) / F.lit(block)).alias("__block")
+    keyed = df.withColumn("__block", blk)
+    keys = [*groups, "__block"]
+    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))
+    inside = Window.partitionBy(*keys).orderBy(position)
+    return (keyed.join(offsets, keys)
+            .withColumn(id_col, (base + F.col(_OFFSET) + F.row_number().over(inside)).cast("long"))
+            .drop("__block", _OFFSET))

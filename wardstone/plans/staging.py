@@ -3,8 +3,9 @@
 Staging keeps every raw row (nothing is dropped or deduplicated), parses the
 occurrence text into wall-clock timestamps, derives date parts, turns flags
 into 0/1 and numbers rows in source order.  The numbering is the only step
-that shuffles; the rest is one projection inside the scan's code-generated
-stage.
+that shuffles (by file and block of row positions, see
+:func:`number_by_position`); the rest is one projection inside the scan's
+code-generated stage.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from wardstone.functions.expressions import (
     concat_label, parse_iso_clock, parse_us_clock, strip_whitespace, weekday_name, zero_if_null,
 )
-from wardstone.operators.numbering import number_rows
+from wardstone.operators.numbering import number_by_position
 from wardstone.session import write_and_read
 from wardstone.sources.feeds import SOURCE_FILE, SOURCE_ROW
 
@@ -119,11 +120,11 @@ def stage_lake(raw: DataFrame) -> DataFrame:
     ``file_year`` term of the ordering, so the table is scanned once.
     Returns the staging columns followed by :data:`LAKE_EXTRA`.
     """
-    staged = number_rows(lake_values(raw), LAKE_SOURCE_ORDER, "staging_id")
+    staged = number_by_position(lake_values(raw), ["file_year", SOURCE_FILE], SOURCE_ROW, "staging_id")
     return write_and_read(staged.select(*LAKE_STAGING_COLUMNS, *LAKE_EXTRA), "lake_staging")
 
 
 def stage_harbor(raw: DataFrame) -> DataFrame:
     """All harbor rows, staged and numbered 1..N in file order."""
-    staged = number_rows(harbor_values(raw), HARBOR_SOURCE_ORDER, "staging_id")
+    staged = number_by_position(harbor_values(raw), [SOURCE_FILE], SOURCE_ROW, "staging_id")
     return write_and_read(staged.select(*HARBOR_STAGING_COLUMNS, *HARBOR_EXTRA), "harbor_staging")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardstone.operators.numbering import number_rows
+from wardstone.operators.numbering import number_by_position
 from wardstone.plans import analysis, latest, staging
 from wardstone.plans.summaries import HARBOR_CITY, LAKE_CITY
 from wardstone.sources.feeds import HARBOR_SCHEMA, LAKE_SCHEMA, SOURCE_FILE, SOURCE_ROW
@@ -61,12 +61,14 @@ def read_appended(store: TableStore, name: str, schema) -> DataFrame:
 
 def _stage_lake_batch(batch: DataFrame, batch_id: int) -> DataFrame:
     start = F.lit(batch_id).cast("long") * F.lit(1 << BATCH_SHIFT)
-    return number_rows(staging.lake_values(batch), staging.LAKE_SOURCE_ORDER, "staging_id", start=start)
+    return number_by_position(staging.lake_values(batch), ["file_year", SOURCE_FILE], SOURCE_ROW,
+                              "staging_id", start=start)
 
 
 def _stage_harbor_batch(batch: DataFrame, batch_id: int) -> DataFrame:
     start = F.lit(batch_id).cast("long") * F.lit(1 << BATCH_SHIFT)
-    return number_rows(staging.harbor_values(batch), staging.HARBOR_SOURCE_ORDER, "staging_id", start=start)
+    return number_by_position(staging.harbor_values(batch), [SOURCE_FILE], SOURCE_ROW, "staging_id",
+                              start=start)
 
 
 def stream_stage_lake(spark: SparkSession, pattern: str, root: str) -> DataFrame:
