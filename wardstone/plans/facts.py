@@ -1,12 +1,13 @@
 """Surrogate-key resolution and the two incident facts.
 
-Each lookup first reduces its dimension to one row per match key (the highest
-id wins), then left-joins it, so the staged row count never changes and a miss
-stays NULL.  Dimensions are small, materialised tables, so the planner
-broadcasts them after checking their size; the incident side never shuffles
-for a lookup.  The lake deduplication is a grouped ``min`` over a struct that
-starts with the staging id: it aggregates partially on the map side, so a hot
-key combination (e.g. all rows with a NULL key) never lands in one task.
+Each lookup (:func:`wardstone.operators.lookup.lookup_key`) reduces its
+dimension to one row per match key, then left-joins it, so the staged row
+count never changes and a miss stays NULL.  Dimensions are small,
+materialised tables, so the planner broadcasts them after checking their
+size; the incident side never shuffles for a lookup.  The lake deduplication
+is a grouped ``min`` over a struct that starts with the staging id: it
+aggregates partially on the map side, so a hot key combination (e.g. all rows
+with a NULL key) never lands in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstone.functions.expressions import blank_if_null
+from wardstone.operators.lookup import lookup_key
 from wardstone.operators.quality import LoadRefused
 
 LAKE_KEYS = ["crime_type_id", "date_id", "updated_on_id", "loc_id"]
@@ -25,30 +27,17 @@ LAKE_CARRY = ["id", "case_number", "crime_description", "arrest", "domestic",
               "location_description", "day_of_week", "hour", "district"]
 
 
-def _one_per(dim: DataFrame, match: list[str], id_col: str, prefix: str) -> DataFrame:
-    return (dim.groupBy(*match).agg(F.max(id_col).alias(id_col))
-            .select(*[F.col(c).alias(f"{prefix}{c}") for c in match], F.col(id_col)))
-
-
 def lake_lookups(lake: DataFrame, crime_types: DataFrame, dates: DataFrame,
                  locations: DataFrame) -> DataFrame:
     """Every staged lake row with its four keys (NULL where nothing matches)."""
-    types = _one_per(crime_types, ["crime_code", "crime_description"], "crime_type_id", "t_")
-    occ = _one_per(dates, ["year", "month", "day"], "date_id", "d_")
-    upd = _one_per(dates, ["year", "month", "day"], "date_id", "u_").withColumnRenamed("date_id", "updated_on_id")
-    locs = _one_per(locations, ["district", "street", "ward", "community_area"], "loc_id", "l_")
-    keyed = (lake
-             .join(types, (F.col("iucr") == F.col("t_crime_code"))
-                   & (F.col("crime_description") == F.col("t_crime_description")), "left")
-             .join(occ, (F.col("year") == F.col("d_year")) & (F.col("month") == F.col("d_month"))
-                   & (F.col("day") == F.col("d_day")), "left")
-             .join(upd, (F.col("updated_year") == F.col("u_year"))
-                   & (F.col("updated_month") == F.col("u_month"))
-                   & (F.col("updated_day") == F.col("u_day")), "left")
-             .join(locs, (blank_if_null(F.col("district")) == F.col("l_district"))
-                   & (blank_if_null(F.col("block")) == F.col("l_street"))
-                   & (F.col("ward") == F.col("l_ward"))
-                   & (F.col("community_area") == F.col("l_community_area")), "left"))
+    keyed = lookup_key(lake, crime_types, {"crime_code": "iucr", "crime_description": "crime_description"},
+                       "crime_type_id")
+    keyed = lookup_key(keyed, dates, {"year": "year", "month": "month", "day": "day"}, "date_id")
+    keyed = lookup_key(keyed, dates, {"year": "updated_year", "month": "updated_month", "day": "updated_day"},
+                       "date_id", alias="updated_on_id")
+    keyed = lookup_key(keyed, locations, {
+        "district": blank_if_null(F.col("district")), "street": blank_if_null(F.col("block")),
+        "ward": "ward", "community_area": "community_area"}, "loc_id")
     return keyed.select("staging_id", *LAKE_KEYS, *LAKE_CARRY)
 
 
@@ -62,24 +51,18 @@ def dedupe_lake(keyed: DataFrame) -> DataFrame:
 def harbor_lookups(harbor: DataFrame, crime_types: DataFrame, dates: DataFrame,
                    locations: DataFrame, areas: DataFrame) -> DataFrame:
     """Every staged harbor row with its four keys; nothing dropped or merged."""
-    types = _one_per(crime_types, ["crime_code", "crime_description"], "crime_type_id", "t_")
-    occ = _one_per(dates, ["year", "month", "day"], "date_id", "d_")
-    locs = _one_per(locations.where((F.col("ward") == 0) & (F.col("community_area") == 0)),
-                    ["district", "street"], "loc_id", "l_")
-    ras = _one_per(areas, ["code"], "ra_id", "r_")
     blanked = harbor.withColumns({
         "district": blank_if_null(F.col("district")),
         "street": blank_if_null(F.col("street")),
         "reporting_area": blank_if_null(F.col("reporting_area")),
     })
-    keyed = (blanked
-             .join(types, (F.col("offense_code") == F.col("t_crime_code"))
-                   & (F.col("offense_description") == F.col("t_crime_description")), "left")
-             .join(occ, (F.col("year") == F.col("d_year")) & (F.col("month") == F.col("d_month"))
-                   & (F.col("day") == F.col("d_day")), "left")
-             .join(locs, (F.col("district") == F.col("l_district"))
-                   & (F.col("street") == F.col("l_street")), "left")
-             .join(ras, F.col("reporting_area") == F.col("r_code"), "left"))
+    keyed = lookup_key(blanked, crime_types,
+                       {"crime_code": "offense_code", "crime_description": "offense_description"},
+                       "crime_type_id")
+    keyed = lookup_key(keyed, dates, {"year": "year", "month": "month", "day": "day"}, "date_id")
+    unplaced = locations.where((F.col("ward") == 0) & (F.col("community_area") == 0))
+    keyed = lookup_key(keyed, unplaced, {"district": "district", "street": "street"}, "loc_id")
+    keyed = lookup_key(keyed, areas, {"code": "reporting_area"}, "ra_id")
     return keyed.select("staging_id", "record_id", *HARBOR_KEYS, "incident_number", "shooting",
                         "offense_description", "day_of_week", "hour", "year", "month", "district")
 

@@ -91,7 +91,7 @@ def cross_city_ranking(harbor: DataFrame, lake: DataFrame, crime_types: DataFram
         F.sum(F.col("_l") * F.greatest(F.col("_h"), F.lit(1))).alias("total_lake"))
         .withColumn("city_id", F.lit(LAKE_CITY)))
     rows = (harbor_rows.unionByName(lake_rows)
-            .join(F.broadcast(cities.select("city_id", "current_name")), "city_id"))
+            .join(cities.select("city_id", "current_name"), "city_id"))
     in_city = Window.partitionBy("current_name")
     ranked = (rows
               .withColumn("harbor_rank", F.rank().over(in_city.orderBy(F.desc_nulls_last("total_harbor"))))
@@ -118,7 +118,7 @@ def cross_city_true_topk(harbor: DataFrame, lake: DataFrame, crime_types: DataFr
     ranked = rows.withColumn("city_rank", F.rank().over(
         Window.partitionBy("city_id").orderBy(F.desc("city_total"))))
     return (ranked.where(F.col("city_rank") <= k)
-            .join(F.broadcast(cities.select("city_id", "current_name")), "city_id")
+            .join(cities.select("city_id", "current_name"), "city_id")
             .select("current_name", "crime_description", F.col("city_total").cast("long"),
                     F.col("other_total").cast("long"), F.col("city_rank").cast("int"))
             .orderBy("current_name", "city_rank", "crime_description"))
