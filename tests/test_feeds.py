@@ -100,3 +100,26 @@ def test_no_python_in_the_plans(spark, odd_dir):
     for name in ("weekday_profile", "key_lake_incidents", "cross_city_type_ranking", "common_measures_lake"):
         plan = getattr(jobs, name)(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_load_staging_numbers_csv_rows_in_file_order(spark, tmp_path):
+    from wardstone.sources.csv_io import load_staging, write_csv
+    # made-up rows for the test
+    rows = [(i, f"code {i % 7:03d}", None if i % 5 == 0 else f" text {i} ") for i in range(500)]
+    df = spark.createDataFrame(rows, "n int, code string, note string").coalesce(1)
+    path = str(tmp_path / "csv")
+    write_csv(df, path)
+    staged = load_staging(spark, path, df.schema, id_col="staging_id").collect()
+    assert sorted((r.staging_id, r.n, r.note) for r in staged) == [(i + 1, i, rows[i][2]) for i in range(500)]
+
+
+def test_yearly_loads_never_change_old_ids(spark, odd_dir):
+    b = build_for(spark, odd_dir)
+    for name, key in (("crime_type", ["crime_code", "crime_description", "effective_date"]),
+                      ("location", ["loc_id"]), ("date", ["year", "month", "day"]),
+                      ("reporting_area", ["code"])):
+        first, second = b.yearly_states(name)
+        id_col = first.columns[0]
+        kept = first.select(*key, id_col).join(second.select(*key, F.col(id_col).alias("_later")), key)
+        assert kept.where(F.col(id_col) != F.col("_later")).count() == 0
+        assert kept.count() == first.count()

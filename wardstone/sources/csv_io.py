@@ -53,3 +53,26 @@ def export_csv(store: TableStore, name: str, df: DataFrame) -> DataFrame:
     """
     path = store.publish_with(name, lambda p: write_csv(df, p))
     return read_csv(store.spark, path, df.schema)
+
+
+def load_staging(spark: SparkSession, path: str, schema: T.StructType, id_col: str | None = None) -> DataFrame:
+    """Loads headed CSV files into a typed staging table, optionally numbering rows.
+
+    Rows that do not fit ``schema`` fail the load.  With ``id_col`` the rows
+    get ids 1..N in file order: by file, then split, then position in the
+    split, which a scan reproduces on every execution.
+    """
+    from pyspark.sql import functions as F
+
+    from wardstone.operators.numbering import number_rows
+
+    df = read_csv(spark, path, schema)
+    if id_col is None:
+        return df
+    positioned = df.withColumns({
+        "__file": F.col("_metadata.file_path"),
+        "__split": F.col("_metadata.file_block_start"),
+        "__row": F.monotonically_increasing_id(),
+    })
+    numbered = number_rows(positioned, ["__file", "__split", "__row"], id_col)
+    return numbered.select(id_col, *schema.fieldNames())

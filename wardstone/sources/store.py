@@ -104,8 +104,15 @@ class TableStore:
         self._write_text(f"{self.root}/{name}/{_MARK}{seq:08d}", path + "\n" + "\t".join(batches))
         return path
 
-    def publish(self, name: str, df: DataFrame, batch_key: str | None = None) -> DataFrame:
-        """Writes ``df`` as the next Parquet version of ``name`` and reads it back."""
+    def publish(self, name: str, df: DataFrame, batch_key: str | None = None,
+                schema=None) -> DataFrame:
+        """Writes ``df`` as the next Parquet version of ``name`` and reads it back.
+
+        With ``schema`` the columns are selected by name and cast to the
+        declared types first, as an insert into a declared table would.
+        """
+        if schema is not None:
+            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         path = self.publish_with(name, df.write.parquet, batch_key)
         return self.spark.read.parquet(path)
 
