@@ -86,7 +86,7 @@ def number_by_position(df: DataFrame, groups: Sequence[str], position: str, id_c
     unique, as a file and a row index within it are.
     """
     base = start if isinstance(start, Column) else F.lit(start)
-    blk = F.floor(F.col(position) / F.lit(block)).alias("__block")
+    blk = F.call_function("div", F.col(position).cast("long"), F.lit(block).cast("long"))
     keyed = df.withColumn("__block", blk)
     keys = [*groups, "__block"]
     counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))

@@ -6,7 +6,7 @@ counts keyed by a description, district, city or check name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstone.functions.expressions import blank_if_null, ratio_half_up
@@ -203,8 +203,7 @@ def monthly_counts(harbor_keyed: DataFrame, lake_fact: DataFrame, dates: DataFra
                  .groupBy("city_id", "year", "month")
                  .agg(F.count(F.lit(1)).alias("incidents"),
                       F.count_distinct("crime_description").alias("crime_types")))
-    totals = per_month.groupBy("city_id").agg(F.sum("incidents").alias("_city"))
-    return (per_month.join(F.broadcast(totals), "city_id")
+    return (per_month.withColumn("_city", F.sum("incidents").over(Window.partitionBy("city_id")))
             .select(F.col("city_id").cast("int"), "year", "month", F.col("incidents").cast("long"),
                     F.col("crime_types").cast("long"),
                     ratio_half_up(F.col("incidents"), F.col("_city"), 5).alias("share")))

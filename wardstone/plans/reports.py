@@ -31,8 +31,9 @@ def top_types(incidents: DataFrame, crime_types: DataFrame, min_total: int, k: i
     totals = (incidents.join(_descriptions(crime_types), "crime_type_id")
               .groupBy(F.col("crime_description").alias("crime_type"))
               .agg(F.count(F.lit(1)).alias("total_crime_count")))
-    grand = totals.agg(F.sum("total_crime_count").alias("_grand"))
-    ranked = (totals.crossJoin(F.broadcast(grand))
+    # One row per description (a bounded vocabulary): the rank and the grand
+    # total share one single-partition window.
+    ranked = (totals.withColumn("_grand", F.sum("total_crime_count").over(Window.partitionBy()))
               .withColumn("crime_rank", F.rank().over(Window.orderBy(F.desc("total_crime_count"))).cast("int"))
               .withColumn("percentage_contribution",
                           ratio_half_up(F.col("total_crime_count"), F.col("_grand"), 2, factor=100)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstone.functions.expressions import ratio_half_up, truncated_quotient
+from wardstone.session import write_and_read
 
 HARBOR_CITY = 1
 LAKE_CITY = 2
@@ -40,7 +41,8 @@ def common_measures_harbor(keyed: DataFrame, city_id: int = HARBOR_CITY) -> Data
 
     ratio = type count / all keyed rows; frequency = type count / total.
     """
-    groups = keyed.groupBy(*COMMON_KEYS).agg(F.count(F.lit(1)).alias("crime_type_count"))
+    groups = write_and_read(keyed.groupBy(*COMMON_KEYS).agg(F.count(F.lit(1)).alias("crime_type_count")),
+                            "common_groups")
     types_here = groups.groupBy("date_id", "loc_id").agg(F.count(F.lit(1)).alias("total_crime_count"))
     all_rows = keyed.agg(F.count(F.lit(1)).alias("_n"))
     complete = groups.dropna(subset=COMMON_KEYS)
@@ -60,7 +62,10 @@ def common_measures_uniform(keyed: DataFrame, city_id: int) -> DataFrame:
     frequency = n(date, type) / n(date).
     """
     complete = keyed.dropna(subset=COMMON_KEYS)
-    groups = complete.groupBy(*COMMON_KEYS).agg(F.count(F.lit(1)).alias("crime_type_count"))
+    # The grouped counts feed four aggregates; writing them once means the
+    # incidents are scanned and shuffled once, not four times.
+    groups = write_and_read(complete.groupBy(*COMMON_KEYS).agg(F.count(F.lit(1)).alias("crime_type_count")),
+                            "common_groups")
     at_place = groups.groupBy("date_id", "loc_id").agg(F.sum("crime_type_count").alias("total_crime_count"))
     type_day = groups.groupBy("date_id", "crime_type_id").agg(F.sum("crime_type_count").alias("_n_dt"))
     day = groups.groupBy("date_id").agg(F.sum("crime_type_count").alias("_n_d"))
