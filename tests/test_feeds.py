@@ -69,9 +69,12 @@ def test_stream_staging_restarts_without_repeats(spark, odd_dir, tmp_path):
 
 
 def test_stream_latest_equals_batch_merge(spark, odd_dir, tmp_path):
-    streamed = jobs.stream_latest_lake_records(spark, odd_dir, root=str(tmp_path / "latest"))
+    root = str(tmp_path / "latest")
+    streamed = jobs.stream_latest_lake_records(spark, odd_dir, root=root)
     batch = jobs.upsert_latest_lake_records(spark, odd_dir)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    restarted = jobs.stream_latest_lake_records(spark, odd_dir, root=root)
+    assert restarted.exceptAll(batch).count() == 0 and batch.exceptAll(restarted).count() == 0
 
 
 def test_streamed_counts_equal_batch_counts(spark, odd_dir, tmp_path):

@@ -10,7 +10,8 @@ checkpoint this gives exactly-once results across stops and restarts.
 
 Counts keep no watermark: late rows, even months late, update their window,
 and the state holds one small row per (city, window), which grows with the
-covered time span, not with the data volume.
+covered time span, not with the data volume.  The latest-record upsert keeps
+one state row per record id in the state store and emits only changed ids.
 """
 
 from __future__ import annotations
@@ -85,21 +86,16 @@ def stream_stage_lake(spark: SparkSession, pattern: str, root: str) -> DataFrame
 
 
 def stream_latest_lake(spark: SparkSession, pattern: str, root: str) -> DataFrame:
-    """Merges each arriving lake row by id into a table of latest versions."""
-    store = TableStore(spark, root)
+    """Merges each arriving lake row by id into a table of latest versions.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        key = f"batch-{batch_id}"
-        if store.batch_applied("latest", key):
-            return
-        arrived = latest.version_rows(staging.lake_values(batch))
-        known = store.read("latest")
-        merged = latest.merge_versions(arrived if known is None else known.unionByName(arrived))
-        store.publish("latest", merged, batch_key=key)
-
-    run_until_caught_up(read_stream(spark, pattern, LAKE_SCHEMA), f"{root}/_checkpoint", handle)
-    state = store.read("latest")
-    return latest.flatten(state).select(*latest.LATEST_COLUMNS, "versions")
+    The merge is a streaming aggregation keyed by id (``max`` over the
+    ranked struct, ``sum`` of versions), so the state store holds one row per
+    id and each micro-batch emits only the ids it changed.
+    """
+    arrived = latest.version_rows(staging.lake_values(read_stream(spark, pattern, LAKE_SCHEMA)))
+    merged = latest.merge_versions(arrived)
+    final = _running_aggregate(spark, merged, ["id"], ["versions", "_best"], root)
+    return latest.flatten(final).select(*latest.LATEST_COLUMNS, "versions")
 
 
 def _occurrences(spark: SparkSession, harbor_pattern: str, lake_pattern: str) -> DataFrame:
@@ -111,16 +107,26 @@ def _occurrences(spark: SparkSession, harbor_pattern: str, lake_pattern: str) ->
     return harbor.unionByName(lake).where(F.col("occurred").isNotNull())
 
 
-def _running_counts(spark: SparkSession, counts: DataFrame, keys: list[str], root: str) -> DataFrame:
-    """Runs an updating aggregate; the final value of each key is its latest update."""
+def _running_aggregate(spark: SparkSession, aggregated: DataFrame, keys: list[str], values: list[str],
+                       root: str) -> DataFrame:
+    """Runs an updating streaming aggregate; each key's final value is its latest update.
+
+    Every micro-batch appends the rows it changed, tagged with the batch id;
+    reading takes, per key, the values of the last batch that touched it.
+    """
     store = TableStore(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _append_once(store, "updates", batch_id, batch.withColumn("_batch", F.lit(batch_id).cast("long")))
 
-    run_until_caught_up(counts, f"{root}/_checkpoint", handle, output_mode="update")
-    updates = read_appended(store, "updates", counts.schema.add("_batch", "long"))
-    return updates.groupBy(*keys).agg(F.max_by("incidents", "_batch").alias("incidents"))
+    run_until_caught_up(aggregated, f"{root}/_checkpoint", handle, output_mode="update")
+    updates = read_appended(store, "updates", aggregated.schema.add("_batch", "long"))
+    last = F.max_by(F.struct(*values), "_batch").alias("_last")
+    return updates.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{v}").alias(v) for v in values])
+
+
+def _running_counts(spark: SparkSession, counts: DataFrame, keys: list[str], root: str) -> DataFrame:
+    return _running_aggregate(spark, counts, keys, ["incidents"], root)
 
 
 def stream_hourly_counts(spark: SparkSession, harbor_pattern: str, lake_pattern: str, root: str) -> DataFrame:
