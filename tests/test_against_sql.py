@@ -17,6 +17,9 @@ CASES = [
     ("late_arrival_report", analysis.LATE_ARRIVALS_SQL),
     ("location_conflict_report", analysis.LOCATION_CONFLICTS_SQL),
     ("district_weekday_hour_counts", analysis.DISTRICT_WEEKDAY_HOUR_SQL),
+    ("observed_periods", analysis.OBSERVED_PERIODS_SQL),
+    ("harbor_incident_rollup", analysis.HARBOR_ROLLUP_SQL),
+    ("lake_record_changes", analysis.LAKE_RECORD_CHANGES_SQL),
 ]
 
 

@@ -320,3 +320,49 @@ FROM (SELECT * FROM h UNION ALL SELECT * FROM l)
 WHERE day_of_week IS NOT NULL AND hour IS NOT NULL
 GROUP BY ALL
 """
+
+OBSERVED_PERIODS_SQL = """
+WITH d AS (
+  SELECT 1 AS city_id, CAST((CASE WHEN regexp_full_match(occurred_on_date,
+           '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}([+-]\\d{2}(:?\\d{2})?)?')
+         THEN try_strptime(substr(occurred_on_date, 1, 19), '%Y-%m-%d %H:%M:%S') END) AS DATE) AS d
+  FROM harbor_reports
+  UNION ALL
+  SELECT 2, CAST((CASE WHEN regexp_full_match(date, '\\d{2}/\\d{2}/\\d{4} \\d{2}:\\d{2}:\\d{2} (AM|PM)')
+         THEN try_strptime(date, '%m/%d/%Y %I:%M:%S %p') END) AS DATE)
+  FROM lake_reports)
+SELECT city_id, min(d) AS first_date, max(d) AS last_date, count(DISTINCT d) AS days,
+       CAST(max(d) - min(d) + 1 AS INT) AS span_days, CAST((max(d) - min(d) + 1) // 7 AS INT) AS weeks
+FROM d WHERE d IS NOT NULL GROUP BY city_id
+"""
+
+HARBOR_ROLLUP_SQL = """
+WITH s AS (
+  SELECT incident_number, offense_code, offense_description, district, reporting_area, shooting, year, month,
+         regexp_replace(day_of_week, '^\\s+|\\s+$', '', 'g') AS day_of_week, hour, street,
+         CASE WHEN regexp_full_match(occurred_on_date,
+           '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}([+-]\\d{2}(:?\\d{2})?)?')
+         THEN try_strptime(substr(occurred_on_date, 1, 19), '%Y-%m-%d %H:%M:%S') END AS occurred
+  FROM harbor_reports)
+SELECT incident_number, count(*) AS offense_rows, count(DISTINCT offense_code) AS distinct_offenses,
+       count(*) - count(DISTINCT (offense_code, offense_description, district, reporting_area, shooting,
+                                  occurred, year, month, day_of_week, hour, street)) AS repeated_rows,
+       min(occurred) AS first_occurred,
+       CAST(max(CASE WHEN shooting = 1 THEN 1 ELSE 0 END) AS INT) AS any_shooting
+FROM s GROUP BY incident_number
+"""
+
+LAKE_RECORD_CHANGES_SQL = """
+WITH v AS (
+  SELECT id, case_number, date, block, iucr, primary_type, description, location_description, arrest, domestic,
+         beat, district, ward, community_area, fbi_code, year, updated_on, latitude, longitude,
+         min(file_year) AS fy_min, max(file_year) AS fy_max
+  FROM lake_reports GROUP BY ALL),
+p AS (
+  SELECT *, CASE WHEN regexp_full_match(updated_on, '\\d{2}/\\d{2}/\\d{4} \\d{2}:\\d{2}:\\d{2} (AM|PM)')
+              THEN try_strptime(updated_on, '%m/%d/%Y %I:%M:%S %p') END AS upd FROM v)
+SELECT id, count(*) AS versions, min(upd) AS first_updated, max(upd) AS last_updated,
+       count(DISTINCT arrest) > 1 AS arrest_changed, count(DISTINCT iucr) > 1 AS code_changed,
+       min(fy_min) < max(fy_max) AS in_both_extracts
+FROM p GROUP BY id HAVING count(*) >= 2
+"""
