@@ -20,6 +20,7 @@ CASES = [
     ("observed_periods", analysis.OBSERVED_PERIODS_SQL),
     ("harbor_incident_rollup", analysis.HARBOR_ROLLUP_SQL),
     ("lake_record_changes", analysis.LAKE_RECORD_CHANGES_SQL),
+    ("validate_staging_rules", analysis.STAGING_RULES_SQL),
 ]
 
 

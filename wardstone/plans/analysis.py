@@ -366,3 +366,31 @@ SELECT id, count(*) AS versions, min(upd) AS first_updated, max(upd) AS last_upd
        min(fy_min) < max(fy_max) AS in_both_extracts
 FROM p GROUP BY id HAVING count(*) >= 2
 """
+
+
+def _rule_sql(table: str, source: str, rule: str, column: str, violation: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{rule}' AS rule, '{column}' AS column_name, "
+            f"count(*) FILTER (WHERE {violation}) AS violations FROM {source}")
+
+
+_LAKE_STAGED_SQL = """(SELECT *, primary_type || ': ' || description AS crime_description,
+    dayname(ts) AS day_of_week, month(ts) AS month, day(ts) AS day, hour(ts) AS hour
+  FROM (SELECT *, CASE WHEN regexp_full_match(date, '\\d{2}/\\d{2}/\\d{4} \\d{2}:\\d{2}:\\d{2} (AM|PM)')
+          THEN try_strptime(date, '%m/%d/%Y %I:%M:%S %p') END AS ts FROM lake_reports))"""
+_HARBOR_STAGED_SQL = """(SELECT _id AS record_id, incident_number, offense_code, offense_description, district,
+    reporting_area, year, month, hour, street, regexp_replace(day_of_week, '^\\s+|\\s+$', '', 'g') AS day_of_week,
+    day(CASE WHEN regexp_full_match(occurred_on_date,
+          '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}([+-]\\d{2}(:?\\d{2})?)?')
+        THEN try_strptime(substr(occurred_on_date, 1, 19), '%Y-%m-%d %H:%M:%S') END) AS day
+  FROM harbor_reports)"""
+
+STAGING_RULES_SQL = "\nUNION ALL\n".join(
+    [_rule_sql("lake", _LAKE_STAGED_SQL, "max_length", c, f"length({c}) > {n}")
+     for c, n in LAKE_LENGTHS + [("day_of_week", 10)]]
+    + [_rule_sql("lake", _LAKE_STAGED_SQL, "range", c, f"{c} NOT BETWEEN {lo} AND {hi}")
+       for c, lo, hi in (("month", 1, 12), ("day", 1, 31), ("hour", 0, 23))]
+    + [_rule_sql("harbor", _HARBOR_STAGED_SQL, "not_null", c, f"{c} IS NULL")
+       for c in ("record_id", *HARBOR_REQUIRED)]
+    + [_rule_sql("harbor", _HARBOR_STAGED_SQL, "max_length", c, f"length({c}) > {n}") for c, n in HARBOR_LENGTHS]
+    + [_rule_sql("harbor", _HARBOR_STAGED_SQL, "range", c, f"{c} NOT BETWEEN {lo} AND {hi}")
+       for c, lo, hi in (("month", 1, 12), ("day", 1, 31), ("hour", 0, 23))])
