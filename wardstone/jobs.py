@@ -21,24 +21,19 @@ from wardstone.plans.staging import HARBOR_STAGING_COLUMNS, LAKE_STAGING_COLUMNS
 from wardstone.session import scratch_dir
 
 
-def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` as a Parquet table in a fresh folder and reads it back."""
-    path = scratch_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 # ---- staging and members -------------------------------------------------------
 def stage_lake_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lake staging table: every exported row, typed and numbered in source order."""
-    b = build_for(spark, data_dir)
-    return _published(spark, b.lake.select(*LAKE_STAGING_COLUMNS), "lake_staging")
+    """Lake staging table: every exported row, typed and numbered in source order.
+
+    The staged rows are written once as a Parquet table under the shared root
+    (see :func:`wardstone.plans.staging.stage_lake`); this reads that table.
+    """
+    return build_for(spark, data_dir).lake.select(*LAKE_STAGING_COLUMNS)
 
 
 def stage_harbor_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harbor staging table: every row, occurrence parsed, weekday stripped."""
-    b = build_for(spark, data_dir)
-    return _published(spark, b.harbor.select(*HARBOR_STAGING_COLUMNS), "harbor_staging")
+    return build_for(spark, data_dir).harbor.select(*HARBOR_STAGING_COLUMNS)
 
 
 def extract_crime_types(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
