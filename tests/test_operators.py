@@ -160,3 +160,18 @@ def test_cross_city_ranking_multiplies_as_the_original_report(spark):
     seven = spark.createDataFrame([(i, f"t{i}") for i in range(1, 8)], "crime_type_id long, crime_description string")
     rows = reports.cross_city_ranking(only_harbor, lake.limit(0), seven, cities).collect()
     assert len(rows) == 7 and {r.lake_rank for r in rows} == {1}
+
+
+def test_hot_keys_aggregate_before_the_shuffle(spark):
+    from wardstone.plans import facts
+    # made-up keyed rows: one key combination (all NULL) holds a third of the rows
+    rows = [(i, None, None, None, None) if i % 3 == 0 else (i, i % 11, i % 7, i % 5, i % 13) for i in range(3000)]
+    keyed = spark.createDataFrame(rows, "staging_id long, crime_type_id long, date_id long, updated_on_id long, "
+                                        "loc_id long")
+    for c in facts.LAKE_CARRY:
+        keyed = keyed.withColumn(c, F.lit(None).cast("string"))
+    deduped = facts.dedupe_lake(keyed)
+    plan = deduped._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan and "Window" not in plan
+    survivors = {r.staging_id for r in deduped.collect()}
+    assert 0 in survivors and 3 not in survivors
