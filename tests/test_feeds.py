@@ -126,3 +126,12 @@ def test_yearly_loads_never_change_old_ids(spark, odd_dir):
         kept = first.select(*key, id_col).join(second.select(*key, F.col(id_col).alias("_later")), key)
         assert kept.where(F.col(id_col) != F.col("_later")).count() == 0
         assert kept.count() == first.count()
+
+
+def test_hourly_observed_average_divides_by_the_period(spark, odd_dir):
+    from decimal import ROUND_HALF_UP, Decimal
+    periods = {r.city_id: r.span_days for r in jobs.observed_periods(spark, odd_dir).collect()}
+    for r in jobs.hourly_profile_observed_average(spark, odd_dir).collect():
+        want = (Decimal(r.total_crime_count) / Decimal(periods[r.city_id])).quantize(
+            Decimal("0.00001"), rounding=ROUND_HALF_UP)
+        assert r.avg_crimes_per_hour == want

@@ -234,6 +234,14 @@ def weekday_profile_observed_average(spark: SparkSession, data_dir: str) -> Data
     return summaries.weekday_profile(b.weekday_incidents, observed_days=observed)
 
 
+def hourly_profile_observed_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly profile whose average divides by each city's observed days, not fixed constants."""
+    b = build_for(spark, data_dir)
+    periods = analysis.observed_periods(b.lake, b.harbor)
+    return summaries.hourly_profile(summaries.hourly_incidents(b.harbor_keyed, b.lake_keyed),
+                                    observed_days=periods)
+
+
 # ---- reports ------------------------------------------------------------------------
 def cross_city_type_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     b = build_for(spark, data_dir)

@@ -155,13 +155,23 @@ def hourly_incidents(keyed_harbor: DataFrame, keyed_lake: DataFrame) -> DataFram
             .select("city_id", (F.col("hour") + 1).alias("time_id"), "crime_type_id"))
 
 
-def hourly_profile(incidents: DataFrame, divisors: Mapping[int, int] = HOURLY_DIVISORS) -> DataFrame:
-    """Per (city, hour): total, average per hour, each tied top type and share."""
+def hourly_profile(incidents: DataFrame, divisors: Mapping[int, int] = HOURLY_DIVISORS,
+                   observed_days: DataFrame | None = None) -> DataFrame:
+    """Per (city, hour): total, average per hour, each tied top type and share.
+
+    With ``observed_days`` (city_id, span_days) the average divides by the
+    days of each city's observed period instead of the fixed divisors.
+    """
     top = _top_types(incidents, ["city_id", "time_id"])
+    if observed_days is None:
+        divisor = _divisor("city_id", divisors, None)
+    else:
+        top = top.join(F.broadcast(observed_days.select("city_id", "span_days")), "city_id", "left")
+        divisor = F.col("span_days")
     return top.select(
         F.col("city_id").cast("int"), F.col("time_id").cast("int"),
         F.col("_total").cast("int").alias("total_crime_count"),
-        ratio_half_up(F.col("_total"), _divisor("city_id", divisors, None), 5).alias("avg_crimes_per_hour"),
+        ratio_half_up(F.col("_total"), divisor, 5).alias("avg_crimes_per_hour"),
         F.col("crime_type_id").alias("most_common_crime"),
         F.col("_count").cast("int").alias("most_crime_type_count"),
         ratio_half_up(F.col("_count"), F.col("_total"), 5).alias("common_crime_percentage"))
