@@ -38,3 +38,12 @@ def test_job_matches_sql(spark, data_root, sample, name, sql):
     got = sorted((tuple(r) for r in getattr(jobs, name)(spark, data_dir).collect()), key=repr)
     want = sorted((tuple(r) for r in _duck(data_dir, sql)), key=repr)
     assert got == want
+
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_shared_codes_match_sql(spark, data_root, sample):
+    data_dir = os.path.join(data_root, sample)
+    got = sorted(tuple(r) for r in jobs.shared_code_report(spark, data_dir).collect())
+    assert got == sorted(tuple(r) for r in _duck(data_dir, analysis.SHARED_CODES_SQL))
+    assert got

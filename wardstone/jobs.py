@@ -187,6 +187,12 @@ def code_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.code_collisions(b.yearly_states("crime_type")[-1], b.lake, b.harbor)
 
 
+def shared_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes both feeds use, with each feed's row count and distinct descriptions."""
+    b = build_for(spark, data_dir)
+    return analysis.shared_codes(b.lake, b.harbor)
+
+
 def location_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
     b = build_for(spark, data_dir)
     return analysis.location_conflicts(mem.extract_locations(b.lake, b.harbor))

@@ -394,3 +394,32 @@ STAGING_RULES_SQL = "\nUNION ALL\n".join(
     + [_rule_sql("harbor", _HARBOR_STAGED_SQL, "max_length", c, f"length({c}) > {n}") for c, n in HARBOR_LENGTHS]
     + [_rule_sql("harbor", _HARBOR_STAGED_SQL, "range", c, f"{c} NOT BETWEEN {lo} AND {hi}")
        for c, lo, hi in (("month", 1, 12), ("day", 1, 31), ("hour", 0, 23))])
+
+
+def shared_codes(lake: DataFrame, harbor: DataFrame) -> DataFrame:
+    """Codes used by both feeds (exact text), with each feed's rows and descriptions.
+
+    Type codes are not scoped by city, so a shared code merges two cities'
+    categories in the type dimension; this lists where that happens.
+    """
+    per_feed = (lake.select(F.lit("lake").alias("feed"), F.col("iucr").alias("crime_code"), "crime_description")
+                .unionByName(harbor.select(F.lit("harbor").alias("feed"), F.col("offense_code").alias("crime_code"),
+                                           F.col("offense_description").alias("crime_description")))
+                .where(F.col("crime_code").isNotNull())
+                .groupBy("crime_code", "feed")
+                .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("crime_description").alias("descriptions"),
+                     F.min("crime_description").alias("first_description")))
+    shared = (per_feed.groupBy("crime_code").agg(F.count(F.lit(1)).alias("_feeds"))
+              .where(F.col("_feeds") > 1).select("crime_code"))
+    return per_feed.join(shared, "crime_code", "left_semi").select(
+        "crime_code", "feed", "rows", F.col("descriptions").cast("long"), "first_description")
+
+
+SHARED_CODES_SQL = """
+WITH f AS (
+  SELECT iucr AS crime_code, 'lake' AS feed, primary_type || ': ' || description AS d FROM lake_reports
+  UNION ALL SELECT offense_code, 'harbor', offense_description FROM harbor_reports),
+g AS (SELECT crime_code, feed, count(*) AS rows, count(DISTINCT d) AS descriptions, min(d) AS first_description
+      FROM f WHERE crime_code IS NOT NULL GROUP BY ALL)
+SELECT * FROM g WHERE crime_code IN (SELECT crime_code FROM g GROUP BY crime_code HAVING count(*) > 1)
+"""
