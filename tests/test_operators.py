@@ -149,7 +149,7 @@ def test_top_types_rank_before_threshold(spark):
     assert got == [("x", 50, Decimal("50.00"), 1)]
 
 
-def test_cross_city_ranking_multiplies_as_the_original_report(spark):
+def test_cross_city_ranking_multiplies_the_two_facts(spark):
     types = spark.createDataFrame([(1, "x")], "crime_type_id long, crime_description string")
     cities = spark.createDataFrame([(1, "Harborview"), (2, "Lakeport")], "city_id int, current_name string")
     harbor = spark.createDataFrame([(1,)] * 2, "crime_type_id long")

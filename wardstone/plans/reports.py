@@ -71,7 +71,7 @@ def _type_counts(incidents: DataFrame, name: str) -> DataFrame:
 
 def cross_city_ranking(harbor: DataFrame, lake: DataFrame, crime_types: DataFrame,
                        cities: DataFrame, k: int = 5) -> DataFrame:
-    """Joins each type member to both incident facts, as the original report did.
+    """Joins each type member to both incident facts at once, as the warehouse's ranking defines.
 
     Joining one member to both facts multiplies the rows: a member with h
     harbor and l lake rows contributes h x l to both totals.  The products are
