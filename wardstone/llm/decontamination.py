@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstone.llm.tables import map_batches
+from wardstone.llm.tables import map_batches, without
 from wardstone.llm.words import ALPHANUMERIC, _hash_words, find_words, mix, slices, text_buffer
 from wardstone.session import write_and_read
 
@@ -173,4 +173,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that contain a benchmark item; all columns stay."""
     leaking = find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, leaking)

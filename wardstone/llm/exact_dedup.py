@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstone.llm.tables import map_batches
+from wardstone.llm.tables import map_batches, without
 from wardstone.llm.words import slices, text_buffer
 from wardstone.session import write_and_read
 
@@ -116,4 +116,4 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` without the copies that :func:`exact_duplicates` rejects; all columns stay."""
     dropped = exact_duplicates(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, dropped)

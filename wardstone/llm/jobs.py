@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstone.llm import (decontamination, exact_dedup, language_id, licences, near_duplicates, personal_data,
-                           quality, toxicity)
+from wardstone.llm import (backoff_model, decontamination, exact_dedup, language_id, licences, near_duplicates,
+                           personal_data, quality, sentencepiece_lattice, toxicity)
 from wardstone.llm.learning import remainder
 from wardstone.llm.tables import read
 
@@ -83,3 +85,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by at least 90 per cent equal shingles of three words."""
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of every document; a tenth of them is held out from learning."""
+    return backoff_model.score_texts(read(spark, data_dir, "documents").select(
+        F.col("doc_id").cast("long"), F.col("text").cast("string"),
+        (remainder("doc_id", 10) == 0).alias("held_out")))
+
+
+def default_piece_model() -> str:
+    """The piece model in the folder that the environment names for tokenizers."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The piece ids of every document, each checked by decoding it."""
+    return sentencepiece_lattice.encode_texts(read(spark, data_dir, "documents"), model_path or default_piece_model())

@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstone.llm.components import connected_components
-from wardstone.llm.tables import map_batches
+from wardstone.llm.tables import broadcast_if_small, map_batches, without
 from wardstone.llm.words import mix, shingles, slices, text_buffer, word_hashes
 from wardstone.session import write_and_read
 
 # Slots in which shingles are counted to tell rare from common ones (512 kB in every task).
 SLOTS = 1 << 16
 # Shingles in a prefix beyond the one that any two similar documents share.
-EXTRA = 24
+EXTRA = 8
 # Distinct texts verified together; larger groups are split into blocks, and all pairs of blocks are verified.
 BLOCK = 1000
 
@@ -90,12 +90,13 @@ def candidate_clusters(groups: DataFrame, percent: int) -> DataFrame:
 
     ``groups`` has one row for each group, with ``group``, ``n`` and ``prefix``.
     """
-    index = groups.select("group", "n", F.explode("prefix").alias("shingle"))
+    index = groups.select("group", F.explode("prefix").alias("shingle"))
     shared = index.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
     hits = write_and_read(index.join(shared.select("shingle"), "shingle"), "hits")
     # Similar documents share at least this many prefix shingles; the smaller one may have fewer to share.
     least = F.least(F.lit(EXTRA + 1), F.floor(F.col("n") * (percent * percent) / 10000))
-    able = hits.groupBy("group", "n").count().where(F.col("count") >= least).select("group")
+    able = (hits.groupBy("group").count().join(groups.select("group", "n"), "group")
+            .where(F.col("count") >= least).select("group"))
     hits = write_and_read(hits.join(able, "group").select("group", "shingle"), "hits")
     hubs = hits.groupBy("shingle").agg(F.min("group").alias("hub"))
     edges = hits.join(hubs, "shingle").select(F.col("group").alias("a"), F.col("hub").alias("b"))
@@ -168,7 +169,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = signed.where("n > 0").dropDuplicates(["group"]).select("group", "n", "prefix")
     clusters = candidate_clusters(groups, percent)
     members = sets.where("first IS NOT NULL").join(clusters, "group").select("cluster", F.col("first").alias("doc_id"))
-    links = verified_links(members.join(texts.where("doc_id IS NOT NULL"), "doc_id"), words, percent)
+    members = broadcast_if_small(write_and_read(members, "members"))
+    links = verified_links(texts.where("doc_id IS NOT NULL").join(members, "doc_id"), words, percent)
     components = connected_components(links)
     named = sets.join(components, F.col("first") == F.col("node"), "left").select(
         "whole", F.coalesce("component", "first").alias("component"))
@@ -181,4 +183,4 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document (the smallest ``doc_id``) of each group; all columns stay."""
     dropped = near_duplicates(docs, words, percent).where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, dropped)

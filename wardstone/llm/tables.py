@@ -6,6 +6,9 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardstone.session import write_and_read
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -13,6 +16,27 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+# Rows with a few numbers each that are sent to every executor: at most about 20 MB.
+BROADCAST_ROWS = 300_000
+
+
+def broadcast_if_small(ids: DataFrame) -> DataFrame:
+    """Marks a written table of ids for broadcasting if it is small enough; a larger one is shuffled.
+
+    Joining texts with a broadcast table leaves the texts where they are.
+    """
+    return F.broadcast(ids) if ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else ids
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs``, with all its columns, but for the rows whose ``doc_id`` is in ``dropped``.
+
+    Rows without ``doc_id`` stay.
+    """
+    dropped = broadcast_if_small(write_and_read(dropped.select("doc_id"), "dropped"))
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """Runs ``function`` over the Arrow batches of each partition.
