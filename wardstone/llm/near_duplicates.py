@@ -10,6 +10,8 @@ into their members, and every member's whole shingle set is verified.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -21,27 +23,28 @@ from wardstone.llm.tables import broadcast_if_small, map_batches, without
 from wardstone.llm.words import mix, shingles, slices, text_buffer, word_hashes
 from wardstone.session import write_and_read
 
-# Slots in which shingles are counted to tell rare from common ones (512 kB in every task).
+# Slots in which words are counted to tell rare from common ones (512 kB in every task).
 SLOTS = 1 << 16
-# Shingles in a prefix beyond the one that any two similar documents share.
-EXTRA = 8
 # Distinct texts verified together; larger groups are split into blocks, and all pairs of blocks are verified.
 BLOCK = 1000
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(48)).astype(np.int64)
+
+
 def _sets(texts: pa.Array, words: int):
     hashes, at = word_hashes(*text_buffer(texts))
     for first, last in zip(at[:-1], at[1:], strict=True):
         yield np.unique(shingles(hashes[first:last], words))
 
 
-def shingle_frequencies(texts: DataFrame, words: int) -> np.ndarray:
-    """How many documents' shingles fall into each slot, over the whole table."""
+def word_frequencies(texts: DataFrame) -> np.ndarray:
+    """How many words fall into each slot, over the whole table."""
     def count(batches):
         counts = np.zeros(SLOTS, np.int64)
         for batch in slices(batches):
-            for found in _sets(batch.column("text"), words):
-                counts += np.bincount((found >> np.uint64(48)).astype(np.int64), minlength=SLOTS)
+            counts += np.bincount(_slots(word_hashes(*text_buffer(batch.column("text")))[0]), minlength=SLOTS)
         used = np.flatnonzero(counts)
         yield {"slot": used.astype(np.int32), "n": counts[used]}
 
@@ -57,19 +60,33 @@ def _needed(n: np.ndarray | int, percent: int):
     return -(-n * percent // 100)
 
 
+def _common(n, percent: int):
+    """Shingles that the prefixes of two similar documents share at least, if each has ``n`` or more."""
+    return (n - _needed(n, percent)) // 2 + 2
+
+
 def signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """For each document: ``n`` shingles, a hash of the whole set, and its prefix, rarest shingles first."""
-    # The rank in the high bits puts rare shingles first; ties are ordered by hash.
-    rank = np.minimum(256 * np.log2(shingle_frequencies(texts, words) + 1.0), 2 ** 15 - 1).astype(np.uint64)
+    """For each document: ``n`` shingles, a hash of the whole set, and its prefix, rarest shingles first.
+
+    A shingle is as rare as its rarest word.
+    """
+    rank = np.minimum(1024 * np.log2(word_frequencies(texts) + 1.0), 2 ** 15 - 1).astype(np.uint64)
 
     def sign(batches):
         for batch in slices(batches):
             n, whole, prefixes = [], [], []
-            for found in _sets(batch.column("text"), words):
-                ordered = (rank[(found >> np.uint64(48)).astype(np.int64)] << np.uint64(48)) | (
-                    found & np.uint64(2 ** 48 - 1))
-                size = min(len(found), len(found) - _needed(len(found), percent) + 1 + EXTRA)
-                prefixes.append(np.sort(np.partition(ordered, size - 1)[:size] if size else ordered).view(np.int64))
+            hashes, at = word_hashes(*text_buffer(batch.column("text")))
+            ranks = rank[_slots(hashes)]
+            for first, last in zip(at[:-1], at[1:], strict=True):
+                found, place = np.unique(shingles(hashes[first:last], words), return_index=True)
+                rarest = ranks[first:last]
+                for k in range(1, min(words, last - first)):
+                    rarest = np.minimum(rarest[:-1], ranks[first + k:last])
+                # The rank in the high bits puts rare shingles first; ties are ordered by hash.
+                ordered = (rarest[place] << np.uint64(48)) | (found & np.uint64(2 ** 48 - 1))
+                most = len(found)
+                size = min(most, most - _needed(most, percent) + _common(most, percent))
+                prefixes.append(np.sort(ordered)[:size].view(np.int64))
                 n.append(len(found))
                 whole.append(int(mix(np.array([mix(found).sum() + np.uint64(len(found))]))[0].view(np.int64)))
             groups = [_group(size, prefix) for size, prefix in zip(n, prefixes, strict=True)]
@@ -94,12 +111,16 @@ def candidate_clusters(groups: DataFrame, percent: int) -> DataFrame:
     shared = index.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
     hits = write_and_read(index.join(shared.select("shingle"), "shingle"), "hits")
     # Similar documents share at least this many prefix shingles; the smaller one may have fewer to share.
-    least = F.least(F.lit(EXTRA + 1), F.floor(F.col("n") * (percent * percent) / 10000))
+    smaller = F.floor(F.col("n") * percent / 100)
+    least = F.least(F.floor((smaller - F.ceil(smaller * percent / 100)) / 2) + 2, F.floor(smaller * percent / 100))
     able = (hits.groupBy("group").count().join(groups.select("group", "n"), "group")
-            .where(F.col("count") >= least).select("group"))
-    hits = write_and_read(hits.join(able, "group").select("group", "shingle"), "hits")
-    hubs = hits.groupBy("shingle").agg(F.min("group").alias("hub"))
-    edges = hits.join(hubs, "shingle").select(F.col("group").alias("a"), F.col("hub").alias("b"))
+            .where(F.col("count") >= least).select("group", "n"))
+    # Similar documents also have similar sizes: their bands are equal or neighbours.
+    band = F.floor(F.log("n") / math.log(100 / percent + 1e-9)).cast("int")
+    hits = write_and_read(hits.join(able, "group").select(
+        "group", "shingle", F.explode(F.array(band, band + 1)).alias("band")), "hits")
+    hubs = hits.groupBy("shingle", "band").agg(F.min("group").alias("hub"))
+    edges = hits.join(hubs, ["shingle", "band"]).select(F.col("group").alias("a"), F.col("hub").alias("b"))
     return connected_components(edges).select(F.col("node").alias("group"), F.col("component").alias("cluster"))
 
 
