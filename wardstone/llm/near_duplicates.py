@@ -167,7 +167,8 @@ def verified_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
         found = _links(list(_sets(pa.array(rows["text"]), words)), percent) if len(rows) > 1 else []
         return pd.DataFrame({"a": [ids[a] for a, _ in found], "b": [ids[b] for _, b in found]}, dtype="int64")
 
-    return pairs.groupBy("cluster", "i", "j").applyInPandas(verify, "a long, b long")
+    # Without this the blocks of a cluster would stay where the cluster's rows were joined, in one task.
+    return pairs.repartition("cluster", "i", "j").groupBy("cluster", "i", "j").applyInPandas(verify, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
