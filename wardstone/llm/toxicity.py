@@ -21,7 +21,7 @@ from wardstone.llm.tables import map_batches
 from wardstone.llm.words import ALPHANUMERIC, slices, text_buffer, word_hashes
 
 # Labelled texts learned from, for each label, and the words and stems kept from them.
-TEXTS_PER_LABEL = 3000
+TEXTS_PER_LABEL = 1500
 FEATURES = 300
 # Besides whole words, their first so many bytes are features: they cover inflected forms.
 STEMS = (4, 6)
