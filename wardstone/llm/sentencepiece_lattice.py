@@ -1,13 +1,12 @@
 """SentencePiece encoding and decoding through a lattice of pieces.
 
-The distinct words of each batch of texts are encoded once.  All substrings of
-a word, up to the longest piece, are looked up in the piece table: those found
-are the edges of the word's lattice.  A fold over the lattice from left to right
-then chooses the path.
+Each task encodes a distinct word once.  Substrings of a word, up to the longest
+piece, are looked up in the piece table: those found are the edges of the word's
+lattice.  A walk from left to right then chooses the path.
 
 The models in use merge pairs by rank (byte-pair encoding).  For them the path
 with the best total score is not what the model's own encoder returns, so the
-fold follows another rule: an edge may only follow a path if the model would
+walk follows another rule: an edge may only follow a path if the model would
 leave the two pieces side by side when it encodes them together.  Exactly one
 path to each position meets it, the model's own encoding.
 """
@@ -33,13 +32,15 @@ REMEMBERED = 500_000
 
 @dataclass
 class PieceTable:
-    """The pieces of a model, with what the fold has learned about them so far."""
+    """The pieces of a model, with what walks have learned about them so far."""
 
     ids: dict[str, int]  # ordinary pieces
     scores: list[float]
     texts: list[str]
     bytes_at: int  # id of the piece for byte 0
-    longest: int = 0
+    raw: list[bytes]  # what each piece stands for
+    reach: dict[str, int]  # length of the longest piece that begins with these three characters
+    inside: set[str]  # neighbouring characters within pieces
     words: dict[str, tuple[int, ...]] = field(default_factory=dict)
     pairs: dict[tuple[int, int], bool] = field(default_factory=dict)
     halves: dict[int, tuple[int, int] | None] = field(default_factory=dict)
@@ -53,8 +54,12 @@ class PieceTable:
         texts = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         ordinary = {t: i for i, t in enumerate(texts)
                     if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
+        raw = [bytes((int(t[1:-1], 16),)) if model.is_byte(i) else t.encode() for i, t in enumerate(texts)]
+        reach: dict[str, int] = {}
+        for text in ordinary:
+            reach[text[:3]] = max(reach.get(text[:3], 2), len(text))
         return cls(ordinary, [model.get_score(i) for i in range(len(texts))], texts, model.piece_to_id("<0x00>"),
-                   max(map(len, ordinary)))
+                   raw, reach, {text[k:k + 2] for text in ordinary for k in range(len(text) - 1)})
 
     def merged_from(self, piece: int) -> tuple[int, int] | None:
         """The two pieces whose merging forms ``piece``; None for single characters."""
@@ -108,37 +113,72 @@ class PieceTable:
         return apart
 
     def encode_word(self, word: str) -> tuple[int, ...]:
-        """Folds the lattice of one word; characters without a piece become bytes."""
+        """Walks the lattice of one word, longest edges first; characters without a piece become bytes.
+
+        A path on which all neighbours stay apart is the only one to its end.
+        A position from which no edge leads on is therefore never tried again.
+        """
         known = self.words.get(word)
         if known is not None:
             return known
-        size = len(word)
-        last: list[int] = [-1] * (size + 1)  # the piece that the path to each position ends with
-        for end in range(1, size + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = self.ids.get(word[start:end])
-                if piece is not None and (start == 0 or last[start] == -2 or last[start] >= 0) and (
-                        start == 0 or last[start] < 0 or self.stay_apart(last[start], piece)):
-                    last[end] = piece
-                    break
-            else:
-                last[end] = -2  # bytes
-        out: list[int] = []
-        end = size
-        while end:
-            if last[end] == -2:
-                out += [self.bytes_at + b for b in reversed(word[end - 1].encode())]
-                end -= 1
-            else:
-                out.append(last[end])
-                end -= len(self.texts[last[end]])
-        found = tuple(reversed(out))
+        inside = self.inside
+        for at in range(1, len(word)):
+            if word[at - 1:at + 1] not in inside:  # no piece reaches over this place
+                found = self.encode_word(word[:at]) + self._encode_rest(word[at:])
+                break
+        else:
+            found = self._walk(word)
         if len(self.words) >= REMEMBERED:
             self.words.clear()
-        if size <= 64:
+        if len(word) <= 64:
             self.words[word] = found
         return found
 
+    def _encode_rest(self, rest: str) -> tuple[int, ...]:
+        """Encodes what follows a place that no piece reaches over."""
+        out: tuple[int, ...] = ()
+        start = 0
+        for at in range(1, len(rest)):
+            if rest[at - 1:at + 1] not in self.inside:
+                out += self.encode_word(rest[start:at])
+                start = at
+        return out + self.encode_word(rest[start:])
+
+    def _walk(self, word: str) -> tuple[int, ...]:
+        ids, pairs, reach, size = self.ids, self.pairs, self.reach, len(word)
+        path, places, tried, dead = [-1], [0], [0], set()
+        while places[-1] < size:
+            at, last = places[-1], path[-1]
+            length = tried[-1] - 1 if tried[-1] else min(reach.get(word[at:at + 3], 2), size - at)
+            while length:
+                piece = ids.get(word[at:at + length])
+                if piece is not None and at + length not in dead:
+                    apart = last < 0 or pairs.get((last, piece))
+                    if apart is None:
+                        apart = self.stay_apart(last, piece)
+                    if apart:
+                        break
+                length -= 1
+            if length:
+                tried[-1] = length
+                path.append(piece)
+            elif not tried[-1] and word[at] not in ids:
+                tried[-1] = length = 1
+                path.append(-1)
+            else:
+                dead.add(at)
+                path.pop(), places.pop(), tried.pop()
+                continue
+            places.append(at + length)
+            tried.append(0)
+        out: list[int] = []
+        for at, piece in zip(places, path[1:], strict=False):
+            if piece >= 0:
+                out.append(piece)
+            else:
+                out += [self.bytes_at + b for b in word[at].encode()]
+        return tuple(out)
+
     def encode(self, text: str) -> list[int]:
         """Ids of a text; no piece reaches over the beginning of a word's spaces."""
         out: list[int] = []
@@ -148,8 +188,7 @@ class PieceTable:
 
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of ids."""
-        raw = b"".join(bytes((i - self.bytes_at,)) if self.bytes_at <= i < self.bytes_at + 256
-                       else self.texts[i].encode() for i in ids)
+        raw = b"".join(map(self.raw.__getitem__, ids))
         return raw.decode("utf-8", "replace").replace(_SPACE, " ")[1:]
 
 
