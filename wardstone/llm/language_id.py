@@ -34,6 +34,8 @@ _SCALE = 40.0
 
 def codewords(n: int) -> np.ndarray:
     """``n`` rows of +1 and -1: all distinct splits for up to 6 languages, well separated random ones beyond."""
+    if n < 2:
+        return np.zeros((n, 0), dtype=int)
     if n <= 6:
         splits = [bits for bits in itertools.product((1, -1), repeat=n) if bits[0] == 1 and -1 in bits]
         return np.array(splits, dtype=int).reshape(-1, n).T

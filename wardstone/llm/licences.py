@@ -1,7 +1,7 @@
 """Licence notices, found through a positional index of rare words.
 
-Each licence template is indexed by its rarest words (those in the fewest
-documents) and their places.  Where several of them stand in a document at the
+Each licence template is indexed by the rarest words of its key phrase (those in
+the fewest documents) and their places.  Where several of them stand in a document at the
 same distances as in the template, the template is laid over the document at
 that place, and counts as found if its mandatory key phrase stands there.
 Everything runs inside Spark's own functions; apart from the word statistics
@@ -77,11 +77,12 @@ def _fits(label: str, notice: str, key: str, rare: list[str]) -> Column:
     """Where a template lies over the document, each time with the share of its words that stand there."""
     words, key_words = notice.split(), key.split()
     key_at = next(i for i in range(len(words)) if words[i:i + len(key_words)] == key_words)
-    starts = F.array_distinct(F.flatten(F.array(
-        *[_less(_places(w), words.index(w)) for w in rare])))
+    place = {w: i for i, w in reversed(list(enumerate(words)))} | {
+        w: key_at + i for i, w in reversed(list(enumerate(key_words)))}
+    starts = F.array_distinct(F.flatten(F.array(*[_less(_places(w), place[w]) for w in rare])))
 
     def share_of(start: Column, some: list[str]) -> Column:
-        return sum((F.when(F.get("words", start + words.index(w)) == w, 1.0).otherwise(0.0) for w in some),
+        return sum((F.when(F.get("words", start + place[w]) == w, 1.0).otherwise(0.0) for w in some),
                    F.lit(0.0)) / len(some)
 
     agreeing = min(AGREEING, len(rare)) / len(rare) - 1e-9
@@ -100,10 +101,10 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     have no words and empty arrays.
     """
     words = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_words("text").alias("words"))
-    vocabulary = sorted({w for _, notice, _ in TEMPLATES for w in notice.split()})
+    vocabulary = sorted({w for _, _, key in TEMPLATES for w in key.split()})
     frequency = document_frequencies(words, vocabulary)
-    rare = [sorted(dict.fromkeys(notice.split()), key=lambda w: (frequency.get(w, 0), w))[:RARE_WORDS]
-            for _, notice, _ in TEMPLATES]
+    rare = [sorted(dict.fromkeys(key.split()), key=lambda w: (frequency.get(w, 0), w))[:RARE_WORDS]
+            for _, _, key in TEMPLATES]
     indexed = sorted({w for some in rare for w in some} | {phrase.split()[0] for _, phrase in PHRASES})
     numbered = F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("place")))
     hits = words.withColumn("hits", F.when(
