@@ -89,12 +89,11 @@ def test_scd3_rename(spark):
 
 
 def test_repeated_reporting_area_is_refused(spark):
-    harbor = spark.createDataFrame([(" ",), ("",)], "reporting_area string")
-    dim = dims.load_reporting_areas(dims.empty(spark, "reporting_area"), harbor)
+    staged = spark.createDataFrame([(" ",), ("",)], "code string")
+    dim = dims.load_reporting_areas(dims.empty(spark, "reporting_area"), staged)
     assert sorted(r.code for r in dim.collect()) == ["", " "]
     with pytest.raises(LoadRefused):
-        from wardstone.operators.quality import require_unique
-        require_unique(spark.createDataFrame([("1",), ("1",)], "code string"), ["code"], "reporting_area")
+        dims.load_reporting_areas(dim, spark.createDataFrame([("1",), ("1",)], "code string"))
 
 
 def test_duplicate_key_stats(spark):

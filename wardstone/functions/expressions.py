@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Occurrence text of the lake feed: MM/dd/yyyy hh:mm:ss AM|PM, hour 01-12.
-US_CLOCK_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
+US_CLOCK_PATTERN = r"\A\d{2}/\d{2}/\d{4} \d{2}:\d{2}:[0-5]\d (AM|PM)\z"
 # Occurrence text of the harbor feed: yyyy-MM-dd HH:mm:ss with an optional
 # trailing zone offset such as +00, which is ignored.
-ISO_CLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})([+-]\d{2}(:?\d{2})?)?$"
+ISO_CLOCK_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d([+-]\d{2}(:?\d{2})?)?\z"
 
 # Weekday names, Monday first, as the day dimension numbers them (1 to 7).
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]

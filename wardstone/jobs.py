@@ -19,6 +19,7 @@ from wardstone.plans.build import build_for
 from wardstone.plans.facts import HARBOR_KEYS, LAKE_KEYS
 from wardstone.plans.staging import HARBOR_STAGING_COLUMNS, LAKE_STAGING_COLUMNS
 from wardstone.session import scratch_dir
+from wardstone.sources.store import TableStore
 
 
 # ---- staging and members -------------------------------------------------------
@@ -97,7 +98,7 @@ def load_month_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_reporting_area_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     from wardstone.plans import dimensions as dims
     b = build_for(spark, data_dir)
-    return dims.load_reporting_areas(b.reporting_areas, b.harbor)
+    return dims.load_reporting_areas(b.reporting_areas, mem.extract_reporting_areas(b.harbor))
 
 
 def load_calendar_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,12 +117,27 @@ def key_harbor_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_lake_incident_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_for(spark, data_dir).lake_fact
+    """Writes the fact table and returns it."""
+    return TableStore(spark, scratch_dir(spark, "facts")).publish("lake_fact", build_for(spark, data_dir).lake_fact)
 
 
 def load_harbor_incident_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raises when any harbor row lacks a key; nothing is returned then."""
-    return build_for(spark, data_dir).harbor_fact()
+    """Writes and returns the fact table; raises when any harbor row lacks a key, and writes nothing then."""
+    return TableStore(spark, scratch_dir(spark, "facts")).publish("harbor_fact",
+                                                                  build_for(spark, data_dir).harbor_fact())
+
+
+def load_harbor_incident_fact_quarantined(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Loads the harbor rows that have all four keys.
+
+    The other rows are stored as ``harbor_fact_set_aside``, each with the keys
+    that it lacks, so a few bad rows never hold up a load.
+    """
+    from wardstone.plans import facts
+    store = TableStore(spark, root or scratch_dir(spark, "facts"))
+    fact, rest = facts.harbor_fact_and_rest(build_for(spark, data_dir).harbor_keyed)
+    store.publish("harbor_fact_set_aside", rest)
+    return store.publish("harbor_fact", fact)
 
 
 # ---- audits ---------------------------------------------------------------------------
@@ -394,7 +410,6 @@ def yearly_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_staging_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Writes both staging sets as headed CSV hand-off files; returns the lake export read back."""
     from wardstone.sources.csv_io import export_csv
-    from wardstone.sources.store import TableStore
     b = build_for(spark, data_dir)
     store = TableStore(spark, root or scratch_dir(spark, "exports"))
     export_csv(store, "harbor_staging_csv", b.harbor.select(*HARBOR_STAGING_COLUMNS))

@@ -10,7 +10,6 @@ the raw feeds.
 
 from __future__ import annotations
 
-import os
 import threading
 from functools import cached_property
 
@@ -81,7 +80,8 @@ class Build:
 
     @cached_property
     def reporting_areas(self) -> DataFrame:
-        return materialize(dims.load_reporting_areas(dims.empty(self.spark, "reporting_area"), self.harbor))
+        return materialize(dims.load_reporting_areas(dims.empty(self.spark, "reporting_area"),
+                                                      members.extract_reporting_areas(self.harbor)))
 
     @cached_property
     def calendar_days(self) -> DataFrame:
@@ -194,7 +194,7 @@ class Build:
                 dates = materialize(dims.load_dates(dates, lake, harbor))
                 state = dims.load_months(state, dates)
             elif name == "reporting_area":
-                state = dims.load_reporting_areas(state, harbor)
+                state = dims.load_reporting_areas(state, members.extract_reporting_areas(harbor))
             elif name == "calendar_day":
                 state = dims.load_calendar_days(state, lake, harbor)
             else:
@@ -208,21 +208,33 @@ _BUILDS: dict[tuple, Build] = {}
 _LOCK = threading.Lock()
 
 
-def _fingerprint(data_dir: str) -> tuple:
-    stamp = []
-    for table in (feeds.LAKE_TABLE, feeds.HARBOR_TABLE, feeds.ROSTER_TABLE):
-        path = feeds.table_path(data_dir, table)
-        try:
-            st = os.stat(path)
-            stamp.append((table, st.st_size, st.st_mtime_ns))
-        except OSError:
-            stamp.append((table, None, None))
-    return tuple(stamp)
+INPUT_TABLES = (feeds.LAKE_TABLE, feeds.HARBOR_TABLE, feeds.ROSTER_TABLE)
+
+
+def input_files(spark: SparkSession, data_dir: str) -> tuple:
+    """Path, size and time of every input file, as Spark lists them in whatever store they are.
+
+    The files' contents are not read.
+    """
+    paths = [feeds.table_path(data_dir, table) for table in INPUT_TABLES]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select("path", "length", F.unix_micros("modificationTime")))
+    return tuple(sorted(map(tuple, files.collect())))
+
+
+def input_checksum(spark: SparkSession, data_dir: str) -> tuple:
+    """Row count and checksum of each input table: equal for equal rows, whatever their files look like."""
+    sums = []
+    for table in INPUT_TABLES:
+        rows = spark.read.parquet(feeds.table_path(data_dir, table))
+        found = rows.agg(F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 30)))).first()
+        sums.append((table, *found))
+    return tuple(sums)
 
 
 def build_for(spark: SparkSession, data_dir: str) -> Build:
     """The session's :class:`Build` for ``data_dir``, reused while the inputs are unchanged."""
-    key = (id(spark), data_dir.rstrip("/"), _fingerprint(data_dir))
+    key = (id(spark), data_dir.rstrip("/"), input_files(spark, data_dir))
     with _LOCK:
         found = _BUILDS.get(key)
         if found is None:

@@ -12,6 +12,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,9 +127,8 @@ def load_months(dim: DataFrame, dates: DataFrame) -> DataFrame:
     return scd.insert_missing(dim, staged, ["year", "month"], "month_id")
 
 
-def load_reporting_areas(dim: DataFrame, harbor: DataFrame) -> DataFrame:
-    """Merges area codes; a batch with a repeated code is refused."""
-    staged = members.extract_reporting_areas(harbor)
+def load_reporting_areas(dim: DataFrame, staged: DataFrame) -> DataFrame:
+    """Merges staged area codes (column ``code``); a batch with a repeated code is refused."""
     require_unique(staged, ["code"], "reporting_area")
     return scd.insert_missing(dim, staged, ["code"], "ra_id")
 
@@ -136,7 +137,8 @@ def load_calendar_days(dim: DataFrame, lake: DataFrame, harbor: DataFrame) -> Da
     """Adds dated weekdays not already present (all four columns compared)."""
     keys = ["year", "month", "day", "day_of_week"]
     staged = members.extract_calendar_days(lake, harbor)
-    new = staged.join(dim, keys, "left_anti")
+    same = reduce(and_, [staged[k].eqNullSafe(dim[k]) for k in keys])  # a missing weekday equals a missing one
+    new = staged.join(dim, same, "left_anti")
     return dim.unionByName(new.select(*keys))
 
 

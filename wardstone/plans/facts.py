@@ -87,6 +87,17 @@ def harbor_fact(keyed: DataFrame) -> DataFrame:
     if any(missing.values()):
         detail = ", ".join(f"{k}: {n}" for k, n in missing.items())
         raise LoadRefused(f"harbor fact refused, rows lacking a key - {detail}")
+    return _harbor_columns(keyed)
+
+
+def harbor_fact_and_rest(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fact from rows with all four keys, and the other rows' ids with the keys that each lacks."""
+    lacking = F.array_compact(F.array(*[F.when(F.col(k).isNull(), F.lit(k)) for k in HARBOR_KEYS]))
+    rest = keyed.select("record_id", lacking.alias("missing_keys")).where(F.size("missing_keys") > 0)
+    return _harbor_columns(keyed.dropna(subset=HARBOR_KEYS)), rest
+
+
+def _harbor_columns(keyed: DataFrame) -> DataFrame:
     return keyed.select(
         F.col("staging_id").alias("harbor_crime_id"), *HARBOR_KEYS,
         F.col("record_id").alias("crime_id"), "incident_number",

@@ -22,7 +22,7 @@ from wardstone.operators.quality import LoadRefused
 from wardstone.plans import analysis, facts, reports, summaries
 from wardstone.plans import dimensions as dims
 from wardstone.plans import members as mem
-from wardstone.plans.build import Build, _fingerprint
+from wardstone.plans.build import Build, input_checksum
 from wardstone.sources.store import TableStore
 
 # Stored tables whose row counts a load reports, in load order.
@@ -35,8 +35,9 @@ class LoadInterrupted(RuntimeError):
     """Raised when a load is asked to stop after a number of steps."""
 
 
-def input_key(data_dir: str) -> str:
-    return hashlib.sha1(repr((data_dir.rstrip("/"), _fingerprint(data_dir))).encode()).hexdigest()[:12]
+def input_key(spark: SparkSession, data_dir: str) -> str:
+    """Names the rows of an input folder: changed rows give another key, rewritten files of the same rows don't."""
+    return hashlib.sha1(repr((data_dir.rstrip("/"), input_checksum(spark, data_dir))).encode()).hexdigest()[:12]
 
 
 class WarehouseLoad:
@@ -52,7 +53,7 @@ class WarehouseLoad:
         self.batch = batch
         self.as_of = as_of
         self.stop_after = stop_after
-        self.batch_key = f"{'all' if batch is None else batch}-{input_key(data_dir)}"
+        self.batch_key = f"{'all' if batch is None else batch}-{input_key(spark, data_dir)}"
         self.executed = 0
         self.harbor_refused: str | None = None
 
@@ -92,7 +93,7 @@ class WarehouseLoad:
         months = self.step("month", lambda: dims.load_months(self.current("month"), dates),
                            merges_batch=True)
         areas = self.step("reporting_area", lambda: dims.load_reporting_areas(
-            self.current("reporting_area"), harbor), merges_batch=True)
+            self.current("reporting_area"), mem.extract_reporting_areas(harbor)), merges_batch=True)
         self.step("calendar_day", lambda: dims.load_calendar_days(
             self.current("calendar_day"), lake, harbor), merges_batch=True)
         days = self.step("day", lambda: dims.day_dimension(spark), merges_batch=True)
@@ -168,7 +169,7 @@ class WarehouseLoad:
 def full_load(spark: SparkSession, data_dir: str, root: str, run_key: str | None = None,
               stop_after: int | None = None) -> DataFrame:
     """Loads all rows of ``data_dir`` into the store at ``root`` as one batch."""
-    key = run_key or f"full-{input_key(data_dir)}"
+    key = run_key or f"full-{input_key(spark, data_dir)}"
     return WarehouseLoad(spark, data_dir, root, key, stop_after=stop_after).run()
 
 
@@ -176,7 +177,7 @@ def yearly_loads(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Loads batch 2023, then batch 2024; returns the row counts after each."""
     out = None
     for load_no, (batch, as_of) in enumerate(dims.YEARLY_BATCHES, start=1):
-        counts = WarehouseLoad(spark, data_dir, root, f"yearly-{batch}-{input_key(data_dir)}",
+        counts = WarehouseLoad(spark, data_dir, root, f"yearly-{batch}-{input_key(spark, data_dir)}",
                                batch=batch, as_of=as_of).run()
         counts = counts.select(F.lit(load_no).alias("load_no"), F.lit(batch).alias("batch"), "*")
         out = counts if out is None else out.unionByName(counts)

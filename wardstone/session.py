@@ -1,12 +1,14 @@
 """Where jobs keep intermediate and published tables.
 
 Every lineage cut and every stored table lives under the shared folder the
-cluster names in ``spark.checkpoint.dir``.  A private folder is created only
-when that setting is absent, which is the case in small local runs.
+cluster names in ``spark.checkpoint.dir``.  Without that setting a private
+folder is created if Spark runs on this machine alone; on a cluster it would
+scatter the tables over the executors' own disks, so there the setting is needed.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -20,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not re.fullmatch(r"local(\[[^]]*\])?", sc.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             root = tempfile.mkdtemp(prefix="wardstone-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

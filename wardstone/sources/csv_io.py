@@ -10,6 +10,7 @@ declared schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardstone.sources.store import TableStore
@@ -34,13 +35,32 @@ CSV_OPTIONS = {
 }
 
 
+def _replace_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    text = {f.name for f in df.schema if isinstance(f.dataType, T.StringType)}
+    return df.select(*[F.regexp_replace(df[c], pattern, replacement).alias(c) if c in text else df[c]
+                       for c in df.columns])
+
+
+def _mark_text(df: DataFrame) -> DataFrame:
+    """Puts one more backslash before text that would read as the NULL marker."""
+    return _replace_text(df, r"\A(\\+N)\z", r"\\$1")
+
+
+def _unmark_text(df: DataFrame) -> DataFrame:
+    return _replace_text(df, r"\A\\(\\+N)\z", "$1")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Writes a headed CSV folder at a path that must not exist yet."""
-    df.write.options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    _mark_text(df).write.options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a headed CSV folder with a declared schema; bad rows fail the read."""
+    return _unmark_text(_read_marked(spark, path, schema))
+
+
+def _read_marked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (spark.read.options(**CSV_OPTIONS).option("emptyValue", "").option("mode", "FAILFAST")
             .option("enforceSchema", "false").schema(schema).csv(path))
 
@@ -62,17 +82,15 @@ def load_staging(spark: SparkSession, path: str, schema: T.StructType, id_col: s
     get ids 1..N in file order: by file, then split, then position in the
     split, which a scan reproduces on every execution.
     """
-    from pyspark.sql import functions as F
-
     from wardstone.operators.numbering import number_rows
 
-    df = read_csv(spark, path, schema)
     if id_col is None:
-        return df
+        return read_csv(spark, path, schema)
+    df = _read_marked(spark, path, schema)
     positioned = df.withColumns({
         "__file": F.col("_metadata.file_path"),
         "__split": F.col("_metadata.file_block_start"),
         "__row": F.monotonically_increasing_id(),
     })
     numbered = number_rows(positioned, ["__file", "__split", "__row"], id_col)
-    return numbered.select(id_col, *schema.fieldNames())
+    return _unmark_text(numbered.select(id_col, *schema.fieldNames()))
