@@ -25,7 +25,7 @@ from wardstone.llm.words import mix, slices, text_buffer, word_hashes
 from wardstone.session import write_and_read
 
 # Tokens coded in one block.
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 700_000
 # Weight of the failure arc; the rest goes to the words seen after the state's word.
 FAILURE_WEIGHT = 0.7
 # Added to every word's count, also to that of a word never seen.
@@ -39,6 +39,11 @@ def _array(value, kind) -> np.ndarray:
     return np.frombuffer(value.as_py() if isinstance(value, pa.Scalar) else value, kind)
 
 
+def _rows(batch: pa.RecordBatch):
+    """One row at a time: a block is large enough by itself."""
+    return (batch.slice(k, 1).to_pylist()[0] for k in range(len(batch)))
+
+
 def coded_blocks(texts: DataFrame) -> DataFrame:
     """Blocks of texts: their distinct words (as sorted hashes) and each text's tokens as places among them.
 
@@ -89,7 +94,7 @@ def requests(blocks: DataFrame, ranges: int) -> DataFrame:
     """What each block asks each range of hashes for, with its own counts."""
     def ask(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 (tokens, _, pair, _, training, words, keys, by_word, by_pair, word_range, pair_range) = _block_counts(
                     row, ranges)
                 word_counts = np.bincount(tokens[training], minlength=len(words)).astype(np.int32)
@@ -155,7 +160,7 @@ def score_texts(texts: DataFrame) -> DataFrame:
 
     def score(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 (tokens, before, pair, lengths, _, words, keys, by_word, by_pair, _, _) = _block_counts(row, ranges)
                 parts = sorted(row["answers"], key=lambda a: a["range"])
                 word_total, pair_total = np.zeros(len(words), np.int64), np.zeros(len(keys), np.int64)
