@@ -116,21 +116,22 @@ def requests(blocks: DataFrame, ranges: int) -> DataFrame:
                                     "pair_counts binary")
 
 
-def _totals(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[bytes], np.ndarray]:
+def _totals(keys: list[np.ndarray], counts: list[np.ndarray],
+            kind: type) -> tuple[list[bytes], np.ndarray]:
     """For every asker the total counts of its keys, and the totals of all distinct keys."""
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(place, np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
     cuts = np.cumsum([len(k) for k in keys])[:-1]
-    return [x.tobytes() for x in np.split(total[place], cuts)], total
+    return [x.astype(kind).tobytes() for x in np.split(total[place], cuts)], total
 
 
 def answers(asked: DataFrame) -> DataFrame:
     """Adds up the counts of all blocks and tells each block those it asked for."""
     def answer(table: pa.Table) -> pa.Table:
         words, word_totals = _totals([_array(x, np.uint64) for x in table["words"]],
-                                     [_array(x, np.int32) for x in table["word_counts"]])
+                                     [_array(x, np.int32) for x in table["word_counts"]], np.int64)
         pairs, _ = _totals([_array(x, np.uint32) for x in table["pairs"]],
-                           [_array(x, np.int32) for x in table["pair_counts"]])
+                           [_array(x, np.int32) for x in table["pair_counts"]], np.float32)
         first = np.arange(len(table)) == 0  # the range's own totals go with one of its answers
         return pa.table({"range": table["range"], "block": table["block"], "words": pa.array(words, pa.binary()),
                          "pairs": pa.array(pairs, pa.binary()),
@@ -158,27 +159,27 @@ def score_texts(texts: DataFrame) -> DataFrame:
     all_tokens, distinct = (int(x or 0) for x in known)
     whole = all_tokens + ADDED * (distinct + 1)
 
-    def score(batches):
-        for batch in batches:
-            for row in _rows(batch):
-                (tokens, before, pair, lengths, _, words, keys, by_word, by_pair, _, _) = _block_counts(row, ranges)
-                parts = sorted(row["answers"], key=lambda a: a["range"])
-                word_total, pair_total = np.zeros(len(words), np.int64), np.zeros(len(keys), np.int64)
-                word_total[by_word] = np.concatenate([_array(a["words"], np.int64) for a in parts])
-                pair_total[by_pair] = np.concatenate([_array(a["pairs"], np.int64) for a in parts])
-                seen = word_total[tokens]
-                alone = (seen + ADDED) / whole
-                history = word_total[before]
-                after = np.minimum(pair_total[pair], history) / np.maximum(history, 1)
-                weight = np.where(history > 0, (1 - FAILURE_WEIGHT) * after + FAILURE_WEIGHT * alone, alone)
-                starts = np.cumsum(lengths) - lengths
-                yield {"doc_id": _array(row["doc_ids"], np.int64), "held_out": _array(row["held_out"], bool),
-                       "n_tokens": lengths, "n_known": np.add.reduceat((seen > 0).astype(np.int64), starts),
-                       "train_tokens": np.full(len(lengths), all_tokens),
-                       "base_score": np.add.reduceat(np.log10(alone), starts),
-                       "score": np.add.reduceat(np.log10(weight), starts)}
-
-    told = told.groupBy("block").agg(F.collect_list(F.struct("range", "words", "pairs")).alias("answers"))
-    return map_batches(blocks.join(told, "block"), score,
-                       "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-                       "base_score double, score double")
+    def score(block: pa.Table, told: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        (tokens, before, pair, lengths, _, words, keys, by_word, by_pair, _, _) = _block_counts(row, ranges)
+        parts = [told.slice(int(k), 1) for k in np.argsort(told["range"].to_numpy())]
+        word_total, pair_total = np.zeros(len(words), np.int64), np.zeros(len(keys), np.float32)
+        word_total[by_word] = np.concatenate([_array(p["words"][0], np.int64) for p in parts])
+        pair_total[by_pair] = np.concatenate([_array(p["pairs"][0], np.float32) for p in parts])
+        seen = word_total[tokens]
+        alone = (seen + ADDED) / whole
+        history = word_total[before]
+        after = np.minimum(pair_total[pair], history) / np.maximum(history, 1)
+        weight = np.where(history > 0, (1 - FAILURE_WEIGHT) * after + FAILURE_WEIGHT * alone, alone)
+        starts = np.cumsum(lengths) - lengths
+        return pa.table({
+            "doc_id": _array(row["doc_ids"], np.int64), "held_out": pa.array(_array(row["held_out"], bool)),
+            "n_tokens": lengths, "n_known": np.add.reduceat((seen > 0).astype(np.int64), starts),
+            "train_tokens": np.full(len(lengths), all_tokens, np.int64),
+            "base_score": np.add.reduceat(np.log10(alone), starts),
+            "score": np.add.reduceat(np.log10(weight), starts)})
+
+    told = told.select("block", "range", "words", "pairs")
+    return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+               "base_score double, score double")
