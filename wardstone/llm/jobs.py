@@ -27,21 +27,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (fold == 1).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
-def _labelled(spark: SparkSession, data_dir: str, divisor: int, held_out: int) -> DataFrame:
-    labels = read(spark, data_dir, "labels").where(remainder("doc_id", divisor) != held_out)
-    return read(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
-
-
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document; a fifth of them is held out from learning."""
-    model = quality.learn_quality(_labelled(spark, data_dir, 5, 0))
+    labels = read(spark, data_dir, "labels").where(remainder("doc_id", 5) != 0)
+    model = quality.learn_quality(labels, read(spark, data_dir, "documents"))
     return quality.score_quality(read(spark, data_dir, "documents"), model).select(
         "doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document; a third of them is held out from learning."""
-    model = toxicity.learn_toxicity(_labelled(spark, data_dir, 3, 1))
+    labels = read(spark, data_dir, "labels").where(remainder("doc_id", 3) != 1)
+    model = toxicity.learn_toxicity(labels, read(spark, data_dir, "documents"))
     return toxicity.score_toxicity(read(spark, data_dir, "documents"), model).select(
         "doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
 

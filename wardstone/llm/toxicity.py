@@ -82,7 +82,7 @@ def _telling(toxic: list[np.ndarray], clean: list[np.ndarray]) -> np.ndarray:
     return np.sort(every[np.argsort(-gain, kind="stable")[:FEATURES]])
 
 
-def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, texts: DataFrame | None = None) -> ToxicityModel:
     """Fits the classifier with swapped identity terms.
 
     ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (1 or 0).  At most
@@ -90,6 +90,8 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
     missing, every text scores near the other.
     """
     sample, counts = labelled_sample(labelled, "toxic", TEXTS_PER_LABEL)
+    if texts is not None:  # the labels' own table: only the sample, which is bounded, meets the texts
+        sample = texts.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "toxic")), "doc_id")
 
     def describe(batches):
         for batch in slices(batches):
