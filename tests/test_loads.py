@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from wardstone import jobs
 from wardstone.functions.expressions import parse_iso_clock, parse_us_clock
 from wardstone.plans.build import build_for
-from wardstone.plans.warehouse import input_key
+from wardstone.plans.warehouse import input_key, yearly_loads
 from wardstone.sources.csv_io import read_csv, write_csv
 from wardstone.sources.store import TableStore
 
@@ -51,3 +51,18 @@ def test_text_like_the_null_marker_survives_csv(spark, tmp_path):
     rows = spark.createDataFrame([(1, "\\N"), (2, None), (3, "\\\\N"), (4, ""), (5, "N")], "id int, text string")
     write_csv(rows, str(tmp_path / "out"))
     assert sorted(read_csv(spark, str(tmp_path / "out"), rows.schema).collect()) == sorted(rows.collect())
+
+
+def test_yearly_loads_report_on_all_batches(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    first = yearly_loads(spark, folder, str(tmp_path))
+    store = TableStore(spark, str(tmp_path))
+    harbor, lake = (store.read(t).where("crime_type_id IS NOT NULL") for t in ("harbor_keyed", "lake_keyed"))
+    assert store.read("harbor_keyed").count() == build_for(spark, folder).harbor.count()
+    assert lake.join(store.read("lake_staging"), "staging_id", "left_anti").count() > 0  # rows of the earlier batch
+    profile = store.read("weekday_profile").dropDuplicates(["city_id", "day_id"])
+    totals = dict(profile.groupBy("city_id").sum("crime_total_count_per_day").collect())
+    assert totals == {1: harbor.count(), 2: lake.where("day_of_week IS NOT NULL").count()}
+    assert len(store.current_paths("lake_fact")) == 2
+    again = yearly_loads(spark, folder, str(tmp_path)).where("load_no = 2")
+    assert sorted(again.collect()) == sorted(first.where("load_no = 2").collect())

@@ -24,8 +24,8 @@ def _staged(spark, rows):
 
 def test_number_rows_is_dense_and_independent_of_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5000).alias("k")).repartition(13)
-    for parts, limit in ((1, 0), (3, 0), (8, 0), (8, 10**6)):
-        got = number_rows(df, ["k"], "n", start=10, partitions=parts, single_task_limit=limit).collect()
+    for parts in (1, 3, 8, None):
+        got = number_rows(df, ["k"], "n", start=10, partitions=parts).collect()
         assert sorted((r.k, r.n) for r in got) == [(k, k + 11) for k in range(5000)]
 
 

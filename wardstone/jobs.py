@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstone.plans import analysis, reports, summaries
+from wardstone.plans import analysis, incidents, reports, staging, summaries
 from wardstone.plans import members as mem
 from wardstone.plans.build import build_for
 from wardstone.plans.facts import HARBOR_KEYS, LAKE_KEYS
@@ -22,6 +22,10 @@ from wardstone.session import scratch_dir
 from wardstone.sources.store import TableStore
 
 
+def _published(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    return TableStore(spark, scratch_dir(spark, "tables")).publish(name, table)
+
+
 # ---- staging and members -------------------------------------------------------
 def stage_lake_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lake staging table: every exported row, typed and numbered in source order.
@@ -108,8 +112,15 @@ def load_calendar_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- keys and facts ---------------------------------------------------------------
-def key_lake_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_for(spark, data_dir).lake_keyed.select("staging_id", "id", *LAKE_KEYS)
+def key_lake_incidents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Keyed lake records, one for each key combination.
+
+    The rows that the deduplication removes are stored as ``lake_removed`` in ``root``.
+    """
+    b = build_for(spark, data_dir)
+    removed = b.lake_keyed_all.join(b.lake_keyed, "staging_id", "left_anti").select("staging_id", "id", *LAKE_KEYS)
+    TableStore(spark, root or scratch_dir(spark, "tables")).publish("lake_removed", removed)
+    return b.lake_keyed.select("staging_id", "id", *LAKE_KEYS)
 
 
 def key_harbor_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,13 +163,15 @@ def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_staging_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per staging rule, counted on the raw feeds before anything is written."""
     b = build_for(spark, data_dir)
-    return analysis.staging_rule_violations(b.lake, b.harbor)
+    return analysis.staging_rule_violations(staging.lake_values(b.lake_raw), staging.harbor_values(b.harbor_raw))
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes and returns the rows that break a rule, with the rule and its column."""
     b = build_for(spark, data_dir)
-    return analysis.quarantine(b.lake, b.harbor)
+    return _published(spark, "quarantine", analysis.quarantine(b.lake, b.harbor))
 
 
 def check_fact_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,6 +211,17 @@ def audit_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return zeros.unionByName(rows)
 
 
+def check_declared_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the warehouse tables that break a declared key, required column or text length."""
+    from wardstone.plans import facts
+    b = build_for(spark, data_dir)
+    harbor_fact, _ = facts.harbor_fact_and_rest(b.harbor_keyed)
+    return analysis.constraint_violations({
+        "location": b.locations, "crime_type": b.crime_types, "reporting_area": b.reporting_areas, "city": b.cities,
+        "date": b.dates, "month": b.months, "harbor_fact": harbor_fact, "lake_fact": b.lake_fact,
+        "common_fact": b.common_fact})
+
+
 def code_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     b = build_for(spark, data_dir)
     return analysis.code_collisions(b.yearly_states("crime_type")[-1], b.lake, b.harbor)
@@ -234,7 +258,8 @@ def load_common_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rekey_common_to_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_for(spark, data_dir).common_monthly
+    """Writes the common fact by month beside the daily one and returns it."""
+    return _published(spark, "common_fact_monthly", build_for(spark, data_dir).common_monthly)
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,9 +395,47 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.late_arrivals(build_for(spark, data_dir).lake)
 
 
-def upsert_latest_lake_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardstone.plans.latest import latest_records
-    return latest_records(build_for(spark, data_dir).lake)
+def upsert_latest_lake_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merges each yearly extract into a stored table keyed by record id; a rerun on ``root`` changes nothing."""
+    from wardstone.plans import latest
+    from wardstone.plans.dimensions import YEARLY_BATCHES
+    store = TableStore(spark, root or scratch_dir(spark, "latest"))
+    lake = build_for(spark, data_dir).lake
+    for year, _ in YEARLY_BATCHES:
+        latest.merge_extract(store, mem.lake_batch(lake, year), f"extract-{year}")
+    return latest.flatten(store.read(latest.TABLE)).select(*latest.LATEST_COLUMNS, "versions")
+
+
+def conformed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both cities' incidents in one written table, each offense or record once."""
+    return build_for(spark, data_dir).incidents
+
+
+def weekly_crime_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes and returns each city's weekly incidents, their change and the most common crimes."""
+    return _published(spark, "weekly_crimes", incidents.weekly_analysis(build_for(spark, data_dir).incidents))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes and returns the incident counts at every level of district, month and crime."""
+    return _published(spark, "dashboard_cube", incidents.dashboard_cube(build_for(spark, data_dir).incidents))
+
+
+def year_over_year_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incidents.year_over_year(build_for(spark, data_dir).incidents)
+
+
+def repeat_incidents_by_code(spark: SparkSession, data_dir: str, days: int = incidents.REPEAT_DAYS) -> DataFrame:
+    return incidents.repeat_incidents(build_for(spark, data_dir).incidents, days)
+
+
+def location_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harbor rows without a location member after the later list ``location_updates`` is loaded too."""
+    from wardstone.plans import dimensions as dims
+    b = build_for(spark, data_dir)
+    listed = spark.read.parquet(f"{data_dir.rstrip('/')}/location_updates.parquet")
+    locations = dims.merge_locations(b.yearly_states("location")[-1], mem.listed_locations(listed))
+    return analysis.unplaced_rows(b.harbor, locations).select(*[c for c in HARBOR_STAGING_COLUMNS if c != "staging_id"])
 
 
 # ---- whole loads -------------------------------------------------------------------

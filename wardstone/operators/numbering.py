@@ -1,11 +1,10 @@
 """Dense, repeatable row numbers.
 
-A global ``row_number()`` without a partition moves every row into one task,
-so it is used only behind a size check (at most :data:`SINGLE_TASK_LIMIT`
-rows, e.g. the new members of a dimension).  Larger inputs are range-partitioned on the ordering key, numbered inside each
-partition, materialised with a reliable checkpoint, and then shifted by the
-row counts of all earlier partitions.  Only one small table of per-partition
-counts (at most one row per shuffle partition) is broadcast.
+A global ``row_number()`` without a partition moves every row into one task.
+Here rows are range-partitioned on the ordering key, numbered inside each
+partition, written once, and then shifted by the row counts of all earlier
+partitions.  Only one small table of per-partition counts (at most one row per
+shuffle partition) is joined back.
 """
 
 from __future__ import annotations
@@ -21,38 +20,20 @@ _POS = "__pos"
 _PART = "__part"
 _OFFSET = "__offset"
 _LOW_BITS = (1 << 33) - 1
-# Largest input numbered by one sorted task instead of the partitioned path.
-SINGLE_TASK_LIMIT = 1_000_000
-
-
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200"
-    return max(1, int(conf))
 
 
 def number_rows(df: DataFrame, order: Sequence[str | Column], id_col: str,
-                start: int | Column = 0, partitions: int | None = None,
-                single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+                start: int | Column = 0, partitions: int | None = None) -> DataFrame:
     """Adds ``id_col`` = start + 1, start + 2, ... following ``order``.
 
     ``order`` must be a total order (unique over the rows) for the numbers to
     be repeatable.  ``start`` may be a literal or a column expression such as
-    a multiple of a micro-batch id.
+    a multiple of a micro-batch id.  Without ``partitions`` Spark chooses how
+    many tasks share the rows.
     """
     base = start if isinstance(start, Column) else F.lit(start)
-    if df.count() <= single_task_limit:
-        return df.withColumn(id_col, (base + F.row_number().over(Window.orderBy(*order))).cast("long"))
-    return _number_partitioned(df, order, id_col, base, partitions)
-
-
-def _number_partitioned(df: DataFrame, order: Sequence[str | Column], id_col: str, base: Column,
-                        partitions: int | None) -> DataFrame:
-    n = _partitions(df, partitions)
-    ordered = (df.repartitionByRange(n, *order)
-                 .sortWithinPartitions(*order)
-                 .withColumn(_POS, F.monotonically_increasing_id()))
+    ranges = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ordered = ranges.sortWithinPartitions(*order).withColumn(_POS, F.monotonically_increasing_id())
     # Fix partition boundaries and in-partition positions once, so the counts
     # below and the numbers agree even if a task is retried.
     ordered = write_and_read(ordered, "numbered")

@@ -6,6 +6,8 @@ counts keyed by a description, district, city or check name.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,6 +111,48 @@ def foreign_key_audit(checks: list[tuple[str, DataFrame, str, DataFrame, str]])
     return out
 
 
+# Declared constraints of the warehouse tables: (table, columns), or (table, column, characters).
+PRIMARY_KEYS = [
+    ("location", ["loc_id"]), ("crime_type", ["crime_type_id"]), ("reporting_area", ["ra_id"]), ("city", ["city_id"]),
+    ("date", ["date_id"]), ("month", ["month_id"]), ("harbor_fact", ["harbor_crime_id"]),
+    ("lake_fact", ["crime_type_id", "date_id", "updated_on", "loc_id"]),
+    ("common_fact", ["crime_type_id", "date_id", "loc_id", "city_id"])]
+UNIQUE_COLUMNS = [("reporting_area", ["code"])]
+REQUIRED_COLUMNS = [("crime_type", "crime_code"), ("crime_type", "crime_description")]
+TEXT_LENGTHS = [
+    ("location", "district", 50), ("location", "street", 100), ("crime_type", "crime_code", 10),
+    ("crime_type", "crime_description", 255), ("reporting_area", "code", 50), ("city", "current_name", 100),
+    ("lake_fact", "case_number", 50), ("lake_fact", "location_description", 255), ("harbor_fact", "incident_number", 50)]
+
+
+def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations of every declared constraint, zeros kept.
+
+    A key's violations are the rows beyond its distinct values that hold no NULL.
+    """
+    rows = []
+    for rule, keys in (("primary_key", PRIMARY_KEYS), ("unique", UNIQUE_COLUMNS)):
+        for table, columns in keys:
+            repeated = F.count(F.lit(1)) - F.count_distinct(*columns)
+            rows.append(tables[table].agg(repeated.alias("violations")).select(
+                F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                F.lit(",".join(columns)).alias("column_name"), "violations"))
+    rules = [(t, "not_null", c, quality.is_missing(c)) for t, c in REQUIRED_COLUMNS]
+    rules += [(t, "max_length", c, quality.too_long(c, n)) for t, c, n in TEXT_LENGTHS]
+    for table in dict.fromkeys(r[0] for r in rules):
+        rows.append(quality.rule_counts(tables[table], [r for r in rules if r[0] == table]))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def unplaced_rows(harbor: DataFrame, locations: DataFrame) -> DataFrame:
+    """Harbor rows whose district and street have no member with ward 0 and area 0; NULL text counts as empty."""
+    places = (locations.where("ward = 0 AND community_area = 0")
+              .select(F.col("district").alias("_district"), F.col("street").alias("_street")))
+    same = ((blank_if_null(harbor["district"]) == F.col("_district"))
+            & (blank_if_null(harbor["street"]) == F.col("_street")))
+    return harbor.join(places, same, "left_anti")
+
+
 def code_collisions(crime_types: DataFrame, lake: DataFrame, harbor: DataFrame) -> DataFrame:
     """Codes with more than one distinct description in the dimension."""
     per_code = (crime_types.groupBy("crime_code").agg(

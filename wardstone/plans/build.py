@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardstone.operators.quality import LoadRefused
 from wardstone.plans import dimensions as dims
-from wardstone.plans import facts, members, staging, summaries
+from wardstone.plans import facts, incidents, members, staging, summaries
 from wardstone.session import write_and_read
 from wardstone.sources import feeds
 
@@ -60,6 +60,11 @@ class Build:
     def harbor(self) -> DataFrame:
         return staging.stage_harbor(self.harbor_raw)
 
+    @cached_property
+    def incidents(self) -> DataFrame:
+        """Both cities' incidents in a common layout, written once."""
+        return materialize(incidents.conformed_incidents(self.harbor_raw, self.lake))
+
     # ---- dimensions of the full load ---------------------------------------------
     @cached_property
     def crime_types(self) -> DataFrame:

@@ -111,7 +111,11 @@ def load_crime_types(dim: DataFrame, lake: DataFrame, harbor: DataFrame, as_of:
 
 
 def load_locations(dim: DataFrame, lake: DataFrame, harbor: DataFrame) -> DataFrame:
-    staged = members.extract_locations(lake, harbor)
+    return merge_locations(dim, members.extract_locations(lake, harbor))
+
+
+def merge_locations(dim: DataFrame, staged: DataFrame) -> DataFrame:
+    """Merges distinct staged locations, overwriting ward and area in place."""
     merged = scd.scd1_upsert(dim, staged, ["street", "district"], ["ward", "community_area"], "loc_id")
     return merged.select(*LOCATION_SCHEMA.fieldNames())
 

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstone.sources.feeds import SOURCE_FILE, SOURCE_ROW
+from wardstone.sources.store import TableStore
+
+TABLE = "lake_latest"
 
 LATEST_COLUMNS = ["id", "case_number", "date", "iucr", "crime_description", "arrest", "domestic",
                   "district", "block", "ward", "community_area", "updated_on"]
@@ -39,3 +42,11 @@ def flatten(merged: DataFrame) -> DataFrame:
 def latest_records(staged: DataFrame) -> DataFrame:
     """One row per lake id: its latest version and how many rows carried the id."""
     return flatten(merge_versions(version_rows(staged))).select(*LATEST_COLUMNS, "versions")
+
+
+def merge_extract(store: TableStore, staged: DataFrame, batch_key: str) -> None:
+    """Merges one extract into the stored table, unless the table has absorbed it already."""
+    if store.batch_applied(TABLE, batch_key):
+        return
+    known, new = store.read(TABLE), version_rows(staged)
+    store.publish(TABLE, merge_versions(new if known is None else known.unionByName(new)), batch_key)

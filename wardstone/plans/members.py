@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstone.functions.expressions import blank_if_null
+from wardstone.functions.expressions import blank_if_null, zero_if_null
 
 
 def lake_batch(lake: DataFrame, batch: int | None) -> DataFrame:
@@ -71,6 +71,12 @@ def extract_locations(lake: DataFrame, harbor: DataFrame) -> DataFrame:
     return location_candidates(lake, harbor).distinct()
 
 
+def listed_locations(updates: DataFrame) -> DataFrame:
+    """Distinct locations of a later list, blanks and zeros for missing values."""
+    return updates.select(*[blank_if_null(F.col(c)).alias(c) for c in ("district", "street")],
+                          *[zero_if_null(F.col(c)).cast("int").alias(c) for c in ("ward", "community_area")]).distinct()
+
+
 def extract_reporting_areas(harbor: DataFrame) -> DataFrame:
     """Distinct harbor reporting-area codes, '' for missing, never trimmed."""
     return harbor.select(blank_if_null(F.col("reporting_area")).alias("code")).distinct()

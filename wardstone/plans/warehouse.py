@@ -7,19 +7,23 @@ load resumes where it stopped and ends with the same tables and ids.
 Dimension versions record which input batch they absorbed, so rerunning a
 load over its own output merges nothing twice: ids stay, no dimension gains
 a version, facts and profiles are rebuilt rather than appended, and the
-common fact keeps its first-written measures.
+common fact keeps its first-written measures.  Yearly loads append each
+batch's incidents to those of earlier batches and build profiles and reports
+from all of them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstone.operators.quality import LoadRefused
-from wardstone.plans import analysis, facts, reports, summaries
+from wardstone.plans import analysis, facts, reports, staging, summaries
 from wardstone.plans import dimensions as dims
 from wardstone.plans import members as mem
 from wardstone.plans.build import Build, input_checksum
@@ -73,6 +77,25 @@ class WarehouseLoad:
         self.executed += 1
         return out
 
+    def append_step(self, name: str, compute, keys: list[str]) -> DataFrame | None:
+        """A table of incidents: a full load rebuilds it, a yearly batch adds its rows with unseen ``keys``."""
+        if self.batch is None:
+            return self.step(name, compute)
+        if self.store.step_done(self.run_key, name):
+            return self.store.read(name)
+        if not self.store.batch_applied(name, self.batch_key):
+            if self.stop_after is not None and self.executed >= self.stop_after:
+                raise LoadInterrupted(f"stopped before {name}")
+            new, known = compute(), self.store.read(name)
+            if new is not None:
+                if known is not None:
+                    same = reduce(and_, [new[k].eqNullSafe(known[k]) for k in keys])
+                    new = new.join(known.select(*keys), same, "left_anti")
+                self.store.publish(name, new, self.batch_key, append=True)
+            self.executed += 1
+        self.store.mark_done(self.run_key, name)
+        return self.store.read(name)
+
     def current(self, name: str) -> DataFrame:
         found = self.store.read(name)
         return found if found is not None else dims.empty(self.spark, name)
@@ -80,9 +103,11 @@ class WarehouseLoad:
     # ---- the load ------------------------------------------------------------------
     def run(self) -> DataFrame:
         b, spark = self.build, self.spark
+        self.step("staging_rule_violations", lambda: analysis.staging_rule_violations(
+            mem.lake_batch(staging.lake_values(b.lake_raw), self.batch),
+            mem.harbor_batch(staging.harbor_values(b.harbor_raw), self.batch)))
         lake = self.step("lake_staging", lambda: mem.lake_batch(b.lake, self.batch))
         harbor = self.step("harbor_staging", lambda: mem.harbor_batch(b.harbor, self.batch))
-        self.step("staging_rule_violations", lambda: analysis.staging_rule_violations(lake, harbor))
 
         crime_types = self.step("crime_type", lambda: dims.load_crime_types(
             self.current("crime_type"), lake, harbor, self.as_of), merges_batch=True)
@@ -101,15 +126,16 @@ class WarehouseLoad:
         cities = self.step("city", lambda: dims.load_cities(self.current("city"), b.roster),
                            merges_batch=True)
 
-        lake_all = facts.lake_lookups(lake, crime_types, dates, locations)
-        lake_keyed = self.step("lake_keyed", lambda: facts.dedupe_lake(lake_all))
-        harbor_keyed = self.step("harbor_keyed", lambda: facts.harbor_lookups(
-            harbor, crime_types, dates, locations, areas))
-        self.step("audit_orphans", lambda: analysis.orphan_counts(lake_all, harbor_keyed))
+        lake_all = self.step("lake_lookups", lambda: facts.lake_lookups(lake, crime_types, dates, locations))
+        lake_keyed = self.append_step("lake_keyed", lambda: facts.dedupe_lake(lake_all), facts.LAKE_KEYS)
+        harbor_keyed = self.append_step("harbor_keyed", lambda: facts.harbor_lookups(
+            harbor, crime_types, dates, locations, areas), ["record_id"])
+        harbor_new = mem.harbor_batch(harbor_keyed, self.batch)
+        self.step("audit_orphans", lambda: analysis.orphan_counts(lake_all, harbor_new))
 
-        lake_fact = self.step("lake_fact", lambda: self._append_fact(
-            "lake_fact", facts.lake_fact(lake_keyed), ["crime_type_id", "date_id", "updated_on", "loc_id"]))
-        self.step("harbor_fact", lambda: self._harbor_fact(harbor_keyed))
+        lake_fact = self.append_step("lake_fact", lambda: facts.lake_fact(lake_keyed),
+                                     ["crime_type_id", "date_id", "updated_on", "loc_id"])
+        self.append_step("harbor_fact", lambda: self._harbor_fact(harbor_new), ["crime_id"])
         common = self.step("common_fact", lambda: summaries.merge_common(
             self.store.read("common_fact"), summaries.common_measures_harbor(harbor_keyed),
             summaries.common_measures_lake(lake_keyed)))
@@ -143,20 +169,12 @@ class WarehouseLoad:
             self.step(name, compute)
         return self.counts()
 
-    def _append_fact(self, name: str, new: DataFrame, keys: list[str]) -> DataFrame:
-        """Full loads rebuild the fact; batch loads append rows with unseen keys."""
-        existing = self.store.read(name)
-        if self.batch is None or existing is None:
-            return new
-        return existing.unionByName(new.join(existing.select(*keys), keys, "left_anti"))
-
     def _harbor_fact(self, keyed: DataFrame) -> DataFrame | None:
         try:
-            fact = facts.harbor_fact(keyed)
+            return facts.harbor_fact(keyed)
         except LoadRefused as refused:
             self.harbor_refused = str(refused)
             return None
-        return self._append_fact("harbor_fact", fact, ["crime_id"])
 
     def counts(self) -> DataFrame:
         rows = []

@@ -66,9 +66,10 @@ class TableStore:
             return None
         return self._read_text(f"{self.root}/{name}/{_MARK}{found[-1]:08d}").split("\n")
 
-    def current_path(self, name: str) -> str | None:
+    def current_paths(self, name: str) -> list[str]:
+        """The folders that make up the current version: one, or one for each appended batch."""
         marker = self._marker(name)
-        return None if marker is None else marker[0].strip()
+        return [] if marker is None else marker[0].strip().split("\t")
 
     def applied_batches(self, name: str) -> list[str]:
         """Batch keys merged into the current version (recorded with it, atomically)."""
@@ -80,18 +81,20 @@ class TableStore:
     def committed_paths(self, name: str) -> list[str]:
         """Folders of every committed version, oldest first (for append-only tables)."""
         base = f"{self.root}/{name}"
-        return [self._read_text(f"{base}/{_MARK}{v:08d}").split("\n")[0].strip()
+        return [self._read_text(f"{base}/{_MARK}{v:08d}").split("\n")[0].strip().split("\t")[-1]
                 for v in self.versions(name)]
 
     def read(self, name: str) -> DataFrame | None:
-        path = self.current_path(name)
-        return None if path is None else self.spark.read.parquet(path)
+        paths = self.current_paths(name)
+        return self.spark.read.parquet(*paths) if paths else None
 
-    def publish_with(self, name: str, write, batch_key: str | None = None) -> str:
+    def publish_with(self, name: str, write, batch_key: str | None = None, append: bool = False) -> str:
         """Runs ``write(path)`` into a fresh version folder, then commits it.
 
         ``batch_key`` names the input batch this version has absorbed; it is
         recorded in the same commit marker, so a batch is applied at most once.
+        With ``append`` the new version also keeps the folders of the one before
+        it, so that a batch is added without rewriting earlier ones.
         Returns the committed folder.
         """
         found = self.versions(name)
@@ -101,20 +104,21 @@ class TableStore:
             batches.append(batch_key)
         path = f"{self.root}/{name}/v{seq:08d}-{uuid.uuid4().hex[:8]}"
         write(path)
-        self._write_text(f"{self.root}/{name}/{_MARK}{seq:08d}", path + "\n" + "\t".join(batches))
+        folders = [*(self.current_paths(name) if append else []), path]
+        self._write_text(f"{self.root}/{name}/{_MARK}{seq:08d}", "\t".join(folders) + "\n" + "\t".join(batches))
         return path
 
     def publish(self, name: str, df: DataFrame, batch_key: str | None = None,
-                schema=None) -> DataFrame:
-        """Writes ``df`` as the next Parquet version of ``name`` and reads it back.
+                schema=None, append: bool = False) -> DataFrame:
+        """Writes ``df`` as the next Parquet version of ``name`` and reads that version.
 
         With ``schema`` the columns are selected by name and cast to the
         declared types first, as an insert into a declared table would.
         """
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        path = self.publish_with(name, df.write.parquet, batch_key)
-        return self.spark.read.parquet(path)
+        self.publish_with(name, df.write.parquet, batch_key, append)
+        return self.spark.read.parquet(*self.current_paths(name))
 
     # ---- run bookkeeping ------------------------------------------------------------
     def step_done(self, run_key: str, step: str) -> bool:
