@@ -32,7 +32,7 @@ from wardstone.sources.store import TableStore
 BATCH_SHIFT = 40
 
 
-def read_stream(spark: SparkSession, pattern: str, schema, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, pattern: str, schema, files_per_batch: int = 1000) -> DataFrame:
     """Arriving Parquet files matching ``pattern``, with each row's file position."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(pattern)
