@@ -3,9 +3,10 @@
 Shingles are ordered from rare to common.  Two documents that are similar
 enough must then share some of their first (rarest) shingles.  Documents with
 the same prefix and the same number of shingles are collapsed into one group,
-and only groups are compared: a group whose prefix shares too few shingles with
-any other is out.  The rest are linked through their shared shingles, expanded
-into their members, and every member's whole shingle set is verified.
+and groups are compared: one whose prefix shares too few shingles with any other
+is out, unless it holds different texts itself.  The rest are linked through
+their shared shingles, expanded into their members, and every member's whole
+shingle set is verified.
 """
 
 from __future__ import annotations
@@ -189,7 +190,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = write_and_read(signed.where("n > 0").groupBy("whole").agg(
         F.min("doc_id").alias("first"), F.min("group").alias("group")), "sets")
     groups = signed.where("n > 0").dropDuplicates(["group"]).select("group", "n", "prefix")
-    clusters = candidate_clusters(groups, percent)
+    # Different sets of one group may be similar too, also if the group meets no other.
+    crowded = sets.where("first IS NOT NULL").groupBy("group").count().where("count > 1").select("group")
+    clusters = candidate_clusters(groups, percent).join(crowded, "group", "full").select(
+        "group", F.coalesce("cluster", "group").alias("cluster"))
     members = sets.where("first IS NOT NULL").join(clusters, "group").select("cluster", F.col("first").alias("doc_id"))
     members = broadcast_if_small(write_and_read(members, "members"))
     links = verified_links(texts.where("doc_id IS NOT NULL").join(members, "doc_id"), words, percent)
