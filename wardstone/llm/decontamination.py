@@ -1,8 +1,8 @@
 """Benchmark questions hidden in documents, also with other numbers and names.
 
-Texts are reduced to templates: numbers, names and units of measure become
-typed placeholders.  Windows of a few template words are hash-joined between
-documents and benchmark items.  Where windows of an item stand in a document in
+Windows of a few words are hash-joined between documents and benchmark items,
+once as they are and once as templates, in which numbers, names and units of
+measure are typed placeholders.  Where windows of an item stand in a document in
 their order, the values behind the placeholders are compared: each value of the
 item must always be replaced by the same value of the document.  That is how a
 question with changed parameters looks, while chance matches rarely do.
@@ -16,15 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstone.llm.tables import map_batches, without
-from wardstone.llm.words import ALPHANUMERIC, _hash_words, find_words, mix, slices, text_buffer
+from wardstone.llm.words import ALPHANUMERIC, _hash_words, find_words, shingles, slices, text_buffer
 from wardstone.session import write_and_read
 
-# Words in a window; shorter items are one window, and those under SHORTEST words are too common to tell.
+# Words in a window; shorter items are one window.
 WINDOW = 8
+# Templates of fewer words are too common to tell; such items are found word for word.
 SHORTEST = 5
-# Share of a window's words that must be words and not placeholders.
+# Items of fewer words occur in any text by chance; they count where they are a sentence of their own.
+PHRASE = 3
+# Share of a template window's words that must be words and not placeholders.
 LITERAL = 0.6
-# Share of an item's windows from which a document counts as contaminated.
+# Share of an item's windows (all of them word for word, or those that make a template) from which a document counts as contaminated.
 LEAKED = 0.5
 # Item windows looked up in one pass over the documents (16 MB); a larger benchmark takes more passes.
 WINDOWS_PER_PASS = 2_000_000
@@ -47,9 +50,9 @@ _SMALL = np.isin(np.arange(256), np.arange(97, 123))
 _SENTENCE_ENDS = np.isin(np.arange(256), list(b'.!?:\n"'))
 
 
-def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template words of all texts, the hidden values (0 for plain words), and where each text's words start."""
-    templates, values, places = [], [], []
+def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template words of all texts, the words as they are, which begin a sentence, and where each text's words start."""
+    templates, words, openings, places = [], [], [], []
     for part, starts, ends, at in find_words(data, offsets, ALPHANUMERIC):
         if not len(starts):
             continue
@@ -65,63 +68,86 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
         name = _CAPITALS[first] & _SMALL[second] & (ends - starts > 1) & ~opening
         after_number = np.concatenate(([False], number[:-1])) & ~new_text
         unit = after_number & np.isin(hashes, _UNIT_HASHES)
-        # 1,250.75 is one number: its later parts go.
+        # 1,250.75 is one number: its later parts are added to the first.
         touching = number & after_number & (starts - before == 1) & np.isin(raw[starts - 1], list(b".,"))
-        template = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], hashes)
-        templates.append(template[~touching])
-        values.append(np.where(number | unit | name, hashes, np.uint64(0))[~touching])
-        places.append((starts + at)[~touching])
+        kept = np.flatnonzero(~touching)
+        later = np.arange(len(starts)) - kept[np.cumsum(~touching) - 1]
+        templates.append(np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], hashes)[kept])
+        words.append(np.add.reduceat(hashes * (2 * later + 1).astype(np.uint64), kept))
+        openings.append(opening[kept])
+        places.append((starts + at)[kept])
     if not templates:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    return np.concatenate(templates), np.concatenate(values), np.searchsorted(np.concatenate(places), offsets)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(len(offsets), np.int64)
+    return (*map(np.concatenate, (templates, words, openings)), np.searchsorted(np.concatenate(places), offsets))
 
 
-def windows(template: np.ndarray, values: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of every window of ``size`` words that lies in one text and has enough plain words."""
+def windows(template: np.ndarray, words: np.ndarray, opening: np.ndarray, at: np.ndarray,
+            size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of ``size`` words that lie in one text: first word, hash, and two flags.
+
+    The flags tell whether the window has enough plain words for a template,
+    and whether the hash is that of its words as they are.  A window with
+    placeholders and enough plain words is returned both ways.
+    """
     n = len(template) - size + 1
     if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes = np.full(n, size, np.uint64)
-    for k in range(size):
-        hashes = mix(hashes * np.uint64(0x9E3779B97F4A7C15) + template[k:n + k])
-    plain = np.concatenate(([0], np.cumsum(values == 0)))
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0, bool)
+    hidden = np.concatenate(([0], np.cumsum(template <= _UNIT)))
+    hidden = hidden[size:] - hidden[:-size]
     text = np.searchsorted(at, np.arange(len(template)), "right")
-    whole = (text[:n] == text[size - 1:]) & (plain[size:] - plain[:-size] >= LITERAL * size)
-    first = np.flatnonzero(whole)
-    return first, hashes[first]
+    whole = text[:n] == text[size - 1:]
+    if size < PHRASE:
+        whole &= opening[:n] & np.append(opening, True)[size:]
+    plain = (size - hidden >= LITERAL * size) & (size >= SHORTEST)
+    same, alike = np.flatnonzero(whole), np.flatnonzero(whole & plain & (hidden > 0))
+    first = np.concatenate((same, alike))
+    hashes = np.concatenate((shingles(words, size)[same], shingles(template, size)[alike]))
+    return first, hashes, plain[first], np.arange(len(first)) < len(same)
 
 
 _WINDOW_COLUMNS = "place int, window long, hidden array<long>"
 
 
 def _describe(texts: pa.Array, sizes: list[int], wanted: np.ndarray | None = None):
-    """Row number, place, hash and hidden values of the windows of ``texts`` (only those in ``wanted``, if given)."""
-    template, values, at = template_words(*text_buffer(texts))
+    """Row number, place, hash and hidden values of the windows of ``texts`` (only those in ``wanted``, if given).
+
+    Windows of words as they are hide nothing: their ``hidden`` is empty.
+    """
+    template, words, opening, at = template_words(*text_buffer(texts))
+    values = np.where(template <= _UNIT, words, np.uint64(0)).view(np.int64)
     for size in sizes:
-        first, hashes = windows(template, values, at, size)
+        found = windows(template, words, opening, at, size)
         if wanted is not None:
-            near = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
-            first, hashes = (x[wanted[near] == hashes] for x in (first, hashes))
+            near = np.minimum(np.searchsorted(wanted, found[1]), len(wanted) - 1)
+            found = [x[wanted[near] == found[1]] for x in found]
+        first, hashes, plain, same = found
         row = np.searchsorted(at, first, "right") - 1
         # Several texts may start at the same word if some are empty: the last of them holds it.
-        yield row, {"place": (first - at[row]).astype(np.int32), "window": hashes.view(np.int64),
-                    "hidden": [values[i:i + size].view(np.int64) for i in first]}, np.diff(at)[row], size
+        yield row, {"place": (first - at[row]).astype(np.int32), "window": hashes.view(np.int64), "plain": plain,
+                    "hidden": [values[i:i if s else i + size] for i, s in zip(first, same, strict=True)]
+                    }, np.diff(at)[row], size
 
 
 def item_windows(benchmark: DataFrame) -> DataFrame:
-    """The windows of every benchmark item, with their ``size`` and their number per item (``of``)."""
+    """The windows of every benchmark item, with their ``size`` and their number per item.
+
+    ``of`` counts all windows, ``of_plain`` those with enough plain words for a template.
+    """
     def describe(batches):
         for batch in slices(batches):
             ids = batch.column("item_id").to_numpy(zero_copy_only=False)
-            for row, columns, length, size in _describe(batch.column("text"), list(range(SHORTEST, WINDOW + 1))):
+            for row, columns, length, size in _describe(batch.column("text"), list(range(1, WINDOW + 1))):
                 fits = np.minimum(length, WINDOW) == size
                 yield {"item_id": ids[row][fits], "size": np.full(fits.sum(), size, np.int32)} | {
                     k: v[fits] if isinstance(v, np.ndarray) else [x for x, f in zip(v, fits, strict=True) if f]
                     for k, v in columns.items()}
 
     rows = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    found = write_and_read(map_batches(rows, describe, f"item_id long, size int, {_WINDOW_COLUMNS}"), "item-windows")
-    return found.join(found.groupBy("item_id").agg(F.countDistinct("place").alias("of")), "item_id")
+    found = write_and_read(map_batches(rows, describe, f"item_id long, size int, plain boolean, {_WINDOW_COLUMNS}"),
+                           "item-windows")
+    numbers = found.groupBy("item_id").agg(
+        F.countDistinct("place").alias("of"), F.countDistinct(F.when(F.col("plain"), F.col("place"))).alias("of_plain"))
+    return found.join(numbers, "item_id")
 
 
 def _windows_in(docs: DataFrame, sizes: list[int], wanted: np.ndarray) -> DataFrame:
@@ -139,7 +165,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that contain benchmark items, literally or with other numbers, names and units.
 
     Returns ``doc_id``, ``item_id``, ``share`` (of the item's windows found in
-    the document, at least ``LEAKED``) and ``literal`` (no value was changed).
+    the document, at least ``LEAKED``: of all windows word for word, or of those
+    with enough plain words in either way, whichever is more) and ``literal`` (no value was changed).
     NULL and empty texts match nothing; rows without an id are left out; rows
     that repeat an id are taken together.
     """
@@ -155,19 +182,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         found = rows if found is None else found.unionAll(rows)
     if found is None:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, share double, literal boolean")
-    theirs = items.select("item_id", "of", "window", F.col("place").alias("item_place"),
+    theirs = items.select("item_id", "of", "of_plain", "plain", "window", F.col("place").alias("item_place"),
                           F.col("hidden").alias("item_hidden"))
     # Windows of one copy of an item are shifted by the same number of words.
     pairs = found.join(theirs, "window").withColumn("shift", F.col("place") - F.col("item_place"))
     slots = F.filter(F.arrays_zip("item_hidden", "hidden"), lambda x: x["item_hidden"] != 0)
     copies = (pairs.groupBy("doc_id", "item_id", "shift")
-              .agg(F.max("of").alias("of"), F.collect_set("item_place").alias("places"),
+              .agg(F.max("of").alias("of"), F.max("of_plain").alias("of_plain"),
+                   F.collect_set(F.when(F.size("hidden") == 0, F.col("item_place"))).alias("same"),
+                   F.collect_set(F.when(F.col("plain"), F.col("item_place"))).alias("alike"),
                    F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots")))
     consistent = F.size(F.array_distinct(F.transform("slots", lambda x: x["item_hidden"]))) == F.size("slots")
-    literal = F.forall("slots", lambda x: x["item_hidden"] == x["hidden"])
-    share = F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.max("of")
+    literal = F.size(F.array_except("alike", "same")) == 0
+
+    def share(places: str, of: str):
+        return F.try_divide(F.size(F.array_distinct(F.flatten(F.collect_list(places)))), F.max(of))
+
     return (copies.where(consistent).groupBy("doc_id", "item_id")
-            .agg(share.alias("share"), F.min(literal).alias("literal")).where(F.col("share") >= LEAKED))
+            .agg(F.greatest(share("same", "of"), share("alike", "of_plain")).alias("share"),
+                 F.min(literal).alias("literal")).where(F.col("share") >= LEAKED))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
