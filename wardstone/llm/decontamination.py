@@ -3,13 +3,16 @@
 Windows of a few words are hash-joined between documents and benchmark items,
 once as they are and once as templates, in which numbers, names and units of
 measure are typed placeholders.  Where windows of an item stand in a document in
-their order, the values behind the placeholders are compared: each value of the
-item must always be replaced by the same value of the document.  That is how a
-question with changed parameters looks, while chance matches rarely do.
+their order, the names behind the placeholders are compared: windows count if
+each name of the item is kept or replaced as in most of the copy.  That is how a
+question with changed parameters looks, while chance matches rarely do.  Numbers
+and units may change freely, since one number can play two roles.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -109,12 +112,12 @@ _WINDOW_COLUMNS = "place int, window long, hidden array<long>"
 
 
 def _describe(texts: pa.Array, sizes: list[int], wanted: np.ndarray | None = None):
-    """Row number, place, hash and hidden values of the windows of ``texts`` (only those in ``wanted``, if given).
+    """Row number, place, hash and hidden names of the windows of ``texts`` (only those in ``wanted``, if given).
 
     Windows of words as they are hide nothing: their ``hidden`` is empty.
     """
     template, words, opening, at = template_words(*text_buffer(texts))
-    values = np.where(template <= _UNIT, words, np.uint64(0)).view(np.int64)
+    names = np.where(template == _NAME, words, np.uint64(0)).view(np.int64)
     for size in sizes:
         found = windows(template, words, opening, at, size)
         if wanted is not None:
@@ -124,7 +127,7 @@ def _describe(texts: pa.Array, sizes: list[int], wanted: np.ndarray | None = Non
         row = np.searchsorted(at, first, "right") - 1
         # Several texts may start at the same word if some are empty: the last of them holds it.
         yield row, {"place": (first - at[row]).astype(np.int32), "window": hashes.view(np.int64), "plain": plain,
-                    "hidden": [values[i:i if s else i + size] for i, s in zip(first, same, strict=True)]
+                    "hidden": [names[i:i if s else i + size] for i, s in zip(first, same, strict=True)]
                     }, np.diff(at)[row], size
 
 
@@ -161,6 +164,26 @@ def _windows_in(docs: DataFrame, sizes: list[int], wanted: np.ndarray) -> DataFr
     return map_batches(docs, look_up, f"doc_id long, {_WINDOW_COLUMNS}")
 
 
+def _as_usual(changed: list[dict]) -> list[int]:
+    """Places of the windows that replace every name as most windows of the copy do."""
+    counts = Counter((x["item_hidden"], x["hidden"]) for window in changed for x in window["names"])
+    usual = dict(sorted(counts, key=lambda names: (counts[names], names)))  # the most frequent one comes last
+    return [window["item_place"] for window in changed
+            if all(usual[x["item_hidden"]] == x["hidden"] for x in window["names"])]
+
+
+def _with_usual_names(copies: DataFrame) -> DataFrame:
+    """Adds the places of those ``changed`` windows to ``alike`` that replace names as usual in their copy."""
+    def add(batches):
+        for batch in batches:
+            changed = batch.column("changed").to_pylist()
+            yield {name: batch.column(name) for name in ("doc_id", "item_id", "of", "of_plain", "same")} | {
+                "alike": [a + _as_usual(c) for a, c in zip(batch.column("alike").to_pylist(), changed, strict=True)]}
+
+    return map_batches(copies, add, "doc_id long, item_id long, of long, of_plain long, same array<int>, "
+                                    "alike array<int>")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that contain benchmark items, literally or with other numbers, names and units.
 
@@ -186,19 +209,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                           F.col("hidden").alias("item_hidden"))
     # Windows of one copy of an item are shifted by the same number of words.
     pairs = found.join(theirs, "window").withColumn("shift", F.col("place") - F.col("item_place"))
-    slots = F.filter(F.arrays_zip("item_hidden", "hidden"), lambda x: x["item_hidden"] != 0)
-    copies = (pairs.groupBy("doc_id", "item_id", "shift")
-              .agg(F.max("of").alias("of"), F.max("of_plain").alias("of_plain"),
-                   F.collect_set(F.when(F.size("hidden") == 0, F.col("item_place"))).alias("same"),
-                   F.collect_set(F.when(F.col("plain"), F.col("item_place"))).alias("alike"),
-                   F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots")))
-    consistent = F.size(F.array_distinct(F.transform("slots", lambda x: x["item_hidden"]))) == F.size("slots")
+    names = F.filter(F.arrays_zip("item_hidden", "hidden"), lambda x: x["item_hidden"] != x["hidden"])
+    pairs = pairs.withColumn("names", names)
+    copies = _with_usual_names(
+        pairs.groupBy("doc_id", "item_id", "shift")
+        .agg(F.max("of").alias("of"), F.max("of_plain").alias("of_plain"),
+             F.collect_set(F.when(F.size("hidden") == 0, F.col("item_place"))).alias("same"),
+             F.collect_set(F.when(F.expr("plain AND size(names) = 0"), F.col("item_place"))).alias("alike"),
+             F.collect_set(F.when(F.size("names") > 0, F.struct("item_place", "names"))).alias("changed")))
     literal = F.size(F.array_except("alike", "same")) == 0
 
     def share(places: str, of: str):
         return F.try_divide(F.size(F.array_distinct(F.flatten(F.collect_list(places)))), F.max(of))
 
-    return (copies.where(consistent).groupBy("doc_id", "item_id")
+    return (copies.groupBy("doc_id", "item_id")
             .agg(F.greatest(share("same", "of"), share("alike", "of_plain")).alias("share"),
                  F.min(literal).alias("literal")).where(F.col("share") >= LEAKED))
 
