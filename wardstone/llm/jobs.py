@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstone.llm import (backoff_model, decontamination, exact_dedup, language_id, licences, near_duplicates,
-                           personal_data, quality, sentencepiece_lattice, toxicity)
+                           personal_data, quality, sentencepiece_lattice, sharding, toxicity)
 from wardstone.llm.learning import remainder
 from wardstone.llm.tables import read
 
@@ -91,6 +91,13 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
         (remainder("doc_id", 10) == 0).alias("held_out")))
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of every document, in 16 shards along the curve with equally many rows."""
+    return sharding.assign_shards(read(spark, data_dir, "documents"), shards=16, balance="rows").select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
 def default_piece_model() -> str:
     """The piece model in the folder that the environment names for tokenizers."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
