@@ -76,8 +76,8 @@ def _in_order(column: str, beginning: int) -> Column:
     return F.conv(F.hex(F.rpad(following, 7, F.lit(b"\x00"))), 16, 10).cast("long")
 
 
-def quantised(rows: DataFrame, columns: list[str], bits: int = BITS) -> list[Column]:
-    """The cell (0 to 2 ** bits - 1) of each column's value; NULL lies in the first one.
+def quantised(rows: DataFrame, columns: list[str], bits: int = BITS) -> DataFrame:
+    """Adds ``cell0``, ``cell1`` and so on: the cell (0 to 2 ** bits - 1) of each column's value; for NULL the first.
 
     Cells hold about equal shares of all rows, as far as frequent values allow.
     """
@@ -92,12 +92,11 @@ def quantised(rows: DataFrame, columns: list[str], bits: int = BITS) -> list[Col
             values[c] = _in_order(c, shared)
     shares = [k / (1 << bits) for k in range(1, 1 << bits)]
     cuts = rows.agg(*[F.percentile_approx(v, shares).alias(c) for c, v in values.items()]).first()
-
-    def cell(value: Column, borders: list[float]) -> Column:
-        passed = F.filter(F.array(*map(F.lit, borders)), lambda b: b < value)
-        return F.when(value.isNull(), 0).otherwise(F.size(passed))
-
-    return [cell(value, sorted(cuts[c] or [])) for c, value in values.items()]
+    # Cells are columns of their own, so that no row is compared with the cuts more than once.
+    valued = rows.select("*", *[v.alias(f"value{k}") for k, v in enumerate(values.values())])
+    return valued.select(*rows.columns, *[
+        F.coalesce(sum([(F.col(f"value{k}") > cut).cast("int") for cut in cuts[c] or []], F.lit(0)), F.lit(0)).alias(f"cell{k}")
+        for k, c in enumerate(columns)])
 
 
 def assign_shards(docs: DataFrame, shards: int = 16, balance: str = "rows") -> DataFrame:
@@ -117,8 +116,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, balance: str = "rows") -> D
         F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string"),
         (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")), "sizes")
     order = ["place", "text_crc32", "doc_id"]
-    placed = rows.select("doc_id", "size", "text_crc32",
-                         curve_index(quantised(rows, ["source", "lang", "size"])).alias("place"))
+    placed = write_and_read(quantised(rows, ["source", "lang", "size"]).select(
+        "doc_id", "size", "text_crc32", curve_index(list(map(F.col, ("cell0", "cell1", "cell2")))).alias("place")), "placed")
     placed = write_and_read(placed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
         "at", F.monotonically_increasing_id()), "sorted")
     weight = F.col("size") if balance == "bytes" else F.lit(1).cast("long")
