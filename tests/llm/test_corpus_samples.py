@@ -6,7 +6,7 @@ import pytest
 import sentencepiece
 
 from wardstone.llm import jobs
-from wardstone.llm.sentencepiece_lattice import PieceTable
+from wardstone.llm.sentencepiece_lattice import PieceTable, encode_texts
 from wardstone.llm.tables import read
 
 
@@ -43,3 +43,11 @@ def test_pieces_equal_those_of_the_models_own_encoder(spark, folder):
         assert table.encode(text) == own.encode(text) and table.decode(table.encode(text)) == text
     found = jobs.encoded_documents(spark, folder).join(read(spark, folder, "documents"), "doc_id").collect()
     assert all(r.round_trip and r.ids == own.encode(r.text) for r in found)
+
+
+def test_odd_texts_are_encoded(spark):
+    rows = [(1, None), (1, ""), (None, " "), (2, "\t" * 30_000), (3, "é漢\U0001F600" * 20_000)]
+    docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, ids int, piece string")
+    found = encode_texts(docs, jobs.default_piece_model())
+    assert all(r.round_trip and r.n_pieces == len(r.ids) for r in found.collect())
+    assert found.where("n_pieces = 0").count() == 2 and encode_texts(docs.limit(0), jobs.default_piece_model()).count() == 0

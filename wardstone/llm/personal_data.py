@@ -29,6 +29,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_SCHEME_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+.-")
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*\Z")
 _URL_REST = re.compile(r"[^\s<>\"'|]+")
 _ACCOUNT = re.compile(r"(?:[ ]?(?:number|no|nr)\b)?[\s:=#.]{1,3}([A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){5,32})(?![A-Za-z0-9])")
@@ -42,6 +43,11 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    digits = digits.lstrip("0")  # there may be thousands
+    return len(digits) <= 3 and int(digits or "0") <= 255
+
+
 def valid_account(text: str) -> bool:
     """At least six digits; what looks like an IBAN must pass its check digits."""
     plain = re.sub("[ -]", "", text)
@@ -77,7 +83,7 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> Iterator[tuple[st
             if at >= free["ip"]:
                 if found := _IP.match(text, at):
                     free["ip"] = found.end()
-                    if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.groups()):
+                    if all(_is_byte(part) for part in found.groups()):
                         yield "ip", at, found.end()
                 else:  # the rest of this run of digits can't begin one either
                     end = at + 1
@@ -102,7 +108,10 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> Iterator[tuple[st
                 if 8 <= sum("0" <= c <= "9" for c in found[0]) <= 15:
                     yield "phone", at, found.end()
         elif anchor == "url":
-            scheme = _SCHEME.search(text, max(free["url"], at - 12), at)
+            start = at
+            while start > free["url"] and text[start - 1] in _SCHEME_PART:
+                start -= 1
+            scheme = _SCHEME.search(text, start, at)
             rest = _URL_REST.match(text, at + 3)
             if scheme and rest:
                 end = at + 3 + len(rest[0].rstrip(".,;:!?)]}"))

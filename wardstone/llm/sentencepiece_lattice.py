@@ -26,8 +26,29 @@ from wardstone.llm.tables import map_batches
 from wardstone.llm.words import slices
 
 _SPACE = "▁"
-# Encoded words and compared pairs remembered by a task; beyond it the memory is begun anew.
-REMEMBERED = 500_000
+# Encoded words and compared pairs of pieces that a task remembers, at most some 80 and 40 MB.
+WORDS_KEPT = 250_000
+PAIRS_KEPT = 250_000
+
+
+class Recent(dict):
+    """Remembers the latest entries: when half of them are new, those not used since the last time go."""
+
+    def __init__(self, most: int) -> None:
+        super().__init__()
+        self.most, self.older = most, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is not None:
+            self[key] = value
+        return value
+
+    def keep(self, key, value) -> None:
+        if len(self) >= self.most // 2:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
 
 
 @dataclass
@@ -41,8 +62,8 @@ class PieceTable:
     raw: list[bytes]  # what each piece stands for
     reach: dict[str, int]  # length of the longest piece that begins with these three characters
     inside: set[str]  # neighbouring characters within pieces
-    words: dict[str, tuple[int, ...]] = field(default_factory=dict)
-    pairs: dict[tuple[int, int], bool] = field(default_factory=dict)
+    words: Recent = field(default_factory=lambda: Recent(WORDS_KEPT))  # the ids of encoded words
+    pairs: Recent = field(default_factory=lambda: Recent(PAIRS_KEPT))  # whether two pieces stay apart
     halves: dict[int, tuple[int, int] | None] = field(default_factory=dict)
 
     @classmethod
@@ -85,7 +106,7 @@ class PieceTable:
         They would not both come about if, at some moment of building them,
         the pair at their border were merged before the next merge inside.
         """
-        known = self.pairs.get((left, right))
+        known = self.pairs[left, right]
         if known is not None:
             return known
         a, b, apart = left, right, True
@@ -107,9 +128,7 @@ class PieceTable:
                 until, from_right, a = self.scores[a], False, inner_a[1]
             else:
                 until, from_right, b = self.scores[b], True, inner_b[0]
-        if len(self.pairs) >= REMEMBERED:
-            self.pairs.clear()
-        self.pairs[left, right] = apart
+        self.pairs.keep((left, right), apart)
         return apart
 
     def encode_word(self, word: str) -> tuple[int, ...]:
@@ -118,7 +137,7 @@ class PieceTable:
         A path on which all neighbours stay apart is the only one to its end.
         A position from which no edge leads on is therefore never tried again.
         """
-        known = self.words.get(word)
+        known = self.words[word]
         if known is not None:
             return known
         inside = self.inside
@@ -128,21 +147,20 @@ class PieceTable:
                 break
         else:
             found = self._walk(word)
-        if len(self.words) >= REMEMBERED:
-            self.words.clear()
         if len(word) <= 64:
-            self.words[word] = found
+            self.words.keep(word, found)
         return found
 
     def _encode_rest(self, rest: str) -> tuple[int, ...]:
         """Encodes what follows a place that no piece reaches over."""
-        out: tuple[int, ...] = ()
+        out: list[int] = []
         start = 0
         for at in range(1, len(rest)):
             if rest[at - 1:at + 1] not in self.inside:
                 out += self.encode_word(rest[start:at])
                 start = at
-        return out + self.encode_word(rest[start:])
+        out += self.encode_word(rest[start:])
+        return tuple(out)
 
     def _walk(self, word: str) -> tuple[int, ...]:
         ids, pairs, reach, size = self.ids, self.pairs, self.reach, len(word)
@@ -153,7 +171,7 @@ class PieceTable:
             while length:
                 piece = ids.get(word[at:at + length])
                 if piece is not None and at + length not in dead:
-                    apart = last < 0 or pairs.get((last, piece))
+                    apart = last < 0 or pairs[last, piece]
                     if apart is None:
                         apart = self.stay_apart(last, piece)
                     if apart:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -37,6 +38,14 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
+def _give_back_memory() -> None:
+    """Returns to the system what a task has freed; Python workers live on and would hold it beside the next task's."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """Runs ``function`` over the Arrow batches of each partition.
@@ -56,5 +65,7 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[f.name], f.type) if not isinstance(columns[f.name], pa.Array)
                  else columns[f.name].cast(f.type) for f in arrow], schema=arrow)
+            del columns
+        _give_back_memory()
 
     return df.mapInArrow(run, struct)
