@@ -14,7 +14,7 @@ from wardstone.sources.store import TableStore
 
 def test_changed_files_are_noticed_behind_a_uri(spark, data_root, tmp_path):
     folder = f"file://{tmp_path}/feeds"
-    shutil.copytree(f"{data_root}/sf0.001", tmp_path / "feeds")
+    shutil.copytree(f"{data_root}/sf0.001", tmp_path / "feeds", copy_function=shutil.copyfile)
     before, key = build_for(spark, folder).lake_raw.count(), input_key(spark, folder)
     (tmp_path / "feeds/lake_reports.parquet").touch()
     assert input_key(spark, folder) == key  # the same rows
