@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstone.plans import analysis, incidents, reports, staging, summaries
+from wardstone.plans import analysis, handoff, incidents, reports, staging, summaries
 from wardstone.plans import members as mem
 from wardstone.plans.build import build_for
 from wardstone.plans.facts import HARBOR_KEYS, LAKE_KEYS
@@ -67,6 +67,14 @@ def extract_calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return mem.extract_calendar_days(b.lake, b.harbor)
 
 
+def load_handoff_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Both feeds and their members as seven text files, loaded into typed staging tables in ``root``.
+
+    Returns how many rows each file held, and how many were loaded or set aside.
+    """
+    return handoff.load_handoff(build_for(spark, data_dir), TableStore(spark, root or scratch_dir(spark, "handoff")))
+
+
 # ---- dimensions -------------------------------------------------------------------
 def load_crime_type_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 crime types after the 2023 and 2024 loads, one version per change."""

@@ -10,7 +10,7 @@ handling.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,3 +33,16 @@ def lookup_key(df: DataFrame, dim: DataFrame, on: Mapping[str, str | Column], ke
         term = left == F.col(prefix + dim_col)
         cond = term if cond is None else cond & term
     return df.join(members, cond, "left").drop(*[prefix + c for c in on])
+
+
+def scalar_lookup(df: DataFrame, other: DataFrame, on: Sequence[str], value: str) -> DataFrame:
+    """Adds ``value`` of the one row of ``other`` with the same ``on`` columns, or NULL if there is none.
+
+    A row that finds several members stops the job with an error, instead of
+    being multiplied; members that no row asks for may repeat.
+    """
+    members = other.groupBy(*on).agg(F.first(value).alias("__value"), F.count(F.lit(1)).alias("__members"))
+    message = F.concat(F.lit(f"several members give {value} for {', '.join(on)} = "),
+                       F.concat_ws(", ", *[F.col(c).cast("string") for c in on]))
+    one = F.when(F.col("__members") > 1, F.raise_error(message).cast(other.schema[value].dataType)).otherwise(F.col("__value"))
+    return df.join(members, list(on), "left").select(*[df[c] for c in df.columns], one.alias(value))

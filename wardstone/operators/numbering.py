@@ -59,21 +59,35 @@ def number_by_position(df: DataFrame, groups: Sequence[str], position: str, id_c
                        start: int | Column = 0, block: int = 1 << 16) -> DataFrame:
     """Dense ids in the order of ``groups`` then ``position``, without a global sort.
 
-    Rows are cut into blocks of at most ``block`` consecutive positions per
-    group.  A small table of per-block counts gives each block its offset; rows
-    are then numbered inside their block by a window partitioned by
-    (groups, block), so no task ever holds more than ``block`` rows and the
-    result keeps the cluster's parallelism.  ``(groups, position)`` must be
-    unique, as a file and a row index within it are.
+    ``(groups, position)`` must be unique, as a file and a row index within it
+    are.  A small table holds how many rows come before each group.  In a group
+    without gaps, such as a whole file, a row's position then gives its number,
+    and the rows stay where they are.  Only groups with gaps are shuffled: they
+    are cut into blocks of at most ``block`` consecutive positions, and rows are
+    numbered inside their block, so no task ever holds a whole group.
     """
     base = start if isinstance(start, Column) else F.lit(start)
-    blk = F.call_function("div", F.col(position).cast("long"), F.lit(block).cast("long"))
-    keyed = df.withColumn("__block", blk)
+    spans = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n"), F.min(position).alias("__first"),
+                                    F.max(position).alias("__last"))
+    before = Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
+    gaps = F.col("__last") - F.col("__first") + 1 > F.col("__n")
+    # Written, so that its size is known and the planner can broadcast it.
+    spans = write_and_read(spans.select(*groups, "__first", gaps.alias("__gaps"),
+                                        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET)), "spans")
+    whole = (df.join(spans.where("NOT __gaps"), groups)
+             .withColumn(id_col, (base + F.col(_OFFSET) + F.col(position) - F.col("__first") + 1).cast("long"))
+             .select(*df.columns, id_col))
+    mixed = spans.where("__gaps")
+    if mixed.isEmpty():
+        return whole
+    keyed = df.join(mixed, groups).withColumn("__block", F.call_function(
+        "div", F.col(position).cast("long"), F.lit(block).cast("long")))
     keys = [*groups, "__block"]
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))
+    inner = Window.partitionBy(*groups).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).select(
+        *keys, F.coalesce(F.sum("__n").over(inner), F.lit(0)).alias("__earlier"))
     inside = Window.partitionBy(*keys).orderBy(position)
-    return (keyed.join(offsets, keys)
-            .withColumn(id_col, (base + F.col(_OFFSET) + F.row_number().over(inside)).cast("long"))
-            .drop("__block", _OFFSET))
+    dealt = (keyed.join(blocks, keys)
+             .withColumn(id_col, (base + F.col(_OFFSET) + F.col("__earlier") + F.row_number().over(inside)).cast("long"))
+             .select(*df.columns, id_col))
+    return dealt if spans.where("NOT __gaps").isEmpty() else whole.unionByName(dealt)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstone.functions.expressions import blank_if_null, ratio_half_up
@@ -55,18 +55,25 @@ def duplicate_key_audit(lake_keyed_all: DataFrame, lake_keyed: DataFrame,
     return out
 
 
+def _in_ranges() -> list[tuple[str, str, Column]]:
+    return [("range", c, quality.out_of_range(c, lo, hi)) for c, lo, hi in (("month", 1, 12), ("day", 1, 31), ("hour", 0, 23))]
+
+
+def lake_rules() -> list[tuple[str, str, Column]]:
+    """Rule, column and violation for staged lake rows."""
+    return [("max_length", c, quality.too_long(c, n)) for c, n in [*LAKE_LENGTHS, ("day_of_week", 10)]] + _in_ranges()
+
+
+def harbor_rules() -> list[tuple[str, str, Column]]:
+    """Rule, column and violation for staged harbor rows."""
+    return [*[("not_null", c, quality.is_missing(c)) for c in ("record_id", *HARBOR_REQUIRED)],
+            *[("max_length", c, quality.too_long(c, n)) for c, n in HARBOR_LENGTHS], *_in_ranges()]
+
+
 def staging_rule_violations(lake: DataFrame, harbor: DataFrame) -> DataFrame:
     """Rows breaking each staging rule (not_null, max_length, range); zeros kept."""
-    lake_rules = [("lake", "max_length", c, quality.too_long(c, n)) for c, n in LAKE_LENGTHS]
-    lake_rules.append(("lake", "max_length", "day_of_week", quality.too_long("day_of_week", 10)))
-    lake_rules += [("lake", "range", c, quality.out_of_range(c, lo, hi))
-                   for c, lo, hi in (("month", 1, 12), ("day", 1, 31), ("hour", 0, 23))]
-    harbor_rules = [("harbor", "not_null", c, quality.is_missing(c))
-                    for c in ("record_id", *HARBOR_REQUIRED)]
-    harbor_rules += [("harbor", "max_length", c, quality.too_long(c, n)) for c, n in HARBOR_LENGTHS]
-    harbor_rules += [("harbor", "range", c, quality.out_of_range(c, lo, hi))
-                     for c, lo, hi in (("month", 1, 12), ("day", 1, 31), ("hour", 0, 23))]
-    return quality.rule_counts(lake, lake_rules).unionByName(quality.rule_counts(harbor, harbor_rules))
+    return quality.rule_counts(lake, [("lake", *rule) for rule in lake_rules()]).unionByName(
+        quality.rule_counts(harbor, [("harbor", *rule) for rule in harbor_rules()]))
 
 
 def _broken(df: DataFrame, feed: str, row_id: str, position: str,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstone.functions.expressions import ratio_half_up, truncated_quotient
+from wardstone.operators.lookup import scalar_lookup
 from wardstone.session import write_and_read
 
 HARBOR_CITY = 1
@@ -97,10 +98,12 @@ def merge_common(existing: DataFrame | None, *measures: DataFrame) -> DataFrame:
 
 
 def rekey_to_month(common: DataFrame, dates: DataFrame, months: DataFrame) -> DataFrame:
-    """Replaces date_id by the month's id; rows are not re-aggregated."""
-    month_of_date = (dates.join(months, ["year", "month"])
-                     .select("date_id", "month_id"))
-    return (common.join(month_of_date, "date_id", "left")
+    """Replaces date_id by the month's id; rows are not re-aggregated.
+
+    A date or month that the dimensions hold twice stops the load.
+    """
+    month_of_date = scalar_lookup(dates, months, ["year", "month"], "month_id")
+    return (scalar_lookup(common, month_of_date, ["date_id"], "month_id")
             .select("crime_type_id", "loc_id", "city_id", "total_crime_count", "crime_type_count",
                     "city_crime_ratio", "crime_frequency", "month_id"))
 

@@ -45,9 +45,12 @@ def input_key(spark: SparkSession, data_dir: str) -> str:
 
 
 class WarehouseLoad:
-    """One load of ``data_dir`` (all rows, or one yearly batch) into ``root``."""
+    """One load of ``data_dir`` (all rows, or one yearly batch) into ``root``.
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str, run_key: str,
+    ``rows`` is the :func:`input_key` of the folder, which the caller has taken once.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, root: str, run_key: str, rows: str,
                  batch: int | None = None, as_of: dt.date = dims.FULL_LOAD_AS_OF,
                  stop_after: int | None = None):
         self.spark = spark
@@ -57,7 +60,7 @@ class WarehouseLoad:
         self.batch = batch
         self.as_of = as_of
         self.stop_after = stop_after
-        self.batch_key = f"{'all' if batch is None else batch}-{input_key(spark, data_dir)}"
+        self.batch_key = f"{'all' if batch is None else batch}-{rows}"
         self.executed = 0
         self.harbor_refused: str | None = None
 
@@ -187,15 +190,15 @@ class WarehouseLoad:
 def full_load(spark: SparkSession, data_dir: str, root: str, run_key: str | None = None,
               stop_after: int | None = None) -> DataFrame:
     """Loads all rows of ``data_dir`` into the store at ``root`` as one batch."""
-    key = run_key or f"full-{input_key(spark, data_dir)}"
-    return WarehouseLoad(spark, data_dir, root, key, stop_after=stop_after).run()
+    rows = input_key(spark, data_dir)
+    return WarehouseLoad(spark, data_dir, root, run_key or f"full-{rows}", rows, stop_after=stop_after).run()
 
 
 def yearly_loads(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Loads batch 2023, then batch 2024; returns the row counts after each."""
-    out = None
+    out, rows = None, input_key(spark, data_dir)
     for load_no, (batch, as_of) in enumerate(dims.YEARLY_BATCHES, start=1):
-        counts = WarehouseLoad(spark, data_dir, root, f"yearly-{batch}-{input_key(spark, data_dir)}",
+        counts = WarehouseLoad(spark, data_dir, root, f"yearly-{batch}-{rows}", rows,
                                batch=batch, as_of=as_of).run()
         counts = counts.select(F.lit(load_no).alias("load_no"), F.lit(batch).alias("batch"), "*")
         out = counts if out is None else out.unionByName(counts)

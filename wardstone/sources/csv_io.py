@@ -9,7 +9,7 @@ declared schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,55 @@ def _read_marked(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
             .option("enforceSchema", "false").schema(schema).csv(path))
 
 
+def read_checked(spark: SparkSession, path: str, schema: T.StructType, rules: list[tuple[str, str, Column]]) -> DataFrame:
+    """Reads every row of headed CSV files, also those that don't fit, and says which rules it breaks.
+
+    ``rules`` holds a name, a column and the condition that breaks the rule;
+    NULL breaks none.  Adds ``broken``, an array of ``rule`` and
+    ``column_name``, and ``line``, the text of a row that does not fit the
+    declared types (rule ``unreadable``).
+    """
+    wide = T.StructType([*schema.fields, T.StructField("line", T.StringType())])
+    rows = (spark.read.options(**CSV_OPTIONS).option("emptyValue", "").option("mode", "PERMISSIVE")
+            .option("enforceSchema", "false").option("columnNameOfCorruptRecord", "line").schema(wide).csv(path))
+    values = _unmark_text(rows.select(*schema.fieldNames(), F.struct("line").alias("raw"))).select(
+        *schema.fieldNames(), "raw.line")
+
+    def entry(rule: str, column: str | None) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), F.lit(column).cast("string").alias("column_name"))
+
+    found = F.array_compact(F.array(*[F.when(condition, entry(rule, column)) for rule, column, condition in rules],
+                                    F.when(F.lit(False), entry("", None))))
+    unreadable = F.col("line").isNotNull()
+    return values.select(*schema.fieldNames(), "line", F.when(unreadable, F.array(entry("unreadable", None)))
+                         .otherwise(found).alias("broken"))
+
+
+def load_checked(store: TableStore, name: str, path: str, schema: T.StructType,
+                 rules: list[tuple[str, str, Column]]) -> tuple[int, int]:
+    """Loads CSV files into the staging table ``name``, and rows that break a rule into the same place beside it.
+
+    Both come from one pass over the files, which also counts them.  Returns
+    the number of rows in the files and how many of them were set aside.
+    """
+    seen = Observation()
+    bad = (F.size("broken") > 0).cast("int")
+    rows = read_checked(store.spark, path, schema, rules).withColumn("rejected", bad).observe(
+        seen, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected"))
+    store.publish_with(f"{name}_checked", lambda p: rows.write.partitionBy("rejected").parquet(p))
+    return seen.get["rows"], seen.get["rejected"]
+
+
+def read_loaded(store: TableStore, name: str, schema: T.StructType, rejected: bool = False) -> DataFrame:
+    """The staging table that :func:`load_checked` loaded, or the rows set aside with the rules they break."""
+    wide = T.StructType([*schema.fields, T.StructField("line", T.StringType()), T.StructField("rejected", T.IntegerType()),
+                         T.StructField("broken", T.ArrayType(T.StructType([T.StructField("rule", T.StringType()),
+                                                                          T.StructField("column_name", T.StringType())])))])
+    rows = store.spark.read.schema(wide).parquet(*store.current_paths(f"{name}_checked")).where(
+        F.col("rejected") == int(rejected))
+    return rows.select(*schema.fieldNames(), *(["broken", "line"] if rejected else []))
+
+
 def export_csv(store: TableStore, name: str, df: DataFrame) -> DataFrame:
     """Publishes ``df`` as the next CSV version of ``name``; returns it read back.
 
