@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from wardstone import jobs
 from wardstone.functions.expressions import parse_iso_clock, parse_us_clock
 from wardstone.plans.build import build_for
+from wardstone.plans.facts import LAKE_FACT, MONTH, unseen_rows
 from wardstone.plans.warehouse import input_key, yearly_loads
 from wardstone.sources.csv_io import read_csv, write_csv
 from wardstone.sources.store import TableStore
@@ -64,5 +65,21 @@ def test_yearly_loads_report_on_all_batches(spark, data_root, tmp_path):
     totals = dict(profile.groupBy("city_id").sum("crime_total_count_per_day").collect())
     assert totals == {1: harbor.count(), 2: lake.where("day_of_week IS NOT NULL").count()}
     assert len(store.current_paths("lake_fact")) == 2
+    fact = store.read("lake_fact")
+    assert ", ".join(f"{name} {kind}" for name, kind in fact.dtypes) == f"{LAKE_FACT}, {MONTH} int"
+    assert store.row_count("lake_fact") == fact.count() and fact.where(f"{MONTH} IS NULL").isEmpty()
     again = yearly_loads(spark, folder, str(tmp_path)).where("load_no = 2")
     assert sorted(again.collect()) == sorted(first.where("load_no = 2").collect())
+
+
+def test_other_months_are_not_read_when_rows_are_added(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for batch in ([(1, 10, 202301), (2, 20, 202302)], [(3, None, None), (4, 21, 202302)]):
+        rows = spark.createDataFrame(batch, f"crime_id long, date_id long, {MONTH} int")
+        store.publish("fact", rows, append=True, partition_by=[MONTH])
+    known = store.read("fact")
+    assert known.count() == store.row_count("fact") == 4 and known.columns == ["crime_id", "date_id", MONTH]
+    for file in tmp_path.glob(f"fact/*/{MONTH}=202301/*.parquet"):
+        file.write_bytes(b"no longer a table")
+    new = spark.createDataFrame([(2, 20, 202302), (4, 22, 202302), (3, None, None)], known.schema)
+    assert [tuple(r) for r in unseen_rows(new, known, ["crime_id", "date_id"]).collect()] == [(4, 22, 202302)]

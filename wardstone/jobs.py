@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardstone.plans import analysis, handoff, incidents, reports, staging, summaries
 from wardstone.plans import members as mem
 from wardstone.plans.build import build_for
-from wardstone.plans.facts import HARBOR_KEYS, LAKE_KEYS
+from wardstone.plans.facts import HARBOR_FACT, HARBOR_KEYS, LAKE_KEYS
 from wardstone.plans.staging import HARBOR_STAGING_COLUMNS, LAKE_STAGING_COLUMNS
 from wardstone.session import scratch_dir
 from wardstone.sources.store import TableStore
@@ -156,7 +156,7 @@ def load_harbor_incident_fact_quarantined(spark: SparkSession, data_dir: str, ro
     store = TableStore(spark, root or scratch_dir(spark, "facts"))
     fact, rest = facts.harbor_fact_and_rest(build_for(spark, data_dir).harbor_keyed)
     store.publish("harbor_fact_set_aside", rest)
-    return store.publish("harbor_fact", fact)
+    return store.publish("harbor_fact", fact, schema=HARBOR_FACT)
 
 
 # ---- audits ---------------------------------------------------------------------------

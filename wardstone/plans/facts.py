@@ -12,16 +12,29 @@ with a NULL key) never lands in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstone.functions.expressions import blank_if_null
-from wardstone.operators.lookup import lookup_key
+from wardstone.operators.lookup import lookup_key, scalar_lookup
 from wardstone.operators.quality import LoadRefused
 
 LAKE_KEYS = ["crime_type_id", "date_id", "updated_on_id", "loc_id"]
 HARBOR_KEYS = ["crime_type_id", "date_id", "loc_id", "ra_id"]
 
+# Declared columns of the stored facts; values are cast to these types on insert.
+LAKE_FACT = (
+    "crime_type_id bigint, date_id bigint, updated_on bigint, loc_id bigint, crime_id bigint, case_number string, "
+    "crime_count int, arrest int, domestic int, location_description string")
+HARBOR_FACT = (
+    "harbor_crime_id bigint, crime_type_id bigint, date_id bigint, loc_id bigint, ra_id bigint, crime_id bigint, "
+    "incident_number string, crime_count int, shooting int")
+# Stored incidents are partitioned by the month of their date, written as 202401.
+MONTH = "month_no"
+
 # Staged lake columns carried through the deduplication for later summaries.
 LAKE_CARRY = ["id", "case_number", "crime_description", "arrest", "domestic",
               "location_description", "day_of_week", "hour", "district"]
@@ -102,3 +115,22 @@ def _harbor_columns(keyed: DataFrame) -> DataFrame:
         F.col("staging_id").alias("harbor_crime_id"), *HARBOR_KEYS,
         F.col("record_id").alias("crime_id"), "incident_number",
         F.lit(1).alias("crime_count"), "shooting")
+
+
+def with_month(incidents: DataFrame, dates: DataFrame) -> DataFrame:
+    """Adds the month of each incident's ``date_id``; NULL without a date."""
+    months = dates.select("date_id", (F.col("year") * 100 + F.col("month")).alias(MONTH))
+    return scalar_lookup(incidents.drop(MONTH), months, ["date_id"], MONTH)
+
+
+def unseen_rows(new: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``new`` whose ``keys`` (NULLs equal) are not in ``known`` yet.
+
+    Equal keys have equal dates, so only the months that ``new`` holds are read from ``known``.
+    """
+    months = [r[0] for r in new.select(MONTH).distinct().collect()]
+    there = F.col(MONTH).isin([m for m in months if m is not None])
+    if None in months:
+        there = there | F.col(MONTH).isNull()
+    held = known.where(there).select(*[F.col(k).alias(f"known_{k}") for k in keys])
+    return new.join(held, reduce(and_, [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in keys]), "left_anti")

@@ -16,8 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +25,7 @@ from wardstone.plans import analysis, facts, reports, staging, summaries
 from wardstone.plans import dimensions as dims
 from wardstone.plans import members as mem
 from wardstone.plans.build import Build, input_checksum
+from wardstone.session import write_and_read
 from wardstone.sources.store import TableStore
 
 # Stored tables whose row counts a load reports, in load order.
@@ -80,21 +79,26 @@ class WarehouseLoad:
         self.executed += 1
         return out
 
-    def append_step(self, name: str, compute, keys: list[str]) -> DataFrame | None:
-        """A table of incidents: a full load rebuilds it, a yearly batch adds its rows with unseen ``keys``."""
-        if self.batch is None:
-            return self.step(name, compute)
+    def append_step(self, name: str, compute, keys: list[str], dates: DataFrame,
+                    schema: str | None = None) -> DataFrame | None:
+        """A table of incidents, partitioned by month.
+
+        A full load rebuilds it; a yearly batch adds its rows with unseen ``keys`` to the months they belong to.
+        ``schema`` has the declared types of a fact.
+        """
         if self.store.step_done(self.run_key, name):
             return self.store.read(name)
-        if not self.store.batch_applied(name, self.batch_key):
+        yearly = self.batch is not None
+        if not (yearly and self.store.batch_applied(name, self.batch_key)):
             if self.stop_after is not None and self.executed >= self.stop_after:
                 raise LoadInterrupted(f"stopped before {name}")
-            new, known = compute(), self.store.read(name)
+            new = compute()
             if new is not None:
+                new, known = facts.with_month(new, dates), self.store.read(name) if yearly else None
                 if known is not None:
-                    same = reduce(and_, [new[k].eqNullSafe(known[k]) for k in keys])
-                    new = new.join(known.select(*keys), same, "left_anti")
-                self.store.publish(name, new, self.batch_key, append=True)
+                    new = facts.unseen_rows(write_and_read(new, "batch"), known, keys)
+                declared = schema and f"{schema}, {facts.MONTH} int"
+                self.store.publish(name, new, self.batch_key if yearly else None, declared, yearly, [facts.MONTH])
             self.executed += 1
         self.store.mark_done(self.run_key, name)
         return self.store.read(name)
@@ -130,15 +134,16 @@ class WarehouseLoad:
                            merges_batch=True)
 
         lake_all = self.step("lake_lookups", lambda: facts.lake_lookups(lake, crime_types, dates, locations))
-        lake_keyed = self.append_step("lake_keyed", lambda: facts.dedupe_lake(lake_all), facts.LAKE_KEYS)
+        lake_keyed = self.append_step("lake_keyed", lambda: facts.dedupe_lake(lake_all), facts.LAKE_KEYS, dates)
         harbor_keyed = self.append_step("harbor_keyed", lambda: facts.harbor_lookups(
-            harbor, crime_types, dates, locations, areas), ["record_id"])
+            harbor, crime_types, dates, locations, areas), ["record_id"], dates)
         harbor_new = mem.harbor_batch(harbor_keyed, self.batch)
         self.step("audit_orphans", lambda: analysis.orphan_counts(lake_all, harbor_new))
 
         lake_fact = self.append_step("lake_fact", lambda: facts.lake_fact(lake_keyed),
-                                     ["crime_type_id", "date_id", "updated_on", "loc_id"])
-        self.append_step("harbor_fact", lambda: self._harbor_fact(harbor_new), ["crime_id"])
+                                     ["crime_type_id", "date_id", "updated_on", "loc_id"], dates, facts.LAKE_FACT)
+        self.append_step("harbor_fact", lambda: self._harbor_fact(harbor_new), ["crime_id"], dates,
+                         facts.HARBOR_FACT)
         common = self.step("common_fact", lambda: summaries.merge_common(
             self.store.read("common_fact"), summaries.common_measures_harbor(harbor_keyed),
             summaries.common_measures_lake(lake_keyed)))
@@ -180,10 +185,7 @@ class WarehouseLoad:
             return None
 
     def counts(self) -> DataFrame:
-        rows = []
-        for name in COUNTED_TABLES:
-            df = self.store.read(name)
-            rows.append((name, 0 if df is None else df.count()))
+        rows = [(name, self.store.row_count(name)) for name in COUNTED_TABLES]
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

@@ -11,10 +11,15 @@ Nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _MARK = "_commit-"
+# Version folders are named like partitions, so that several of them are read as one table with its own partitions.
+_FOLDER = "_folder"
 
 
 class TableStore:
@@ -86,11 +91,23 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame | None:
         paths = self.current_paths(name)
-        return self.spark.read.parquet(*paths) if paths else None
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths).drop(_FOLDER)
+
+    def row_count(self, name: str) -> int:
+        """Rows of the current version, as counted while it was written; 0 for a table that doesn't exist."""
+        marker = self._marker(name)
+        if marker is None:
+            return 0
+        return int(marker[2]) if len(marker) > 2 and marker[2] else self.read(name).count()
 
-    def publish_with(self, name: str, write, batch_key: str | None = None, append: bool = False) -> str:
+    def publish_with(self, name: str, write, batch_key: str | None = None, append: bool = False,
+                     rows: Observation | None = None) -> str:
         """Runs ``write(path)`` into a fresh version folder, then commits it.
 
+        ``rows`` has observed how many ``rows`` were written; the marker keeps the total.
+
         ``batch_key`` names the input batch this version has absorbed; it is
         recorded in the same commit marker, so a batch is applied at most once.
         With ``append`` the new version also keeps the folders of the one before
@@ -102,23 +119,29 @@ class TableStore:
         batches = self.applied_batches(name)
         if batch_key is not None and batch_key not in batches:
             batches.append(batch_key)
-        path = f"{self.root}/{name}/v{seq:08d}-{uuid.uuid4().hex[:8]}"
+        earlier = self.row_count(name) if append and rows is not None else 0
+        path = f"{self.root}/{name}/{_FOLDER}=v{seq:08d}-{uuid.uuid4().hex[:8]}"
         write(path)
+        total = "" if rows is None else str(earlier + rows.get["rows"])
         folders = [*(self.current_paths(name) if append else []), path]
-        self._write_text(f"{self.root}/{name}/{_MARK}{seq:08d}", "\t".join(folders) + "\n" + "\t".join(batches))
+        self._write_text(f"{self.root}/{name}/{_MARK}{seq:08d}", "\n".join(
+            ["\t".join(folders), "\t".join(batches), total]))
         return path
 
     def publish(self, name: str, df: DataFrame, batch_key: str | None = None,
-                schema=None, append: bool = False) -> DataFrame:
+                schema: str | None = None, append: bool = False, partition_by: Sequence[str] = ()) -> DataFrame:
         """Writes ``df`` as the next Parquet version of ``name`` and reads that version.
 
-        With ``schema`` the columns are selected by name and cast to the
-        declared types first, as an insert into a declared table would.
+        With ``schema`` (such as ``id bigint, name string``) the columns are selected by name and cast to the
+        declared types first, as an insert into a declared table would.  Columns
+        in ``partition_by`` become folders, which later filters on them skip.
         """
         if schema is not None:
-            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        self.publish_with(name, df.write.parquet, batch_key, append)
-        return self.spark.read.parquet(*self.current_paths(name))
+            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in T.StructType.fromDDL(schema)])
+        rows = Observation()
+        counted = df.observe(rows, F.count(F.lit(1)).alias("rows"))
+        self.publish_with(name, lambda p: counted.write.partitionBy(*partition_by).parquet(p), batch_key, append, rows)
+        return self.read(name)
 
     # ---- run bookkeeping ------------------------------------------------------------
     def step_done(self, run_key: str, step: str) -> bool:
