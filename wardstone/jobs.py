@@ -13,12 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstone.plans import analysis, handoff, incidents, reports, staging, summaries
+from wardstone.plans import analysis, handoff, incidents, patterns, reports, staging, summaries
 from wardstone.plans import members as mem
 from wardstone.plans.build import build_for
 from wardstone.plans.facts import HARBOR_FACT, HARBOR_KEYS, LAKE_KEYS
 from wardstone.plans.staging import HARBOR_STAGING_COLUMNS, LAKE_STAGING_COLUMNS
 from wardstone.session import scratch_dir
+from wardstone.sources.feeds import HARBOR_TABLE, LAKE_TABLE, table_path
 from wardstone.sources.store import TableStore
 
 
@@ -534,3 +535,42 @@ def stream_quarantine_bad_rows(spark: SparkSession, data_dir: str, root: str | N
     from wardstone.streaming import streams
     return streams.stream_quarantine(spark, _pattern(data_dir, "harbor_reports"),
                                      _pattern(data_dir, "lake_reports"), root or scratch_dir(spark, "stream"))
+
+
+# ---- patterns -----------------------------------------------------------------------
+def incident_types_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incident under the name that its crime had in its city and year."""
+    b = build_for(spark, data_dir)
+    return _published(spark, "types_in_force", patterns.types_in_force(b.incidents, b.lake, b.harbor))
+
+
+def crime_hotspot_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas of the map where incidents crowd, across street and district borders."""
+    b = build_for(spark, data_dir)
+    return patterns.hotspot_areas(patterns.incident_positions(b.harbor_raw, b.lake_raw))
+
+
+def street_spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harbor street spellings that are probably variants or typing errors of another one."""
+    return patterns.street_corrections(build_for(spark, data_dir).incidents)
+
+
+def unusual_crime_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's incidents of each crime, and whether they stand out from the weekday's usual level."""
+    return patterns.unusual_days(build_for(spark, data_dir).incidents)
+
+
+def offenses_reported_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offenses that occur together in one harbor incident."""
+    return patterns.offenses_together(build_for(spark, data_dir).harbor_raw)
+
+
+def compare_offense_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both cities month by month, over groups of offenses that both have."""
+    return _published(spark, "offense_groups", patterns.compare_offense_groups(build_for(spark, data_dir).incidents))
+
+
+def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, blank and oddly formatted values in every column of both raw feeds."""
+    lake, harbor = (patterns.profile_columns(spark.read.parquet(table_path(data_dir, t)), t) for t in (LAKE_TABLE, HARBOR_TABLE))
+    return _published(spark, "feed_profile", lake.unionByName(harbor))
