@@ -167,3 +167,31 @@ def test_column_profiles(spark, folder):
             else:
                 want += (None,) * 4
             assert found[name] == want, name
+
+
+def test_forecasts(spark, data_root):
+    """Forecasts beat the same weekday of the week before, and don't see the days that they are tried on."""
+    table = jobs.conformed_incidents(spark, f"{data_root}/sf0.01")
+    found = patterns.forecast_districts(table).collect()
+    counts = collections.Counter((r.city_id, r.district, r.occurred_at.date()) for r in table.where(
+        "occurred_at IS NOT NULL AND district IS NOT NULL").collect())
+    last = {c: max(k[2] for k in counts if k[0] == c) for c in (1, 2)}
+    assert len(found) == 56 * len({k[:2] for k in counts}) and all(r.forecast >= 0 for r in found)
+    ours = naive = 0
+    for r in found:
+        if r.day > last[r.city_id]:
+            assert r.actual is None
+            continue
+        assert r.actual == counts[r.city_id, r.district, r.day]
+        before = r.day - dt.timedelta(days=7 * ((r.day - last[r.city_id] + dt.timedelta(days=27)).days // 7 + 1))
+        ours += (r.forecast - r.actual) ** 2
+        naive += (counts[r.city_id, r.district, before] - r.actual) ** 2
+    assert ours <= 0.7 * naive
+    for c in last:
+        ahead, actual = (sum(v for r in found if r.city_id == c and (r.actual is None) == new and (v := r.forecast if new else r.actual))
+                         for new in (True, False))
+        assert actual / 2 <= ahead <= 2 * actual
+    mixed = table.withColumn("district", patterns.F.expr(
+        f"CASE WHEN occurred_at > '{max(last.values()) - dt.timedelta(days=20)}' THEN 'A' ELSE district END"))
+    trial = {tuple(r)[:4] for r in found if r.actual is not None}
+    assert trial <= {tuple(r)[:4] for r in patterns.forecast_districts(mixed).collect()}

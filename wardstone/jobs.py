@@ -574,3 +574,8 @@ def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, blank and oddly formatted values in every column of both raw feeds."""
     lake, harbor = (patterns.profile_columns(spark.read.parquet(table_path(data_dir, t)), t) for t in (LAKE_TABLE, HARBOR_TABLE))
     return _published(spark, "feed_profile", lake.unionByName(harbor))
+
+
+def forecast_district_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's expected daily incidents for four weeks, and a trial of the method on the last four."""
+    return _published(spark, "forecast", patterns.forecast_districts(build_for(spark, data_dir).incidents))

@@ -258,3 +258,39 @@ def profile_columns(table: DataFrame, name: str) -> DataFrame:
     out = columns.select("column_name", "total_rows", "missing", "distinct_values", *text_only,
                          F.when(is_text, F.coalesce("off_format", F.lit(0))).alias("off_format"))
     return out.unionByName(whole, allowMissingColumns=True).select(F.lit(name).alias("table_name"), "*")
+
+
+# ---- forecast -----------------------------------------------------------------------------
+def forecast_districts(incidents: DataFrame, ahead: int = 28, weeks: int = 13) -> DataFrame:
+    """Expected incidents of each district for the next ``ahead`` days, and for the last ones as a trial.
+
+    The forecast is the district's daily mean over the latest ``weeks`` weeks,
+    times how busy that weekday is in the whole city.  Days of the trial are
+    forecast from what was known before it began.  A district without rows in
+    those weeks gets 0.
+    """
+    day = F.to_date("occurred_at")
+    daily = write_and_read(incidents.where("occurred_at IS NOT NULL AND district IS NOT NULL").groupBy(
+        "city_id", "district", day.alias("day")).agg(F.count(F.lit(1)).alias("n")), "daily")
+    spans = daily.groupBy("city_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    learned = spans.select("*", F.explode(F.array(F.lit(ahead), F.lit(0))).alias("held_back")).withColumn(
+        "until", F.date_sub("last", F.col("held_back"))).withColumn(
+        "since", F.greatest(F.col("first"), F.date_sub("until", 7 * weeks - 1)))
+    known = daily.join(learned, "city_id").where("day BETWEEN since AND until")
+    days = F.datediff("until", "since") + 1
+    means = known.groupBy("city_id", "held_back", "district").agg((F.sum("n") / F.first(days)).alias("mean"))
+    # How often each weekday occurs in the span: full weeks, and one more near its end.
+    more = F.when(F.pmod(F.datediff("until", "day"), F.lit(7)) < F.pmod(days, F.lit(7)), 1).otherwise(0)
+    weekday = F.dayofweek("day").alias("weekday")
+    busy = known.groupBy("city_id", "held_back", weekday).agg(
+        (F.sum("n") / F.first(F.floor(days / 7) + more)).alias("usual"), F.first(days).alias("days"))
+    whole = known.groupBy("city_id", "held_back").agg((F.sum("n") / F.first(days)).alias("level"))
+    factors = busy.join(whole, ["city_id", "held_back"]).select(
+        "city_id", "held_back", "weekday", (F.col("usual") / F.col("level")).alias("factor"))
+    grid = daily.select("city_id", "district").distinct().join(spans, "city_id").select(
+        "city_id", "district", "last", F.explode(F.sequence(F.date_sub("last", ahead - 1), F.date_add("last", ahead))).alias("day"))
+    grid = grid.select("*", weekday, F.when(F.col("day") > F.col("last"), 0).otherwise(ahead).alias("held_back"))
+    return (grid.join(daily, ["city_id", "district", "day"], "left").join(means, ["city_id", "held_back", "district"], "left")
+            .join(factors, ["city_id", "held_back", "weekday"], "left").select(
+        "city_id", "district", "day", (F.coalesce("mean", F.lit(0.0)) * F.coalesce("factor", F.lit(1.0))).alias("forecast"),
+        F.when(F.col("held_back") > 0, F.coalesce("n", F.lit(0))).alias("actual")))
