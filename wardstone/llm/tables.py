@@ -39,7 +39,7 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def _give_back_memory() -> None:
-    """Returns to the system what a task has freed; Python workers live on and would hold it beside the next task's."""
+    """Returns freed memory to the system; Python workers live on and would hold an earlier task's beside the next one's."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
     if trim:
@@ -61,6 +61,7 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     arrow = to_arrow_schema(struct)
 
     def run(batches):
+        _give_back_memory()
         for columns in function(batches):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[f.name], f.type) if not isinstance(columns[f.name], pa.Array)
