@@ -444,7 +444,9 @@ def location_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     b = build_for(spark, data_dir)
     listed = spark.read.parquet(f"{data_dir.rstrip('/')}/location_updates.parquet")
     locations = dims.merge_locations(b.yearly_states("location")[-1], mem.listed_locations(listed))
-    return analysis.unplaced_rows(b.harbor, locations).select(*[c for c in HARBOR_STAGING_COLUMNS if c != "staging_id"])
+    columns = [c for c in HARBOR_STAGING_COLUMNS if c not in ("staging_id", "day")]
+    columns.insert(columns.index("day_of_week"), "day")
+    return analysis.unplaced_rows(b.harbor, locations).select(*columns)
 
 
 # ---- whole loads -------------------------------------------------------------------
