@@ -184,21 +184,14 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_fact_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = build_for(spark, data_dir)
-    return analysis.foreign_key_audit([
-        ("lake_fact", b.lake_fact, "crime_type_id", b.crime_types, "crime_type_id"),
-        ("lake_fact", b.lake_fact, "date_id", b.dates, "date_id"),
-        ("lake_fact", b.lake_fact, "updated_on", b.dates, "date_id"),
-        ("lake_fact", b.lake_fact, "loc_id", b.locations, "loc_id"),
-        ("harbor_keyed", b.harbor_keyed, "crime_type_id", b.crime_types, "crime_type_id"),
-        ("harbor_keyed", b.harbor_keyed, "date_id", b.dates, "date_id"),
-        ("harbor_keyed", b.harbor_keyed, "loc_id", b.locations, "loc_id"),
-        ("harbor_keyed", b.harbor_keyed, "ra_id", b.reporting_areas, "ra_id"),
-        ("common_fact", b.common_fact, "crime_type_id", b.crime_types, "crime_type_id"),
-        ("common_fact", b.common_fact, "date_id", b.dates, "date_id"),
-        ("common_fact", b.common_fact, "loc_id", b.locations, "loc_id"),
-        ("common_fact", b.common_fact, "city_id", b.cities, "city_id"),
-    ])
+    """Keys of the facts that no member of their dimension has, and missing keys."""
+    b = build_for(spark, data_dir)
+    types, dates = b.crime_types.select("crime_type_id"), b.dates.select("date_id")
+    shared = {"crime_type_id": types, "date_id": dates, "loc_id": b.locations.select("loc_id")}
+    return analysis.foreign_key_audit({
+        "lake_fact": (b.lake_fact, shared | {"updated_on": dates}),
+        "harbor_keyed": (b.harbor_keyed, shared | {"ra_id": b.reporting_areas.select("ra_id")}),
+        "common_fact": (b.common_fact, shared | {"city_id": b.cities.select("city_id")})})
 
 
 def audit_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

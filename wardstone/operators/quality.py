@@ -7,7 +7,8 @@ and be stored next to it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,11 +73,28 @@ def is_missing(col: str) -> Column:
     return F.col(col).isNull()
 
 
-def count_missing_refs(fact: DataFrame, column: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """One row: rows whose non-NULL ``column`` has no member, and NULL rows."""
-    members = dim.select(F.col(dim_key).alias("_member")).distinct().withColumn("_hit", F.lit(True))
-    joined = fact.select(F.col(column).alias("_k")).join(members, F.col("_k") == F.col("_member"), "left")
-    return joined.agg(
-        F.count_if(F.col("_k").isNotNull() & F.col("_hit").isNull()).cast("long").alias("missing_keys"),
-        F.count_if(F.col("_k").isNull()).cast("long").alias("null_keys"),
-    )
+def count_missing_refs(fact: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
+    """Per key column of ``fact``: rows whose key has no member, and rows without a key.
+
+    ``members`` maps each key column to the ids of its dimension (one column,
+    repeats allowed).  The fact is read once, and its keys are counted by value
+    before they are looked up, so a busy key reaches the join as one row.
+    Returns key_column, missing_keys, null_keys; zeros are kept.
+    """
+    keys = fact.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("key_column"), F.col(c).cast("long").alias("key")) for c in members])).alias("k"))
+    counted = keys.groupBy("k.key_column", "k.key").agg(F.count(F.lit(1)).alias("rows"))
+    known = reduce(DataFrame.unionByName, [
+        ids.select(F.lit(c).alias("key_column"), F.col(ids.columns[0]).cast("long").alias("key")).distinct()
+        for c, ids in members.items()]).withColumn("known", F.lit(True))
+    looked_up = counted.join(known, ["key_column", "key"], "left")
+
+    def rows(column: str, condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when((F.col("key_column") == column) & condition, F.col("rows"))), F.lit(0))
+
+    absent = F.col("key").isNull()
+    totals = looked_up.agg(*[total for c in members for total in (
+        rows(c, ~absent & F.col("known").isNull()).alias(f"missing {c}"), rows(c, absent).alias(f"null {c}"))])
+    return totals.select(F.stack(F.lit(len(members)), *[
+        x for c in members for x in (F.lit(c), F.col(f"missing {c}"), F.col(f"null {c}"))
+    ]).alias("key_column", "missing_keys", "null_keys"))

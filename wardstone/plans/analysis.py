@@ -108,14 +108,11 @@ def quarantine(lake: DataFrame, harbor: DataFrame) -> DataFrame:
     return quarantine_lake(lake).unionByName(quarantine_harbor(harbor))
 
 
-def foreign_key_audit(checks: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
-    """(fact, key_column, missing_keys, null_keys) for each (fact, column, dim, dim key)."""
-    out = None
-    for fact_name, fact, column, dim, dim_key in checks:
-        row = (quality.count_missing_refs(fact, column, dim, dim_key)
-               .select(F.lit(fact_name).alias("fact"), F.lit(column).alias("key_column"), "*"))
-        out = row if out is None else out.unionByName(row)
-    return out
+def foreign_key_audit(checks: dict[str, tuple[DataFrame, dict[str, DataFrame]]]) -> DataFrame:
+    """(fact, key_column, missing_keys, null_keys) for each fact and the dimension ids of its key columns."""
+    return reduce(DataFrame.unionByName, [
+        quality.count_missing_refs(fact, members).select(F.lit(name).alias("fact"), "*")
+        for name, (fact, members) in checks.items()])
 
 
 # Declared constraints of the warehouse tables: (table, columns), or (table, column, characters).
