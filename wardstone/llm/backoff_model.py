@@ -33,7 +33,7 @@ BLOCK_TOKENS = 700_000
 # Words and pairs, as often as blocks ask for them, whose counts one task adds up at a time.
 RANGE_KEYS = 2_000_000
 # A word's state reads on as if the state without history had been seen in it so many times.
-FAILURE_COUNT = 4.0
+FAILURE_COUNT = 64.0
 # Added to every word's count, also to that of a word never seen.
 ADDED = 0.1
 
