@@ -83,11 +83,25 @@ class TableStore:
             return []
         return marker[1].split("\t")
 
-    def committed_paths(self, name: str) -> list[str]:
-        """Folders of every committed version, oldest first (for append-only tables)."""
+    def committed_paths(self, name: str, after: int = 0) -> list[str]:
+        """Folders of every version committed since version ``after``, oldest first (for append-only tables)."""
         base = f"{self.root}/{name}"
         return [self._read_text(f"{base}/{_MARK}{v:08d}").split("\n")[0].strip().split("\t")[-1]
-                for v in self.versions(name)]
+                for v in self.versions(name) if v > after]
+
+    def is_committed(self, name: str, version: int) -> bool:
+        return self._exists(f"{self.root}/{name}/{_MARK}{version:08d}")
+
+    def publish_version(self, name: str, version: int, df: DataFrame) -> None:
+        """Writes ``df`` as the given version, unless that one is committed already.
+
+        A caller that derives the version from its input may so repeat itself
+        after a crash.  The marker names just this version's folder.
+        """
+        if not self.is_committed(name, version):
+            path = f"{self.root}/{name}/{_FOLDER}=v{version:08d}-{uuid.uuid4().hex[:8]}"
+            df.write.parquet(path)
+            self._write_text(f"{self.root}/{name}/{_MARK}{version:08d}", path)
 
     def read(self, name: str) -> DataFrame | None:
         paths = self.current_paths(name)

@@ -2,7 +2,7 @@
 
 Each stream reads arriving Parquet extract files and hands every micro-batch
 to ``foreachBatch``.  A batch's output is written to a fresh folder and then
-committed with a marker that records the batch id (see
+committed with a marker that is named for the batch id (see
 :class:`wardstone.sources.store.TableStore`); a batch replayed after a crash
 finds its marker and writes nothing, and a batch that failed halfway left no
 marker, so its partial folder is never read.  Together with the query's
@@ -12,6 +12,8 @@ Counts keep no watermark: late rows, even months late, update their window,
 and the state holds one small row per (city, window), which grows with the
 covered time span, not with the data volume.  The latest-record upsert keeps
 one state row per record id in the state store and emits only changed ids.
+From time to time these changes are merged, so that reading the result does not
+go through all batches since the stream began.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from wardstone.sources.store import TableStore
 
 # Bits left for row numbers inside one micro-batch of a streamed staging id.
 BATCH_SHIFT = 40
+# Batches of changes that are read one by one before they are merged into one table.
+MERGE_AFTER = 20
 
 
 def read_stream(spark: SparkSession, pattern: str, schema, files_per_batch: int = 1000) -> DataFrame:
@@ -48,9 +52,7 @@ def run_until_caught_up(df: DataFrame, checkpoint: str, handle: Callable[[DataFr
 
 
 def _append_once(store: TableStore, name: str, batch_id: int, df: DataFrame) -> None:
-    key = f"batch-{batch_id}"
-    if not store.batch_applied(name, key):
-        store.publish_with(name, df.write.parquet, batch_key=key)
+    store.publish_version(name, batch_id + 1, df)
 
 
 def read_appended(store: TableStore, name: str, schema) -> DataFrame:
@@ -115,14 +117,26 @@ def _running_aggregate(spark: SparkSession, aggregated: DataFrame, keys: list[st
     reading takes, per key, the values of the last batch that touched it.
     """
     store = TableStore(spark, root)
+    schema = T.StructType([*aggregated.schema.fields, T.StructField("_batch", T.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _append_once(store, "updates", batch_id, batch.withColumn("_batch", F.lit(batch_id).cast("long")))
 
+    def latest_of(updates: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct(*values, "_batch"), "_batch").alias("_last")
+        return updates.groupBy(*keys).agg(last).select(*keys, "_last.*").select(schema.fieldNames())
+
     run_until_caught_up(aggregated, f"{root}/_checkpoint", handle, output_mode="update")
-    updates = read_appended(store, "updates", aggregated.schema.add("_batch", "long"))
-    last = F.max_by(F.struct(*values), "_batch").alias("_last")
-    return updates.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{v}").alias(v) for v in values])
+    merged = max(store.versions("merged"), default=0)  # numbered like the last batch in it
+    paths = store.committed_paths("merged", merged - 1) + store.committed_paths("updates", merged)
+    if not paths:
+        return spark.createDataFrame([], schema).drop("_batch")
+    found = latest_of(spark.read.schema(schema).parquet(*paths))
+    if len(paths) > MERGE_AFTER:
+        merged = store.versions("updates")[-1]
+        store.publish_version("merged", merged, found)
+        found = spark.read.schema(schema).parquet(*store.committed_paths("merged", merged - 1))
+    return found.drop("_batch")
 
 
 def _running_counts(spark: SparkSession, counts: DataFrame, keys: list[str], root: str) -> DataFrame:
