@@ -2,10 +2,10 @@
 
 Shingles are ordered from rare to common.  Two documents that are similar
 enough must then share some of their first (rarest) shingles.  Documents with
-the same prefix and the same number of shingles are collapsed into one group,
-and groups are compared: one whose prefix shares too few shingles with any other
-is out, unless it holds different texts itself.  The rest are linked through
-their shared shingles, expanded into their members, and every member's whole
+the same prefix and the same number of shingles are collapsed into one group.
+Pairs of groups are filtered by their sizes and by how many shingles their
+prefixes share; shingles that very many groups share link these without forming
+pairs.  Linked groups are expanded into their members, and every member's whole
 shingle set is verified.
 """
 
@@ -26,8 +26,11 @@ from wardstone.session import write_and_read
 
 # Slots in which words are counted to tell rare from common ones (512 kB in every task).
 SLOTS = 1 << 16
-# Distinct texts verified together; larger groups are split into blocks, and all pairs of blocks are verified.
+# Groups that share a shingle are paired up to this number; more of them are linked to the smallest one instead.
+PAIRED = 16
+# Distinct texts verified together, and their bytes; larger clusters are split into blocks that meet in pairs.
 BLOCK = 1000
+BLOCK_BYTES = 4 << 20
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -67,7 +70,7 @@ def _common(n, percent: int):
 
 
 def signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """For each document: ``n`` shingles, a hash of the whole set, and its prefix, rarest shingles first.
+    """For each document: ``n`` shingles, a hash of the whole set, its prefix (rarest shingles first) and its bytes.
 
     A shingle is as rare as its rarest word.
     """
@@ -76,7 +79,8 @@ def signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
     def sign(batches):
         for batch in slices(batches):
             n, whole, prefixes = [], [], []
-            hashes, at = word_hashes(*text_buffer(batch.column("text")))
+            data, offsets = text_buffer(batch.column("text"))
+            hashes, at = word_hashes(data, offsets)
             ranks = rank[_slots(hashes)]
             for first, last in zip(at[:-1], at[1:], strict=True):
                 found, place = np.unique(shingles(hashes[first:last], words), return_index=True)
@@ -91,9 +95,10 @@ def signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 n.append(len(found))
                 whole.append(int(mix(np.array([mix(found).sum() + np.uint64(len(found))]))[0].view(np.int64)))
             groups = [_group(size, prefix) for size, prefix in zip(n, prefixes, strict=True)]
-            yield {"doc_id": batch.column("doc_id"), "n": n, "whole": whole, "group": groups, "prefix": prefixes}
+            yield {"doc_id": batch.column("doc_id"), "n": n, "whole": whole, "group": groups, "prefix": prefixes,
+                   "size": np.diff(offsets)}
 
-    return map_batches(texts, sign, "doc_id long, n long, whole long, group long, prefix array<long>")
+    return map_batches(texts, sign, "doc_id long, n long, whole long, group long, prefix array<long>, size long")
 
 
 def _group(size: int, prefix: np.ndarray) -> int:
@@ -103,6 +108,25 @@ def _group(size: int, prefix: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].view(np.int64))
 
 
+def similar_groups(hits: DataFrame, percent: int) -> DataFrame:
+    """Pairs of groups (``a`` and ``b``) of similar size that share enough shingles.
+
+    ``hits`` has ``shingle``, ``group`` and the group's ``n``, with few groups
+    for each shingle.  Versions of one text share most of their shingles, so
+    shingles with the same groups are counted first and paired once.
+    """
+    lists = hits.groupBy("shingle").agg(F.array_sort(F.collect_list(F.struct("group", "n"))).alias("groups"))
+    pairs = (lists.groupBy("groups").agg(F.count(F.lit(1)).alias("shared"))
+             .select("groups", "shared", F.posexplode("groups").alias("at", "one"))
+             .select("one", "shared", F.explode(F.slice("groups", F.col("at") + 2, F.size("groups"))).alias("other"))
+             .select(F.col("one.group").alias("a"), F.col("other.group").alias("b"), "shared",
+                     F.least("one.n", "other.n").alias("n"), F.greatest("one.n", "other.n").alias("larger"))
+             .where(F.col("n") * 100 >= F.col("larger") * percent))
+    needed = F.ceil(F.col("n") * percent / 100)
+    least = F.least(F.floor((F.col("n") - needed) / 2) + 2, needed)
+    return pairs.groupBy("a", "b", "n").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= least).select("a", "b")
+
+
 def candidate_clusters(groups: DataFrame, percent: int) -> DataFrame:
     """``group`` and ``cluster``: similar documents are always in groups of one cluster.
 
@@ -110,19 +134,21 @@ def candidate_clusters(groups: DataFrame, percent: int) -> DataFrame:
     """
     index = groups.select("group", F.explode("prefix").alias("shingle"))
     shared = index.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    hits = write_and_read(index.join(shared.select("shingle"), "shingle"), "hits")
+    hits = write_and_read(index.join(shared, "shingle"), "hits")
     # Similar documents share at least this many prefix shingles; the smaller one may have fewer to share.
     smaller = F.floor(F.col("n") * percent / 100)
     least = F.least(F.floor((smaller - F.ceil(smaller * percent / 100)) / 2) + 2, F.floor(smaller * percent / 100))
     able = (hits.groupBy("group").count().join(groups.select("group", "n"), "group")
             .where(F.col("count") >= least).select("group", "n"))
+    hits = write_and_read(hits.join(able, "group"), "hits")
+    pairs = similar_groups(hits.where(F.col("groups") <= PAIRED), percent)
     # Similar documents also have similar sizes: their bands are equal or neighbours.
     band = F.floor(F.log("n") / math.log(100 / percent + 1e-9)).cast("int")
-    hits = write_and_read(hits.join(able, "group").select(
-        "group", "shingle", F.explode(F.array(band, band + 1)).alias("band")), "hits")
-    hubs = hits.groupBy("shingle", "band").agg(F.min("group").alias("hub"))
-    edges = hits.join(hubs, ["shingle", "band"]).select(F.col("group").alias("a"), F.col("hub").alias("b"))
-    return connected_components(edges).select(F.col("node").alias("group"), F.col("component").alias("cluster"))
+    common = hits.where(F.col("groups") > PAIRED).select("group", "shingle", F.explode(F.array(band, band + 1)).alias("band"))
+    hubs = common.groupBy("shingle", "band").agg(F.min("group").alias("hub"))
+    edges = common.join(hubs, ["shingle", "band"]).select(F.col("group").alias("a"), F.col("hub").alias("b"))
+    return connected_components(pairs.unionAll(edges)).select(
+        F.col("node").alias("group"), F.col("component").alias("cluster"))
 
 
 def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -154,13 +180,18 @@ def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def blocks_of(members: DataFrame) -> DataFrame:
+    """``members`` (``cluster``, ``doc_id``, ``size`` in bytes) with the number of blocks of their cluster."""
+    blocks = members.groupBy("cluster").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_BYTES)).cast("int").alias("blocks"))
+    return members.join(blocks, "cluster").select("cluster", "doc_id", "blocks")
+
+
 def verified_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between similar texts of a cluster; ``texts`` has ``cluster``, ``doc_id`` and ``text``."""
-    sizes = texts.groupBy("cluster").count().select(
-        "cluster", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    blocks = texts.join(sizes, "cluster").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    """Links between similar texts of a cluster; ``texts`` has ``cluster``, ``blocks``, ``doc_id`` and ``text``."""
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     # Every block meets every other one, and itself.
-    pairs = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    pairs = texts.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "text")
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
@@ -188,14 +219,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     signed = write_and_read(signatures(texts, words, percent), "signatures")
     # Documents with equal sets are one from here on, named by the smallest id.
     sets = write_and_read(signed.where("n > 0").groupBy("whole").agg(
-        F.min("doc_id").alias("first"), F.min("group").alias("group")), "sets")
+        F.min("doc_id").alias("first"), F.min("group").alias("group"), F.max("size").alias("size")), "sets")
     groups = signed.where("n > 0").dropDuplicates(["group"]).select("group", "n", "prefix")
     # Different sets of one group may be similar too, also if the group meets no other.
     crowded = sets.where("first IS NOT NULL").groupBy("group").count().where("count > 1").select("group")
     clusters = candidate_clusters(groups, percent).join(crowded, "group", "full").select(
         "group", F.coalesce("cluster", "group").alias("cluster"))
-    members = sets.where("first IS NOT NULL").join(clusters, "group").select("cluster", F.col("first").alias("doc_id"))
-    members = broadcast_if_small(write_and_read(members, "members"))
+    members = sets.where("first IS NOT NULL").join(clusters, "group").select(
+        "cluster", F.col("first").alias("doc_id"), "size")
+    members = broadcast_if_small(write_and_read(blocks_of(write_and_read(members, "members")), "members"))
     links = verified_links(texts.where("doc_id IS NOT NULL").join(members, "doc_id"), words, percent)
     components = connected_components(links)
     named = sets.join(components, F.col("first") == F.col("node"), "left").select(
