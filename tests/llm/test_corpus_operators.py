@@ -89,6 +89,21 @@ def test_a_passage_that_unrelated_texts_share_does_not_bring_them_together(spark
     assert named[0] == named[12] != named[5] == named[13]
 
 
+def test_frequent_passages_do_not_chain_unrelated_texts(spark):
+    # All share one notice, and each shares a remark with the next one: too little to be similar, however many do.
+    dice = random.Random(2)
+    notice = " ".join(f"notice{k}" for k in range(14))
+    remarks = [" ".join(f"remark{i}x{k}" for k in range(9)) for i in range(41)]
+    texts = [" ".join([notice, *dice.choices(WORDS, k=80), remarks[i], *dice.choices(WORDS, k=80), remarks[i + 1]])
+             for i in range(40)]
+    texts.append(f"{texts[7]} end")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = near_duplicates.signatures(rows, 5, 80)
+    clusters = {r.group: r.cluster for r in near_duplicates.candidate_clusters(groups, 80).collect()}
+    named = {r.doc_id: clusters.get(r.group) for r in groups.collect()}
+    assert {i for i, cluster in named.items() if cluster is not None} == {7, 40}
+
+
 @pytest.mark.parametrize("paired", [1, 4, 1000])
 def test_links_do_not_depend_on_how_groups_meet(spark, monkeypatch, paired):
     monkeypatch.setattr(near_duplicates, "PAIRED", paired)

@@ -16,7 +16,7 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstone.llm.components import connected_components
@@ -108,23 +108,51 @@ def _group(size: int, prefix: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].view(np.int64))
 
 
+def _least_shared(n: Column, percent: int) -> Column:
+    """Prefix shingles that a group of ``n`` shares at least with any similar one, whose size may be smaller."""
+    smaller = F.floor(n * percent / 100)
+    needed = F.ceil(smaller * percent / 100)
+    return F.greatest(F.least(F.floor((smaller - needed) / 2) + 2, smaller), F.lit(1))
+
+
 def similar_groups(hits: DataFrame, percent: int) -> DataFrame:
-    """Pairs of groups (``a`` and ``b``) of similar size that share enough shingles.
+    """Pairs of groups (``a`` and ``b``) of similar size that may share enough shingles.
 
     ``hits`` has ``shingle``, ``group`` and the group's ``n``, with few groups
-    for each shingle.  Versions of one text share most of their shingles, so
-    shingles with the same groups are counted first and paired once.
+    for each shingle.  ``common`` is how many shingles the group has besides,
+    any of which a pair may share too.  Versions of one text share most of their
+    shingles, so shingles with the same groups are counted first and paired once.
     """
-    lists = hits.groupBy("shingle").agg(F.array_sort(F.collect_list(F.struct("group", "n"))).alias("groups"))
+    lists = hits.groupBy("shingle").agg(F.array_sort(F.collect_list(F.struct("group", "n", "common"))).alias("groups"))
     pairs = (lists.groupBy("groups").agg(F.count(F.lit(1)).alias("shared"))
              .select("groups", "shared", F.posexplode("groups").alias("at", "one"))
              .select("one", "shared", F.explode(F.slice("groups", F.col("at") + 2, F.size("groups"))).alias("other"))
              .select(F.col("one.group").alias("a"), F.col("other.group").alias("b"), "shared",
-                     F.least("one.n", "other.n").alias("n"), F.greatest("one.n", "other.n").alias("larger"))
+                     F.least("one.n", "other.n").alias("n"), F.greatest("one.n", "other.n").alias("larger"),
+                     F.least("one.common", "other.common").alias("common"))
              .where(F.col("n") * 100 >= F.col("larger") * percent))
     needed = F.ceil(F.col("n") * percent / 100)
     least = F.least(F.floor((F.col("n") - needed) / 2) + 2, needed)
-    return pairs.groupBy("a", "b", "n").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= least).select("a", "b")
+    return (pairs.groupBy("a", "b", "n", "common").agg(F.sum("shared").alias("shared"))
+            .where(F.col("shared") + F.col("common") >= least).select("a", "b"))
+
+
+def crowded_groups(common: DataFrame, percent: int) -> DataFrame:
+    """Links (``a`` and ``b``) between groups that may be similar though they share no rare shingle.
+
+    ``common`` has the shingles that many groups share.  Such groups must share
+    ``_least_shared`` of these, so a group with fewer is left out, and of the
+    others' shingles all but so many, the rarest first, are enough to meet by.
+    """
+    least = _least_shared(F.col("n"), percent)
+    met = (common.where(F.col("common") >= least).groupBy("group", "n", "common")
+           .agg(F.array_sort(F.collect_list(F.struct("groups", "shingle"))).alias("found"))
+           .select("group", "n", F.explode(F.slice("found", F.lit(1), (F.col("common") - least + 1).cast("int"))).alias("hit")))
+    # Similar documents also have similar sizes: their bands are equal or neighbours.
+    band = F.floor(F.log("n") / math.log(100 / percent + 1e-9)).cast("int")
+    met = write_and_read(met.select("group", "hit.shingle", F.explode(F.array(band, band + 1)).alias("band")), "crowded")
+    hubs = met.groupBy("shingle", "band").agg(F.min("group").alias("hub"))
+    return met.join(hubs, ["shingle", "band"]).select(F.col("group").alias("a"), F.col("hub").alias("b"))
 
 
 def candidate_clusters(groups: DataFrame, percent: int) -> DataFrame:
@@ -132,22 +160,15 @@ def candidate_clusters(groups: DataFrame, percent: int) -> DataFrame:
 
     ``groups`` has one row for each group, with ``group``, ``n`` and ``prefix``.
     """
-    index = groups.select("group", F.explode("prefix").alias("shingle"))
+    index = groups.select("group", "n", F.explode("prefix").alias("shingle"))
     shared = index.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
     hits = write_and_read(index.join(shared, "shingle"), "hits")
-    # Similar documents share at least this many prefix shingles; the smaller one may have fewer to share.
-    smaller = F.floor(F.col("n") * percent / 100)
-    least = F.least(F.floor((smaller - F.ceil(smaller * percent / 100)) / 2) + 2, F.floor(smaller * percent / 100))
-    able = (hits.groupBy("group").count().join(groups.select("group", "n"), "group")
-            .where(F.col("count") >= least).select("group", "n"))
+    able = (hits.groupBy("group", "n").agg(F.count(F.lit(1)).alias("hits"), F.count_if(F.col("groups") > PAIRED).alias("common"))
+            .where(F.col("hits") >= _least_shared(F.col("n"), percent)).select("group", "common"))
     hits = write_and_read(hits.join(able, "group"), "hits")
     pairs = similar_groups(hits.where(F.col("groups") <= PAIRED), percent)
-    # Similar documents also have similar sizes: their bands are equal or neighbours.
-    band = F.floor(F.log("n") / math.log(100 / percent + 1e-9)).cast("int")
-    common = hits.where(F.col("groups") > PAIRED).select("group", "shingle", F.explode(F.array(band, band + 1)).alias("band"))
-    hubs = common.groupBy("shingle", "band").agg(F.min("group").alias("hub"))
-    edges = common.join(hubs, ["shingle", "band"]).select(F.col("group").alias("a"), F.col("hub").alias("b"))
-    return connected_components(pairs.unionAll(edges)).select(
+    links = crowded_groups(hits.where(F.col("groups") > PAIRED), percent)
+    return connected_components(pairs.unionAll(links)).select(
         F.col("node").alias("group"), F.col("component").alias("cluster"))
 
 
