@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from wardstone.operators.lookup import scalar_lookup
-from wardstone.operators.numbering import number_by_position
+from wardstone.operators.numbering import number_by_position, rows_with_ids
 from wardstone.plans import handoff, staging
 from wardstone.plans.build import build_for
 from wardstone.sources.csv_io import load_checked, read_loaded
@@ -61,6 +61,24 @@ def test_numbering_of_groups_with_and_without_gaps(spark):
         assert sorted((r.n, r.g, r.p) for r in got.collect()) == [(k + 11, *r) for k, r in enumerate(held)]
 
 
+def test_rows_of_mixed_files_are_numbered_in_place(spark, small_dir):
+    raw = build_for(spark, small_dir).lake_raw
+    numbered = number_by_position(staging.lake_values(raw), ["file_year", SOURCE_FILE], SOURCE_ROW, "n")
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and " Exchange" not in plan.replace("BroadcastExchange", "")
+    held = sorted((r.file_year, r[SOURCE_FILE], r[SOURCE_ROW], r.n) for r in numbered.collect())
+    assert [r[3] for r in held] == list(range(1, raw.count() + 1))
+
+
+def test_rows_are_picked_by_id_in_place(spark):
+    rows = spark.range(100_000).withColumn("text", F.lit("x"))
+    ids = spark.range(0, 100_000, 7)
+    picked, rest = (rows_with_ids(rows, ids, "id", present) for present in (True, False))
+    assert " Exchange" not in picked._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange", "")
+    assert {r.id for r in picked.collect()} == set(range(0, 100_000, 7))
+    assert rest.count() == 100_000 - ids.count() and rest.where("id % 7 = 0").isEmpty()
+
+
 def test_scalar_lookup(spark):
     months = spark.createDataFrame([(2024, 1, 7), (2024, 2, 8), (2024, 2, 9)], "year int, month int, month_id long")
     dates = spark.createDataFrame([(1, 2024, 1), (2, 2024, 3), (3, None, 1), (4, 2024, 2)], "date_id long, year int, month int")

@@ -2,9 +2,8 @@
 
 Staging keeps every raw row (nothing is dropped or deduplicated), parses the
 occurrence text into wall-clock timestamps, derives date parts, turns flags
-into 0/1 and numbers rows in source order.  Only the numbering of files that mix
-extract years shuffles (see :func:`number_by_position`); the rest is one
-projection inside the scan's code-generated stage.
+into 0/1 and numbers rows in source order.  Rows stay in the task that read them,
+also in files that mix extract years (see :func:`number_by_position`).
 """
 
 from __future__ import annotations
