@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstone.operators.numbering import rows_with_ids
 from wardstone.plans import analysis, handoff, incidents, patterns, reports, staging, summaries
 from wardstone.plans import members as mem
 from wardstone.plans.build import build_for
@@ -127,7 +128,7 @@ def key_lake_incidents(spark: SparkSession, data_dir: str, root: str | None = No
     The rows that the deduplication removes are stored as ``lake_removed`` in ``root``.
     """
     b = build_for(spark, data_dir)
-    removed = b.lake_keyed_all.join(b.lake_keyed, "staging_id", "left_anti").select("staging_id", "id", *LAKE_KEYS)
+    removed = rows_with_ids(b.lake_keyed_all, b.lake_keyed, "staging_id", present=False).select("staging_id", "id", *LAKE_KEYS)
     TableStore(spark, root or scratch_dir(spark, "tables")).publish("lake_removed", removed)
     return b.lake_keyed.select("staging_id", "id", *LAKE_KEYS)
 

@@ -5,9 +5,9 @@ dimension to one row per match key, then left-joins it, so the staged row
 count never changes and a miss stays NULL.  Dimensions are small,
 materialised tables, so the planner broadcasts them after checking their
 size; the incident side never shuffles for a lookup.  The lake deduplication
-is a grouped ``min`` over a struct that starts with the staging id: it
-aggregates partially on the map side, so a hot key combination (e.g. all rows
-with a NULL key) never lands in one task.
+shuffles only keys and staging ids: it is a grouped ``min`` that aggregates
+partially on the map side, so a hot key combination (e.g. all rows with a NULL
+key) never lands in one task, and the rows are then picked where they are.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wardstone.functions.expressions import blank_if_null
 from wardstone.operators.lookup import lookup_key, scalar_lookup
+from wardstone.operators.numbering import rows_with_ids
 from wardstone.operators.quality import LoadRefused
 
 LAKE_KEYS = ["crime_type_id", "date_id", "updated_on_id", "loc_id"]
@@ -56,9 +57,8 @@ def lake_lookups(lake: DataFrame, crime_types: DataFrame, dates: DataFrame,
 
 def dedupe_lake(keyed: DataFrame) -> DataFrame:
     """Keeps the lowest staging id per combination of the four keys (NULLs equal)."""
-    first = F.min(F.struct("staging_id", *LAKE_CARRY)).alias("_first")
-    return (keyed.groupBy(*LAKE_KEYS).agg(first)
-            .select(F.col("_first.staging_id"), *LAKE_KEYS, *[F.col(f"_first.{c}") for c in LAKE_CARRY]))
+    first = keyed.groupBy(*LAKE_KEYS).agg(F.min("staging_id").alias("staging_id"))
+    return rows_with_ids(keyed, first, "staging_id").select("staging_id", *LAKE_KEYS, *LAKE_CARRY)
 
 
 def harbor_lookups(harbor: DataFrame, crime_types: DataFrame, dates: DataFrame,
