@@ -74,7 +74,8 @@ def test_rows_are_picked_by_id_in_place(spark):
     rows = spark.range(100_000).withColumn("text", F.lit("x"))
     ids = spark.range(0, 100_000, 7)
     picked, rest = (rows_with_ids(rows, ids, "id", present) for present in (True, False))
-    assert " Exchange" not in picked._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange", "")
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(" Exchange ") == 1 and plan.index("BroadcastExchange") < plan.index(" Exchange ")  # only the ids'
     assert {r.id for r in picked.collect()} == set(range(0, 100_000, 7))
     assert rest.count() == 100_000 - ids.count() and rest.where("id % 7 = 0").isEmpty()
 
