@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import math
 import re
+import shutil
 from decimal import Decimal
 from fractions import Fraction
 
@@ -119,6 +120,20 @@ def test_planted_typing_errors(spark):
     assert {s for _, s in found} == {"OAKK ST", "Oak  st", "OK ST", " OAK ST"}
 
 
+def test_street_corrections_read_the_harbor_feed_alone(spark, folder, tmp_path):
+    copy = shutil.copytree(folder, tmp_path / "copy")
+    jobs.street_spelling_corrections(spark, str(copy)).collect()
+    assert not {"lake", "incidents"} & set(vars(build_for(spark, str(copy))))
+
+
+def test_many_streets_that_differ_in_one_place(spark):
+    # made-up streets
+    streets = [f"OAK {chr(0x4E00 + k)} ST" for k in range(300)] + ["OAK  ST", "OAK \u4E05 ST"] * 10 + ["OAK \u4E09 ST"] * 9
+    table = spark.createDataFrame([(1, "D", s) for s in streets], "city_id int, district string, street string")
+    found = {(r[0], r[1]): tuple(r)[2:] for r in patterns.street_corrections(table).collect()}
+    assert found == corrections([("D", s) for s in streets]) and len(found) > 290
+
+
 def test_hotspot_areas(spark, folder):
     rows = [tuple(r) for r in patterns.incident_positions(*(getattr(build_for(spark, folder), f) for f in (
         "harbor_raw", "lake_raw"))).collect()]

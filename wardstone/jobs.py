@@ -548,7 +548,7 @@ def crime_hotspot_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harbor street spellings that are probably variants or typing errors of another one."""
-    return patterns.street_corrections(build_for(spark, data_dir).incidents)
+    return patterns.street_corrections(incidents.harbor_incidents(build_for(spark, data_dir).harbor_raw))
 
 
 def unusual_crime_days(spark: SparkSession, data_dir: str) -> DataFrame:

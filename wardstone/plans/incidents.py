@@ -21,24 +21,30 @@ from wardstone.sources.feeds import HARBOR_SCHEMA
 REPEAT_DAYS = 14
 
 
-def conformed_incidents(harbor_raw: DataFrame, lake: DataFrame) -> DataFrame:
-    """One row per harbor offense and per lake record, in a common layout.
+def harbor_incidents(harbor_raw: DataFrame) -> DataFrame:
+    """One row per harbor offense, in the layout of both cities' incidents.
 
-    Harbor rows that differ only in ``_id`` are exported copies of one offense,
-    which keeps its lowest id.  A lake record counts in its latest version.
-    Rows whose occurrence does not parse stay, with a NULL time.
+    Rows that differ only in ``_id`` are exported copies of one offense, which keeps its lowest id.
     """
     values = [name for name in HARBOR_SCHEMA.fieldNames() if name != "_id"]
     offenses = harbor_raw.groupBy(*values).agg(F.min("_id").alias("source_id"))
-    harbor = offenses.select(
+    return offenses.select(
         F.lit(HARBOR_CITY).alias("city_id"), "source_id", F.col("incident_number").alias("case_number"),
         parse_iso_clock(F.col("occurred_on_date")).alias("occurred_at"), F.col("offense_code").alias("crime_code"),
         F.col("offense_description").alias("crime_description"), "district", "street")
+
+
+def conformed_incidents(harbor_raw: DataFrame, lake: DataFrame) -> DataFrame:
+    """One row per harbor offense and per lake record, in a common layout.
+
+    A lake record counts in its latest version.  Rows whose occurrence does
+    not parse stay, with a NULL time.
+    """
     records = latest_records(lake).select(
         F.lit(LAKE_CITY).alias("city_id"), F.col("id").alias("source_id"), "case_number",
         F.col("date").alias("occurred_at"), F.col("iucr").alias("crime_code"), "crime_description", "district",
         F.col("block").alias("street"))
-    return harbor.unionByName(records)
+    return harbor_incidents(harbor_raw).unionByName(records)
 
 
 def weekly_analysis(incidents: DataFrame) -> DataFrame:

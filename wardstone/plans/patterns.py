@@ -101,8 +101,8 @@ def street_corrections(incidents: DataFrame, times: int = 10) -> DataFrame:
 
     Spellings that differ only in case or spaces are variants of the most
     frequent of them.  One wrong character makes a spelling an error for a
-    street with the same last word and at least ``times`` the incidents.  Such
-    pairs are found by what is left when any one character is taken away.
+    street with the same last word and at least ``times`` the incidents (see
+    :func:`_best_neighbour`).
     """
     plain = F.regexp_replace(F.trim(F.translate("street", _SMALL, _CAPITAL)), " +", " ")
     spelled = write_and_read(
@@ -111,15 +111,7 @@ def street_corrections(incidents: DataFrame, times: int = 10) -> DataFrame:
     # The best spelling of each plain form: most incidents, then first in byte order.
     order = F.struct((-F.col("incidents")).alias("less"), "street")
     best = write_and_read(spelled.groupBy("district", "plain").agg(F.min(order).alias("best")), "best")
-    places = F.sequence(F.lit(1), F.greatest(F.length("plain"), F.lit(1)))
-    parts = F.array_distinct(F.concat(F.array("plain"), F.transform(places, lambda at: F.concat(
-        F.substring("plain", F.lit(1), at - 1), F.substring("plain", at + 1, F.length("plain"))))))
-    keyed = best.withColumn("part", F.explode(parts))
-    last_word = F.substring_index("plain", " ", -1)
-    a = keyed.select("district", "part", F.col("plain").alias("a"), last_word.alias("word"))
-    b = keyed.select("district", "part", F.col("plain").alias("b"), last_word.alias("word"), "best")
-    near = (a.join(b, ["district", "part", "word"]).where(F.levenshtein("a", "b") == 1)
-            .groupBy("district", F.col("a").alias("plain")).agg(F.min("best").alias("near")))
+    near = _best_neighbour(best)
     found = spelled.join(best, ["district", "plain"]).join(near, ["district", "plain"], "left")
     suggested = F.when(F.col("best.street") != F.col("street"), F.col("best")).when(
         -F.col("near.less") >= times * F.col("incidents"), F.col("near"))
@@ -127,6 +119,33 @@ def street_corrections(incidents: DataFrame, times: int = 10) -> DataFrame:
         "district", "street", "incidents", F.col("s.street").alias("suggested_street"), (-F.col("s.less")).alias("suggested_incidents"))
 
 
+def _best_neighbour(best: DataFrame) -> DataFrame:
+    """For each ``plain`` street, the least ``best`` of those in its district that one character separates from it.
+
+    Both have the same last word.  Streets that differ in one place are equal
+    without that place; a street with one character more is equal to the other
+    without it.  So each street is listed under what is left when any one
+    character is taken away, and under itself.  A group needs only its two
+    least members to serve all others: no pairs are built, however many
+    streets are alike.
+    """
+    whole = best.select("district", "plain", "best", F.substring_index("plain", " ", -1).alias("word"))
+    left = whole.where(F.length("plain") > 0).withColumn("at", F.explode(F.sequence(F.lit(1), F.length("plain")))).withColumn(
+        "part", F.concat(F.expr("substring(plain, 1, at - 1)"), F.expr("substring(plain, at + 1)")))
+    group = ["district", "word", "part"]
+    # One character replaced: the least member, or for that one the next.
+    in_order = Window.partitionBy(*group, "at").orderBy("best", "plain")
+    replaced = left.select("district", "plain", F.when(F.row_number().over(in_order) > 1, F.first("best").over(in_order)).otherwise(
+        F.lead("best").over(in_order)).alias("near"))
+    # One character more or less: a street and those that become equal to it.
+    named = whole.select("district", "word", F.col("plain").alias("part"), F.col("best").alias("shorter"))
+    pairs = left.join(named, group)
+    longer = pairs.select("district", "plain", F.col("shorter").alias("near"))
+    shorter = pairs.select("district", F.col("part").alias("plain"), F.col("best").alias("near"))
+    return (replaced.unionByName(longer).unionByName(shorter).where("near IS NOT NULL")
+            .groupBy("district", "plain").agg(F.min("near").alias("near")))
+
+
 # ---- unusual days -------------------------------------------------------------------
 def unusual_days(incidents: DataFrame, weeks: int = 13, times: int = 5) -> DataFrame:
     """Every day's incidents of each crime beside their median on that weekday in the ``weeks`` weeks before."""
