@@ -8,6 +8,7 @@ from wardstone.operators.lookup import scalar_lookup
 from wardstone.operators.numbering import number_by_position, rows_with_ids
 from wardstone.plans import handoff, staging
 from wardstone.plans.build import build_for
+from wardstone.sources import csv_io
 from wardstone.sources.csv_io import load_checked, read_loaded
 from wardstone.sources.feeds import SOURCE_FILE, SOURCE_ROW
 from wardstone.sources.store import TableStore
@@ -31,6 +32,14 @@ def test_rows_that_break_a_type_or_a_rule_are_set_aside(spark, tmp_path):
     assert bad.line.strip() == "2024,January,1" and bad.broken[0].rule == "unreadable"
 
 
+def test_large_exports_are_cut_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    rows = spark.range(25).coalesce(1).selectExpr("id", "concat('line\\n', id) AS text")
+    back = csv_io.export_csv(TableStore(spark, str(tmp_path)), "rows", rows)
+    assert len(back.inputFiles()) == 3
+    assert sorted(map(tuple, back.collect())) == [(k, f"line\n{k}") for k in range(25)]
+
+
 def test_handed_over_tables_come_back_whole(spark, data_root, tmp_path):
     build, store = build_for(spark, f"{data_root}/odd"), TableStore(spark, str(tmp_path))
     counts = {r.table_name: r for r in handoff.load_handoff(build, store).collect()}

@@ -33,6 +33,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "multiLine": "true",
 }
+# A field may hold line breaks, so one task reads a file whole: no file gets more rows than this.
+ROWS_PER_FILE = 250_000
 
 
 def _replace_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
@@ -51,8 +53,8 @@ def _unmark_text(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Writes a headed CSV folder at a path that must not exist yet."""
-    _mark_text(df).write.options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    """Writes a folder of headed CSV files, of at most ``ROWS_PER_FILE`` rows each, at a path that must not exist yet."""
+    _mark_text(df).write.options(**CSV_OPTIONS).option("quoteAll", "false").option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
