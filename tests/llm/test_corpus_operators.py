@@ -269,6 +269,18 @@ def test_classifiers_take_odd_texts_and_missing_labels(docs):
     assert {r.predicted for r in toxicity.score_toxicity(docs, clean).collect()} == {0}
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    # made-up texts: bad ones hold more exclamation marks, but not always
+    draw = random.Random(1)
+    rows = [(k, int(k % 3 > 0), " ".join("word"[:draw.randint(1, 4)] + "!" * (draw.random() < (0.2 if k % 3 else 0.5))
+                                         for _ in range(40))) for k in range(9000)]
+    table = spark.createDataFrame(rows, "doc_id long, quality int, text string")
+    for model in (quality.learn_quality(table), quality.learn_quality(table.drop("text"), table.drop("quality"))):
+        scored = quality.score_quality(table, model).toPandas().sort_values("doc_id")
+        assert abs((scored.predicted == 0).sum() - 3000) <= 1
+        assert (scored.predicted == [r[1] for r in rows]).mean() > 0.9
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_dedup.exact_duplicates(none).count() == near_duplicates.near_duplicates(none).count() == 0

@@ -4,7 +4,8 @@ The chance that one document is preferred to another is the logistic function
 of the difference of their scores.  Scores are linear in a text's features, so
 pairs of a good and a bad document teach them through a logistic loss on
 feature differences.  A quantile of the learned scores then separates the share
-of documents that the labels call bad.
+of documents that the labels call bad.  Every labelled text is in a pair and in
+the quantile.
 """
 
 from __future__ import annotations
@@ -13,15 +14,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstone.llm.learning import fit_logistic, labelled_sample, sigmoid
+from wardstone.llm.learning import sigmoid
 from wardstone.llm.tables import map_batches
 from wardstone.llm.words import NOT_SPACE, slices, text_buffer, word_hashes
+from wardstone.operators.numbering import number_rows
+from wardstone.session import write_and_read
 
-# Labelled texts learned from, for each label, and pairs drawn from them.
-TEXTS_PER_LABEL = 2000
+# Few texts are paired several times, to make at least this many pairs.
 PAIRS = 40_000
 # A document is predicted to be good from this score on.
 GOOD = 0.3
@@ -64,41 +69,69 @@ class QualityModel:
 
 
 def learn_quality(labelled: DataFrame, texts: DataFrame | None = None) -> QualityModel:
-    """Fits document scores to preference pairs.
+    """Fits document scores to preference pairs of all labelled texts.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``quality`` (1 good, 0 bad).  At
-    most about ``TEXTS_PER_LABEL`` texts of each label are used.  If one label
-    is missing there are no pairs: every document then scores 1 (no bad
-    example), or 0 (no good one).
+    ``labelled`` has ``doc_id``, ``quality`` (1 good, 0 bad) and ``text``,
+    unless ``texts`` holds the texts by ``doc_id``.  If one label is missing
+    there are no pairs: every document then scores 1 (no bad example), or 0 (no
+    good one).
     """
-    sample, counts = labelled_sample(labelled, "quality", TEXTS_PER_LABEL)
-    if texts is not None:  # the labels' own table: only the sample, which is bounded, meets the texts
-        sample = texts.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "quality")), "doc_id")
+    labelled = labelled.withColumn("quality", F.col("quality").cast("int")).where("quality IN (0, 1)")
+    if texts is None:
+        rows = _described(labelled)
+    else:  # texts stay where they are; their features, which are short, meet the labels
+        rows = _described(texts.withColumn("quality", F.lit(None).cast("int"))).drop("quality").join(
+            labelled.select("doc_id", "quality"), "doc_id")
+    rows = write_and_read(rows, "described")
+    counts = {r[0]: r[1] for r in rows.groupBy("quality").count().collect()}
+    width = len(_MARKS) + 8
+    if len(counts) < 2:
+        return QualityModel(np.zeros(width), np.zeros(width), np.ones(width), np.inf if 0 in counts else -np.inf)
+    moments = rows.select(Summarizer.metrics("mean", "std").summary(array_to_vector("features")).alias("m")).first().m
+    centre, spread = moments["mean"].toArray(), moments["std"].toArray() + 1e-3
+    fit = LogisticRegression(regParam=1e-3, fitIntercept=False, standardization=False, family="binomial")
+    weights = fit.fit(_pairs(rows, counts, spread)).coefficients.toArray()
+    # As many documents score below the threshold as are labelled bad.
+    scores = rows.select(F.aggregate(F.zip_with("features", _numbers(weights / spread), lambda x, w: x * w), F.lit(0.0),
+                                     lambda total, x: total + x).alias("latent"))
+    edge = number_rows(scores, ["latent"], "place").where(F.col("place").isin(counts[0], counts[0] + 1))
+    return QualityModel(weights, centre, spread, edge.agg(F.avg("latent")).first()[0] - float(centre / spread @ weights))
+
+
+def _numbers(values: np.ndarray) -> Column:
+    return F.array(*[F.lit(float(v)) for v in values])
 
+
+def _described(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``quality`` and the features of each text."""
     def describe(batches):
         for batch in slices(batches):
-            yield {"quality": batch.column("quality"), "features": list(text_features(batch.column("text")))}
+            yield {"doc_id": batch.column("doc_id"), "quality": batch.column("quality"),
+                   "features": list(text_features(batch.column("text")).astype(np.float32))}
 
-    rows = map_batches(sample.select("text", F.col("quality").cast("int")), describe,
-                       "quality int, features array<double>").toPandas()
-    width = len(_MARKS) + 8
-    features = np.array(rows["features"].to_list()).reshape(-1, width)
-    good, bad = (features[rows["quality"].to_numpy() == label] for label in (1, 0))
-    if not len(good) or not len(bad):
-        return QualityModel(np.zeros(width), np.zeros(width), np.ones(width),
-                            np.inf if len(bad) else -np.inf)
-    centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
-    good, bad = (good - centre) / spread, (bad - centre) / spread
-    random = np.random.default_rng(0)
-    pairs = (good[random.integers(len(good), size=PAIRS)] - bad[random.integers(len(bad), size=PAIRS)])
-    weights = fit_logistic(pairs, np.ones(PAIRS), np.full(PAIRS, 1 / PAIRS), ridge=1e-3, steps=400)
-    # The quantile is that of all labelled documents: sampled rows count as the rows they stand for.
-    scores = np.concatenate((good @ weights, bad @ weights))
-    stands_for = np.repeat([counts[1] / len(good), counts[0] / len(bad)], [len(good), len(bad)])
-    order = np.argsort(scores)
-    below = np.searchsorted(np.cumsum(stands_for[order]), counts[0] * (1 - 1e-9)) + 1
-    edge = scores[order][max(below - 1, 0):below + 1]
-    return QualityModel(weights, centre, spread, float(edge.mean()))
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "quality", F.col("text").cast("string")), describe,
+                       "doc_id long, quality int, features array<float>")
+
+
+def _pairs(rows: DataFrame, counts: dict[int, int], spread: np.ndarray) -> DataFrame:
+    """Feature differences of good and bad texts, with ``label`` 1 where the good one comes first.
+
+    Texts are dealt in the order of a hash.  Each text of the more frequent
+    label meets the next ones of the other label, which go round.
+    """
+    few, many = sorted(counts, key=lambda label: (counts[label], label))
+    placed = number_rows(rows, ["quality", F.xxhash64("doc_id")], "place").withColumn(
+        "place", F.col("place") - 1 - F.col("quality") * counts[0])
+    times = -(-PAIRS // counts[many])
+    each = placed.where(F.col("quality") == many).select(
+        F.explode(F.sequence("place", F.col("place") + max(times, 1) - 1)).alias("turn"), F.col("features").alias("one"))
+    other = placed.where(F.col("quality") == few).select(F.col("place").alias("met"), F.col("features").alias("other"))
+    first = F.col("turn") % 2
+    side = (2 * first - 1) * (1 if many == 1 else -1)
+    apart = F.zip_with("one", "other", lambda a, b: (a - b) * side)
+    return each.withColumn("met", F.col("turn") % counts[few]).join(other, "met").select(
+        first.cast("double").alias("label"),
+        array_to_vector(F.zip_with(apart, _numbers(spread), lambda x, s: x / s)).alias("features"))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
