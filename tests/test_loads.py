@@ -1,7 +1,10 @@
 """Loads notice changed input, repeat without effect and set incomplete rows aside."""
 
 import shutil
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
 from wardstone import jobs
@@ -9,6 +12,7 @@ from wardstone.functions.expressions import parse_iso_clock, parse_us_clock
 from wardstone.plans.build import build_for
 from wardstone.plans.facts import LAKE_FACT, MONTH, unseen_rows
 from wardstone.plans.warehouse import input_key, yearly_loads
+from wardstone.session import scratch_dir
 from wardstone.sources.csv_io import read_csv, write_csv
 from wardstone.sources.store import TableStore
 
@@ -54,6 +58,15 @@ def test_text_like_the_null_marker_survives_csv(spark, tmp_path):
     assert sorted(read_csv(spark, str(tmp_path / "out"), rows.schema).collect()) == sorted(rows.collect())
 
 
+@pytest.mark.parametrize("job", ["full_warehouse_load"])
+def test_feeds_are_written_once(spark, data_root, tmp_path, job):
+    shutil.copytree(f"{data_root}/sf0.001", tmp_path / "feeds", copy_function=shutil.copyfile)
+    scratch = Path(urlparse(scratch_dir(spark, "any")).path).parent
+    before = set(scratch.glob("*_staging-*"))
+    assert getattr(jobs, job)(spark, str(tmp_path / "feeds")).count() > 0
+    assert set(scratch.glob("*_staging-*")) == before
+
+
 def test_yearly_loads_report_on_all_batches(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
     first = yearly_loads(spark, folder, str(tmp_path))

@@ -6,6 +6,8 @@ code generation; none of them depends on the session time zone.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -101,7 +103,8 @@ def ratio_half_up(numerator: Column, denominator: Column, scale: int,
     n = numerator.cast("long")
     d = denominator.cast("long")
     whole = integer_divide(n * F.lit(2 * factor * unit) + d, d * F.lit(2))
-    return (whole.cast("decimal(20,0)") / F.lit(unit)).cast(f"decimal(10,{scale})")
+    # Multiplying by the unit's inverse is exact too, and much faster than dividing decimals.
+    return (whole.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal(10,{scale})")
 
 
 def truncated_quotient(numerator: Column, denominator: Column, scale: int = 2) -> Column:

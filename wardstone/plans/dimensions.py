@@ -23,6 +23,7 @@ from wardstone.functions.expressions import WEEKDAYS
 from wardstone.operators import scd
 from wardstone.operators.quality import require_unique
 from wardstone.plans import members
+from wardstone.session import write_and_read
 
 CRIME_TYPE_SCHEMA = T.StructType([
     T.StructField("crime_type_id", T.LongType()),
@@ -103,7 +104,8 @@ def time_dimension(spark: SparkSession) -> DataFrame:
 def load_crime_types(dim: DataFrame, lake: DataFrame, harbor: DataFrame, as_of: dt.date,
                      setwise: bool = False) -> DataFrame:
     """Merges one batch's crime types (lake members before harbor members)."""
-    staged = members.extract_crime_types(lake, harbor)
+    # Merging reads the members several times; written, they are taken from the incidents once.
+    staged = write_and_read(members.extract_crime_types(lake, harbor), "members")
     if setwise:
         return scd.scd2_merge(dim, staged, "crime_code", "crime_description", as_of, "crime_type_id")
     return scd.scd2_replay(dim, staged, "crime_code", "crime_description", "feed_order", as_of,
@@ -111,7 +113,7 @@ def load_crime_types(dim: DataFrame, lake: DataFrame, harbor: DataFrame, as_of:
 
 
 def load_locations(dim: DataFrame, lake: DataFrame, harbor: DataFrame) -> DataFrame:
-    return merge_locations(dim, members.extract_locations(lake, harbor))
+    return merge_locations(dim, write_and_read(members.extract_locations(lake, harbor), "members"))
 
 
 def merge_locations(dim: DataFrame, staged: DataFrame) -> DataFrame:

@@ -111,18 +111,28 @@ def harbor_values(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_lake(raw: DataFrame) -> DataFrame:
-    """All lake rows, staged and numbered 1..N in lake source order.
+def numbered_lake(raw: DataFrame) -> DataFrame:
+    """All lake rows, staged and numbered 1..N in lake source order, for the caller to write.
 
     Appending the 2024 extract after the 2023 one is expressed as the leading
     ``file_year`` term of the ordering, so the table is scanned once.
     Returns the staging columns followed by :data:`LAKE_EXTRA`.
     """
     staged = number_by_position(lake_values(raw), ["file_year", SOURCE_FILE], SOURCE_ROW, "staging_id")
-    return write_and_read(staged.select(*LAKE_STAGING_COLUMNS, *LAKE_EXTRA), "lake_staging")
+    return staged.select(*LAKE_STAGING_COLUMNS, *LAKE_EXTRA)
 
 
-def stage_harbor(raw: DataFrame) -> DataFrame:
-    """All harbor rows, staged and numbered 1..N in file order."""
+def numbered_harbor(raw: DataFrame) -> DataFrame:
+    """All harbor rows, staged and numbered 1..N in file order, for the caller to write."""
     staged = number_by_position(harbor_values(raw), [SOURCE_FILE], SOURCE_ROW, "staging_id")
-    return write_and_read(staged.select(*HARBOR_STAGING_COLUMNS, *HARBOR_EXTRA), "harbor_staging")
+    return staged.select(*HARBOR_STAGING_COLUMNS, *HARBOR_EXTRA)
+
+
+def stage_lake(raw: DataFrame) -> DataFrame:
+    """The rows of :func:`numbered_lake`, written once."""
+    return write_and_read(numbered_lake(raw), "lake_staging")
+
+
+def stage_harbor(raw: DataFrame) -> DataFrame:
+    """The rows of :func:`numbered_harbor`, written once."""
+    return write_and_read(numbered_harbor(raw), "harbor_staging")

@@ -44,11 +44,10 @@ def common_measures_harbor(keyed: DataFrame, city_id: int = HARBOR_CITY) -> Data
     """
     groups = write_and_read(keyed.groupBy(*COMMON_KEYS).agg(F.count(F.lit(1)).alias("crime_type_count")),
                             "common_groups")
-    types_here = groups.groupBy("date_id", "loc_id").agg(F.count(F.lit(1)).alias("total_crime_count"))
+    types_here = F.count(F.lit(1)).over(Window.partitionBy("date_id", "loc_id"))
     all_rows = keyed.agg(F.count(F.lit(1)).alias("_n"))
-    complete = groups.dropna(subset=COMMON_KEYS)
-    joined = (complete.join(types_here, ["date_id", "loc_id"])
-              .crossJoin(F.broadcast(all_rows)))
+    joined = (groups.dropna(subset=["date_id", "loc_id"]).withColumn("total_crime_count", types_here)
+              .dropna(subset=["crime_type_id"]).crossJoin(F.broadcast(all_rows)))
     return joined.select(
         "crime_type_id", "date_id", "loc_id", F.lit(city_id).alias("city_id"),
         F.col("total_crime_count").cast("int"), F.col("crime_type_count").cast("int"),
@@ -63,16 +62,14 @@ def common_measures_uniform(keyed: DataFrame, city_id: int) -> DataFrame:
     frequency = n(date, type) / n(date).
     """
     complete = keyed.dropna(subset=COMMON_KEYS)
-    # The grouped counts feed four aggregates; writing them once means the
-    # incidents are scanned and shuffled once, not four times.
+    # The grouped counts feed all measures; writing them once means the incidents are scanned and
+    # shuffled once.  Counts per type and day are few, and written for the planner to broadcast them.
     groups = write_and_read(complete.groupBy(*COMMON_KEYS).agg(F.count(F.lit(1)).alias("crime_type_count")),
                             "common_groups")
-    at_place = groups.groupBy("date_id", "loc_id").agg(F.sum("crime_type_count").alias("total_crime_count"))
+    at_place = F.sum("crime_type_count").over(Window.partitionBy("date_id", "loc_id"))
     type_day = groups.groupBy("date_id", "crime_type_id").agg(F.sum("crime_type_count").alias("_n_dt"))
-    day = groups.groupBy("date_id").agg(F.sum("crime_type_count").alias("_n_d"))
-    joined = (groups.join(at_place, ["date_id", "loc_id"])
-              .join(type_day, ["date_id", "crime_type_id"])
-              .join(day, ["date_id"]))
+    type_day = write_and_read(type_day.withColumn("_n_d", F.sum("_n_dt").over(Window.partitionBy("date_id"))), "type_days")
+    joined = groups.withColumn("total_crime_count", at_place).join(type_day, ["date_id", "crime_type_id"])
     return joined.select(
         "crime_type_id", "date_id", "loc_id", F.lit(city_id).alias("city_id"),
         F.col("total_crime_count").cast("int"), F.col("crime_type_count").cast("int"),

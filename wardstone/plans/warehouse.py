@@ -110,11 +110,11 @@ class WarehouseLoad:
     # ---- the load ------------------------------------------------------------------
     def run(self) -> DataFrame:
         b, spark = self.build, self.spark
-        self.step("staging_rule_violations", lambda: analysis.staging_rule_violations(
-            mem.lake_batch(staging.lake_values(b.lake_raw), self.batch),
-            mem.harbor_batch(staging.harbor_values(b.harbor_raw), self.batch)))
-        lake = self.step("lake_staging", lambda: mem.lake_batch(b.lake, self.batch))
-        harbor = self.step("harbor_staging", lambda: mem.harbor_batch(b.harbor, self.batch))
+        # Each feed is parsed once, straight into its stored table, which all later steps read.
+        lake = self.step("lake_staging", lambda: mem.lake_batch(staging.numbered_lake(b.lake_raw), self.batch))
+        harbor = self.step("harbor_staging", lambda: mem.harbor_batch(
+            staging.numbered_harbor(b.harbor_raw), self.batch))
+        self.step("staging_rule_violations", lambda: analysis.staging_rule_violations(lake, harbor))
 
         crime_types = self.step("crime_type", lambda: dims.load_crime_types(
             self.current("crime_type"), lake, harbor, self.as_of), merges_batch=True)
@@ -190,9 +190,12 @@ class WarehouseLoad:
 
 
 def full_load(spark: SparkSession, data_dir: str, root: str, run_key: str | None = None,
-              stop_after: int | None = None) -> DataFrame:
-    """Loads all rows of ``data_dir`` into the store at ``root`` as one batch."""
-    rows = input_key(spark, data_dir)
+              stop_after: int | None = None, rows: str | None = None) -> DataFrame:
+    """Loads all rows of ``data_dir`` into the store at ``root`` as one batch.
+
+    ``rows`` is the :func:`input_key` of the folder, if the caller has taken it already.
+    """
+    rows = rows or input_key(spark, data_dir)
     return WarehouseLoad(spark, data_dir, root, run_key or f"full-{rows}", rows, stop_after=stop_after).run()
 
 
