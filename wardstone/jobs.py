@@ -452,10 +452,10 @@ def full_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads once, then reruns the load over its own output; returns the second run's counts."""
-    from wardstone.plans.warehouse import full_load
-    root = scratch_dir(spark, "warehouse")
-    full_load(spark, data_dir, root, run_key="first")
-    return full_load(spark, data_dir, root, run_key="second")
+    from wardstone.plans.warehouse import full_load, input_key
+    root, rows = scratch_dir(spark, "warehouse"), input_key(spark, data_dir)
+    full_load(spark, data_dir, root, run_key="first", rows=rows)
+    return full_load(spark, data_dir, root, run_key="second", rows=rows)
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str, stop_after: int = 12) -> DataFrame:
