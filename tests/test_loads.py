@@ -58,7 +58,7 @@ def test_text_like_the_null_marker_survives_csv(spark, tmp_path):
     assert sorted(read_csv(spark, str(tmp_path / "out"), rows.schema).collect()) == sorted(rows.collect())
 
 
-@pytest.mark.parametrize("job", ["full_warehouse_load"])
+@pytest.mark.parametrize("job", ["full_warehouse_load", "export_staging_files"])
 def test_feeds_are_written_once(spark, data_root, tmp_path, job):
     shutil.copytree(f"{data_root}/sf0.001", tmp_path / "feeds", copy_function=shutil.copyfile)
     scratch = Path(urlparse(scratch_dir(spark, "any")).path).parent

@@ -480,8 +480,9 @@ def export_staging_files(spark: SparkSession, data_dir: str, root: str | None =
     from wardstone.sources.csv_io import export_csv
     b = build_for(spark, data_dir)
     store = TableStore(spark, root or scratch_dir(spark, "exports"))
-    export_csv(store, "harbor_staging_csv", b.harbor.select(*HARBOR_STAGING_COLUMNS))
-    return export_csv(store, "lake_staging_csv", b.lake.select(*LAKE_STAGING_COLUMNS))
+    # The rows go straight into the text files, without a staged copy beside them.
+    export_csv(store, "harbor_staging_csv", staging.numbered_harbor(b.harbor_raw).select(*HARBOR_STAGING_COLUMNS))
+    return export_csv(store, "lake_staging_csv", staging.numbered_lake(b.lake_raw).select(*LAKE_STAGING_COLUMNS))
 
 
 # ---- estimates ---------------------------------------------------------------------
