@@ -96,3 +96,16 @@ def test_other_months_are_not_read_when_rows_are_added(spark, tmp_path):
         file.write_bytes(b"no longer a table")
     new = spark.createDataFrame([(2, 20, 202302), (4, 22, 202302), (3, None, None)], known.schema)
     assert [tuple(r) for r in unseen_rows(new, known, ["crime_id", "date_id"]).collect()] == [(4, 22, 202302)]
+
+
+def test_counted_incidents_leave_their_texts_behind(spark, data_root, tmp_path):
+    shutil.copytree(f"{data_root}/sf0.001", tmp_path / "feeds", copy_function=shutil.copyfile)
+    scratch = Path(urlparse(scratch_dir(spark, "any")).path).parent
+    before = set(scratch.glob("build-*"))
+    assert jobs.arrest_domestic_rates_by_type(spark, str(tmp_path / "feeds")).count() > 0
+    for path in set(scratch.glob("build-*")) - before:
+        assert "case_number" not in spark.read.parquet(str(path)).columns
+    build = build_for(spark, str(tmp_path / "feeds"))
+    columns = ["crime_type_id", "date_id", "loc_id", "arrest", "domestic"]
+    counted = build.lake_counted.select(columns)
+    assert sorted(counted.collect()) == sorted(build.lake_fact.select(columns).collect())

@@ -295,17 +295,17 @@ def hourly_profile_observed_average(spark: SparkSession, data_dir: str) -> DataF
 # ---- reports ------------------------------------------------------------------------
 def cross_city_type_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     b = build_for(spark, data_dir)
-    return reports.cross_city_ranking(b.harbor_typed, b.lake_fact, b.crime_types, b.cities)
+    return reports.cross_city_ranking(b.harbor_typed, b.lake_counted, b.crime_types, b.cities)
 
 
 def cross_city_true_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     b = build_for(spark, data_dir)
-    return reports.cross_city_true_topk(b.harbor_typed, b.lake_fact, b.crime_types, b.cities)
+    return reports.cross_city_true_topk(b.harbor_typed, b.lake_counted, b.crime_types, b.cities)
 
 
 def top_types_lake(spark: SparkSession, data_dir: str, min_total: int = 10000) -> DataFrame:
     b = build_for(spark, data_dir)
-    return reports.top_types(b.lake_fact, b.crime_types, min_total)
+    return reports.top_types(b.lake_counted, b.crime_types, min_total)
 
 
 def top_types_harbor(spark: SparkSession, data_dir: str, min_total: int = 1000) -> DataFrame:
@@ -315,7 +315,7 @@ def top_types_harbor(spark: SparkSession, data_dir: str, min_total: int = 1000)
 
 def location_hotspots_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     b = build_for(spark, data_dir)
-    return reports.location_hotspots(b.lake_fact, b.crime_types, b.locations,
+    return reports.location_hotspots(b.lake_counted, b.crime_types, b.locations,
                                      ["district", "ward", "community_area", "street"])
 
 
@@ -369,12 +369,12 @@ def lake_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_counts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     b = build_for(spark, data_dir)
-    return analysis.monthly_counts(b.harbor_keyed, b.lake_fact, b.dates, b.crime_types)
+    return analysis.monthly_counts(b.harbor_keyed, b.lake_counted, b.dates, b.crime_types)
 
 
 def arrest_domestic_rates_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     b = build_for(spark, data_dir)
-    return analysis.arrest_domestic_rates(b.lake_fact, b.crime_types)
+    return analysis.arrest_domestic_rates(b.lake_counted, b.crime_types)
 
 
 def shooting_incidents_by_district(spark: SparkSession, data_dir: str) -> DataFrame:

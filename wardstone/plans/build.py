@@ -124,6 +124,18 @@ class Build:
     def lake_fact(self) -> DataFrame:
         return facts.lake_fact(self.lake_keyed)
 
+    @cached_property
+    def lake_counted(self) -> DataFrame:
+        """The lake fact's rows with their keys and flags only, for reports that count incidents.
+
+        With too many locations to broadcast, every row moves for its lookup; here no text of its own goes with it.
+        """
+        if "lake_keyed" in self.__dict__:  # built already, with all columns
+            return self.lake_fact
+        keyed = materialize(facts.lake_lookups(self.lake, self.crime_types, self.dates, self.locations,
+                                               carry=["arrest", "domestic"]))
+        return materialize(facts.dedupe_lake(keyed).dropna(subset=facts.LAKE_KEYS))
+
     def harbor_fact(self) -> DataFrame:
         """Raises :class:`LoadRefused` when a harbor row lacks a key."""
         return facts.harbor_fact(self.harbor_keyed)

@@ -12,6 +12,7 @@ key) never lands in one task, and the rows are then picked where they are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -42,8 +43,11 @@ LAKE_CARRY = ["id", "case_number", "crime_description", "arrest", "domestic",
 
 
 def lake_lookups(lake: DataFrame, crime_types: DataFrame, dates: DataFrame,
-                 locations: DataFrame) -> DataFrame:
-    """Every staged lake row with its four keys (NULL where nothing matches)."""
+                 locations: DataFrame, carry: Sequence[str] = LAKE_CARRY) -> DataFrame:
+    """Every staged lake row with its four keys (NULL where nothing matches).
+
+    Locations too many to be broadcast make the rows move for their lookup: ``carry`` names what they take along.
+    """
     keyed = lookup_key(lake, crime_types, {"crime_code": "iucr", "crime_description": "crime_description"},
                        "crime_type_id")
     keyed = lookup_key(keyed, dates, {"year": "year", "month": "month", "day": "day"}, "date_id")
@@ -52,13 +56,13 @@ def lake_lookups(lake: DataFrame, crime_types: DataFrame, dates: DataFrame,
     keyed = lookup_key(keyed, locations, {
         "district": blank_if_null(F.col("district")), "street": blank_if_null(F.col("block")),
         "ward": "ward", "community_area": "community_area"}, "loc_id")
-    return keyed.select("staging_id", *LAKE_KEYS, *LAKE_CARRY)
+    return keyed.select("staging_id", *LAKE_KEYS, *carry)
 
 
 def dedupe_lake(keyed: DataFrame) -> DataFrame:
     """Keeps the lowest staging id per combination of the four keys (NULLs equal)."""
     first = keyed.groupBy(*LAKE_KEYS).agg(F.min("staging_id").alias("staging_id"))
-    return rows_with_ids(keyed, first, "staging_id").select("staging_id", *LAKE_KEYS, *LAKE_CARRY)
+    return rows_with_ids(keyed, first, "staging_id")
 
 
 def harbor_lookups(harbor: DataFrame, crime_types: DataFrame, dates: DataFrame,
