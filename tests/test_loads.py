@@ -98,6 +98,23 @@ def test_other_months_are_not_read_when_rows_are_added(spark, tmp_path):
     assert [tuple(r) for r in unseen_rows(new, known, ["crime_id", "date_id"]).collect()] == [(4, 22, 202302)]
 
 
+def test_rows_of_one_batch_are_read_alone(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for key, batch in (("a", [(1, 202301)]), ("b", [(2, 202301), (3, None)]), ("none", [])):
+        rows = spark.createDataFrame(batch, f"crime_id long, {MONTH} int")
+        store.publish("fact", rows, key, append=True, partition_by=[MONTH])
+    found = {key: sorted(r.crime_id for r in store.read_batch("fact", key).collect()) for key in ("a", "b", "none")}
+    assert found == {"a": [1], "b": [2, 3], "none": []} and store.read_batch("fact", "c") is None
+
+
+def test_lake_records_are_added_without_a_copy(spark, data_root, tmp_path):
+    scratch = Path(urlparse(scratch_dir(spark, "any")).path).parent
+    before = set(scratch.glob("batch-*"))
+    yearly_loads(spark, f"{data_root}/sf0.001", str(tmp_path))
+    copies = [spark.read.parquet(str(path)).columns for path in set(scratch.glob("batch-*")) - before]
+    assert not [columns for columns in copies if "location_description" in columns]
+
+
 def test_counted_incidents_leave_their_texts_behind(spark, data_root, tmp_path):
     shutil.copytree(f"{data_root}/sf0.001", tmp_path / "feeds", copy_function=shutil.copyfile)
     scratch = Path(urlparse(scratch_dir(spark, "any")).path).parent

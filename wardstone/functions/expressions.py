@@ -29,28 +29,27 @@ def parse_us_clock(col: Column) -> Column:
     """Wall-clock timestamp from 12-hour US text; NULL for any other text.
 
     The layout is checked once with a regular expression; the fixed-width
-    fields are then cut with ``substring``.  Impossible dates (February 30th),
-    hours outside 01-12, blanks and other layouts all give NULL.  The result
-    is a ``timestamp_ntz``: no zone is applied, so daylight-saving gaps never
-    move the clock time.
+    fields are then put in ISO order and read as one timestamp.  Impossible dates
+    (February 30th), hours outside 01-12, blanks and other layouts all give
+    NULL.  The result is a ``timestamp_ntz``: no zone is applied, so
+    daylight-saving gaps never move the clock time.
     """
     hour12 = _digits(col, 12, 2)
     hour24 = (hour12 % 12) + F.when(F.substring(col, 21, 2) == F.lit("PM"), F.lit(12)).otherwise(F.lit(0))
-    ts = F.try_make_timestamp_ntz(_digits(col, 7, 4), _digits(col, 1, 2), _digits(col, 4, 2),
-                                  hour24, _digits(col, 15, 2), _digits(col, 18, 2))
-    return F.when(col.rlike(US_CLOCK_PATTERN) & hour12.between(1, 12), ts)
+    iso = F.concat(F.substring(col, 7, 4), F.lit("-"), F.substring(col, 1, 2), F.lit("-"), F.substring(col, 4, 2),
+                   F.lit(" "), hour24.cast("string"), F.substring(col, 14, 6))
+    return F.when(col.rlike(US_CLOCK_PATTERN) & hour12.between(1, 12), iso.try_cast("timestamp_ntz"))
 
 
 def parse_iso_clock(col: Column) -> Column:
     """Wall-clock timestamp from ``yyyy-MM-dd HH:mm:ss[+hh]`` text, else NULL."""
-    ts = F.try_make_timestamp_ntz(_digits(col, 1, 4), _digits(col, 6, 2), _digits(col, 9, 2),
-                                  _digits(col, 12, 2), _digits(col, 15, 2), _digits(col, 18, 2))
-    return F.when(col.rlike(ISO_CLOCK_PATTERN), ts)
+    return F.when(col.rlike(ISO_CLOCK_PATTERN), F.substring(col, 1, 19).try_cast("timestamp_ntz"))
 
 
 def weekday_name(ts: Column) -> Column:
     """Full English weekday name of a timestamp (Monday ... Sunday)."""
-    return F.date_format(ts, "EEEE")
+    # Picked from a list: formatting a date for each row takes several times as long.
+    return F.get(F.array(*[F.lit(day) for day in WEEKDAYS]), F.weekday(ts))
 
 
 def weekday_number(name: Column) -> Column:

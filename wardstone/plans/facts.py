@@ -127,12 +127,13 @@ def with_month(incidents: DataFrame, dates: DataFrame) -> DataFrame:
     return scalar_lookup(incidents.drop(MONTH), months, ["date_id"], MONTH)
 
 
-def unseen_rows(new: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+def unseen_rows(new: DataFrame, known: DataFrame, keys: list[str], dated: DataFrame | None = None) -> DataFrame:
     """Rows of ``new`` whose ``keys`` (NULLs equal) are not in ``known`` yet.
 
-    Equal keys have equal dates, so only the months that ``new`` holds are read from ``known``.
+    Equal keys have equal dates, so only the months that ``new`` holds are read from ``known``.  ``dated`` has at
+    least these months, if they are cheaper to find there.
     """
-    months = [r[0] for r in new.select(MONTH).distinct().collect()]
+    months = [r[0] for r in (new if dated is None else dated).select(MONTH).distinct().collect()]
     there = F.col(MONTH).isin([m for m in months if m is not None])
     if None in months:
         there = there | F.col(MONTH).isNull()

@@ -28,19 +28,27 @@ def extract_crime_types(lake: DataFrame, harbor: DataFrame) -> DataFrame:
 
     Columns: feed, crime_code, crime_description, feed_order.
     """
-    lake_types = (lake.where(F.col("iucr").isNotNull())
-                  .groupBy(F.col("iucr").alias("crime_code"))
-                  .agg(F.min_by("crime_description", "staging_id").alias("crime_description"))
+    lake_types = (_first_descriptions(lake, "iucr", "crime_description")
                   .select(F.lit("lake").alias("feed"), "crime_code", "crime_description",
                           F.lit(1).alias("feed_order")))
-    harbor_types = (harbor.where(F.col("offense_code").isNotNull())
-                    .groupBy(F.col("offense_code").alias("crime_code"))
-                    .agg(F.min_by("offense_description", "staging_id").alias("crime_description"))
+    harbor_types = (_first_descriptions(harbor, "offense_code", "offense_description")
                     .select(F.lit("harbor").alias("feed"), "crime_code", "crime_description",
                             F.lit(2).alias("feed_order")))
     return lake_types.unionByName(harbor_types)
 
 
+def _first_descriptions(staged: DataFrame, code: str, description: str) -> DataFrame:
+    """Each code's description in its first row.
+
+    Rows are first reduced to one per code and description: a number is kept by hash, while keeping a text would
+    sort all rows.
+    """
+    return (staged.where(F.col(code).isNotNull())
+            .groupBy(F.col(code).alias("crime_code"), F.col(description).alias("crime_description"))
+            .agg(F.min("staging_id").alias("_first"))
+            .groupBy("crime_code").agg(F.min_by("crime_description", "_first").alias("crime_description")))
+
+
 def extract_dates(lake: DataFrame, harbor: DataFrame) -> DataFrame:
     """Distinct (year, month, day) of every parsed occurrence or update."""
     parts = [

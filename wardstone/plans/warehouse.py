@@ -80,11 +80,12 @@ class WarehouseLoad:
         return out
 
     def append_step(self, name: str, compute, keys: list[str], dates: DataFrame,
-                    schema: str | None = None) -> DataFrame | None:
+                    schema: str | None = None, source: DataFrame | None = None) -> DataFrame | None:
         """A table of incidents, partitioned by month.
 
         A full load rebuilds it; a yearly batch adds its rows with unseen ``keys`` to the months they belong to.
-        ``schema`` has the declared types of a fact.
+        ``schema`` has the declared types of a fact.  ``source`` is the stored table that the rows are picked from;
+        without one they are written first, so that their months are known.
         """
         if self.store.step_done(self.run_key, name):
             return self.store.read(name)
@@ -96,7 +97,9 @@ class WarehouseLoad:
             if new is not None:
                 new, known = facts.with_month(new, dates), self.store.read(name) if yearly else None
                 if known is not None:
-                    new = facts.unseen_rows(write_and_read(new, "batch"), known, keys)
+                    if source is None:
+                        new = write_and_read(new, "batch")
+                    new = facts.unseen_rows(new, known, keys, None if source is None else facts.with_month(source, dates))
                 declared = schema and f"{schema}, {facts.MONTH} int"
                 self.store.publish(name, new, self.batch_key if yearly else None, declared, yearly, [facts.MONTH])
             self.executed += 1
@@ -134,14 +137,18 @@ class WarehouseLoad:
                            merges_batch=True)
 
         lake_all = self.step("lake_lookups", lambda: facts.lake_lookups(lake, crime_types, dates, locations))
-        lake_keyed = self.append_step("lake_keyed", lambda: facts.dedupe_lake(lake_all), facts.LAKE_KEYS, dates)
+        lake_keyed = self.append_step("lake_keyed", lambda: facts.dedupe_lake(lake_all), facts.LAKE_KEYS, dates,
+                                      source=lake_all)
         harbor_keyed = self.append_step("harbor_keyed", lambda: facts.harbor_lookups(
             harbor, crime_types, dates, locations, areas), ["record_id"], dates)
         harbor_new = mem.harbor_batch(harbor_keyed, self.batch)
         self.step("audit_orphans", lambda: analysis.orphan_counts(lake_all, harbor_new))
 
-        lake_fact = self.append_step("lake_fact", lambda: facts.lake_fact(lake_keyed),
-                                     ["crime_type_id", "date_id", "updated_on", "loc_id"], dates, facts.LAKE_FACT)
+        # Earlier batches' records are in the fact already.
+        lake_new = lake_keyed if self.batch is None else self.store.read_batch("lake_keyed", self.batch_key)
+        lake_fact = self.append_step("lake_fact", lambda: facts.lake_fact(lake_new),
+                                     ["crime_type_id", "date_id", "updated_on", "loc_id"], dates, facts.LAKE_FACT,
+                                     source=lake_new)
         self.append_step("harbor_fact", lambda: self._harbor_fact(harbor_new), ["crime_id"], dates,
                          facts.HARBOR_FACT)
         common = self.step("common_fact", lambda: summaries.merge_common(

@@ -109,6 +109,17 @@ class TableStore:
             return None
         return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths).drop(_FOLDER)
 
+    def read_batch(self, name: str, batch_key: str) -> DataFrame | None:
+        """The rows that one batch has added to an appended table."""
+        for version in self.versions(name):
+            folders, batches = self._read_text(f"{self.root}/{name}/{_MARK}{version:08d}").split("\n")[:2]
+            if batch_key in batches.split("\t"):  # the first such version; its last folder is its own
+                path = folders.strip().split("\t")[-1]
+                # A batch without new rows has written no file to take the columns from.
+                return (self.spark.read.schema(self.read(name).schema).option("basePath", f"{self.root}/{name}")
+                        .parquet(path).drop(_FOLDER))
+        return None
+
     def row_count(self, name: str) -> int:
         """Rows of the current version, as counted while it was written; 0 for a table that doesn't exist."""
         marker = self._marker(name)
